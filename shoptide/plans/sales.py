@@ -9,7 +9,6 @@ from shoptide.functions.time import window_labels, window_start_ms
 from shoptide.operators.orders import AMOUNT_COLUMNS
 from shoptide.plans import common
 
-ZERO = F.lit(0).cast("decimal(16,2)")
 
 SKU_SUMMARY_COLUMNS = [
     "stt", "edt", "cur_date", "sku_id", "sku_name", "spu_id", "spu_name", "tm_id", "tm_name",
@@ -21,13 +20,17 @@ PROVINCE_SUMMARY_COLUMNS = [
 ]
 
 
+def zero():
+    return F.lit(0).cast("decimal(16,2)")
+
+
 def z(c: str):
     """A decimal column with missing values as zero."""
-    return F.coalesce(F.col(c), ZERO)
+    return F.coalesce(F.col(c), zero())
 
 
 def dsum(c: str):
-    return F.sum(F.coalesce(F.col(c), ZERO)).cast("decimal(16,2)")
+    return F.sum(F.coalesce(F.col(c), zero())).cast("decimal(16,2)")
 
 
 def province_window_totals(lines: DataFrame, names: DataFrame, size_ms: int = 10_000) -> DataFrame:
@@ -154,9 +157,9 @@ def user_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         "user_id",
         F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),
         F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"),
-        F.coalesce("spent_amount", ZERO).alias("spent_amount"),
+        F.coalesce("spent_amount", zero()).alias("spent_amount"),
         F.coalesce("refund_requests", F.lit(0)).cast("bigint").alias("refund_requests"),
-        F.coalesce("refund_amount", ZERO).alias("refund_amount"),
+        F.coalesce("refund_amount", zero()).alias("refund_amount"),
     )
 
 

@@ -4,51 +4,47 @@ A line is *good* when its value is a JSON object whose ``common.mid`` is a
 non-empty string and whose ``ts`` is an integer.  Everything else (truncated
 JSON, arrays, plain text, empty or null values, lines without a device or a
 time) is *bad* and goes to quarantine unchanged.
+
+Lines are parsed once with a declared schema.  ``mid`` and ``ts`` are read as
+variants so their JSON type can be checked (a number is not a device id, a
+string or a fraction is not a time); every other field is typed directly.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-COMMON_FIELDS = ["ar", "ba", "ch", "is_new", "md", "mid", "os", "sid", "uid", "vc"]
+COMMON_TEXT_FIELDS = ["ar", "ba", "ch", "is_new", "md", "os", "sid", "uid", "vc"]
 PAGE_TEXT_FIELDS = ["page_id", "last_page_id", "item", "item_type"]
-
-
-def _get(v: Column, path: str) -> Column:
-    return F.try_variant_get(v, path, "variant")
-
-
-def _kind(v: Column, path: str) -> Column:
-    return F.schema_of_variant(_get(v, path))
-
-
-def _text(v: Column, path: str) -> Column:
-    return _get(v, path).try_cast("string")
+LOG_SCHEMA = (
+    "common STRUCT<" + ", ".join(f"{f}: STRING" for f in COMMON_TEXT_FIELDS) + ", mid: VARIANT>, "
+    "page STRUCT<page_id: STRING, last_page_id: STRING, during_time: BIGINT, item: STRING, item_type: STRING>, "
+    "ts VARIANT"
+)
+INTEGRAL_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
 def parse_log_lines(topic: DataFrame) -> DataFrame:
     """One row per landed line with its validity and typed fields.
 
     Columns: ``log_offset, received_at, value, good`` (boolean), the common
-    fields, ``ts``, ``has_page`` and the page fields.  Fields of bad lines are
-    null.
+    fields (``mid`` included), ``ts``, ``has_page`` and the page fields.
+    Fields of bad lines are null.
     """
-    v = F.try_parse_json(F.col("value"))
-    parsed = topic.select("log_offset", "received_at", "value", v.alias("j"))
-    j = F.col("j")
-    is_object = F.schema_of_variant(j).startswith("OBJECT")
-    mid_ok = (_kind(j, "$.common.mid") == "STRING") & (F.length(_text(j, "$.common.mid")) > 0)
-    ts_kind = _kind(j, "$.ts")
-    ts_ok = ts_kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT") | ts_kind.rlike(r"^DECIMAL\(\d+,0\)$")
-    good = F.coalesce(j.isNotNull() & is_object & mid_ok & ts_ok, F.lit(False))
+    parsed = topic.select("log_offset", "received_at", "value", F.from_json("value", LOG_SCHEMA).alias("j"))
+    mid_v, ts_v = F.col("j.common.mid"), F.col("j.ts")
+    mid = mid_v.try_cast("string")
+    ts_kind = F.schema_of_variant(ts_v)
+    good = F.coalesce(
+        (F.schema_of_variant(mid_v) == "STRING") & (F.length(mid) > 0)
+        & (ts_kind.isin(INTEGRAL_KINDS) | ts_kind.rlike(r"^DECIMAL\(\d+,0\)$")),
+        F.lit(False),
+    )
+    has_page = F.when(good, F.col("j.page").isNotNull())
     cols = [F.col("log_offset"), F.col("received_at"), F.col("value"), good.alias("good")]
-    for name in COMMON_FIELDS:
-        cols.append(F.when(good, _text(j, f"$.common.{name}")).alias(name))
-    cols.append(F.when(good, _get(j, "$.ts").try_cast("bigint")).alias("ts"))
-    has_page = F.when(good, F.coalesce(_kind(j, "$.page").startswith("OBJECT"), F.lit(False)))
-    cols.append(has_page.alias("has_page"))
-    for name in PAGE_TEXT_FIELDS:
-        cols.append(F.when(has_page, _text(j, f"$.page.{name}")).alias(name))
-    cols.append(F.when(has_page, _get(j, "$.page.during_time").try_cast("bigint")).alias("during_time"))
+    cols += [F.when(good, F.col(f"j.common.{f}")).alias(f) for f in COMMON_TEXT_FIELDS]
+    cols += [F.when(good, mid).alias("mid"), F.when(good, ts_v.try_cast("bigint")).alias("ts"), has_page.alias("has_page")]
+    cols += [F.when(has_page, F.col(f"j.page.{f}")).alias(f) for f in PAGE_TEXT_FIELDS]
+    cols.append(F.when(has_page, F.col("j.page.during_time")).alias("during_time"))
     return parsed.select(*cols)

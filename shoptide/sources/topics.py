@@ -29,7 +29,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return read_table(spark, tables_dir, name).select(*TOPIC_COLUMNS)
+    """A topic table, spread over the cluster's cores when its files give fewer
+    splits than cores (parsing JSON is the costly step).  Large inputs already
+    have more splits than cores and are left as they are."""
+    df = read_table(spark, tables_dir, name).select(*TOPIC_COLUMNS)
+    cores = spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        df = df.repartition(cores)
+    return df
 
 
 def one_per_offset(df: DataFrame) -> DataFrame:
