@@ -1,6 +1,6 @@
 """Job name -> job function, for tests."""
 
-from shoptide.plans import dimensions, reviews, sales, search, streams, trade, traffic
+from shoptide.plans import conversions, dimensions, reviews, sales, search, streams, trade, traffic
 
 JOBS = {
     "change_landing": dimensions.change_landing,
@@ -62,4 +62,5 @@ JOBS = {
     "review_join_stream": streams.review_join_stream,
     "refund_facts_stream": streams.refund_facts_stream,
     "visitor_repair_stream": streams.visitor_repair_stream,
+    "local_time_to_epoch": conversions.local_time_to_epoch,
 }
