@@ -139,7 +139,7 @@ def late_row_audit(spark: SparkSession, tables_dir: str, delay_ms: int = 5_000)
     common.start(spark)
     lines = app_log.parse_log_lines(topics.read_topic(spark, tables_dir, topics.APP_LOG))
     logs = lines.filter("good").select("log_offset", "received_at", F.col("ts").alias("et"))
-    msgs = topics.one_per_offset(envelope.parse_changes(topics.read_topic(spark, tables_dir, topics.BINLOG)))
+    msgs = envelope.parse_changes(topics.distinct_messages(topics.read_topic(spark, tables_dir, topics.BINLOG)))
     msgs = msgs.select("log_offset", "received_at", F.col("src_ts_ms").alias("et"))
     rows = _lag_rows(logs, "app_log", delay_ms).unionByName(_lag_rows(msgs, "binlog_rows", delay_ms))
     return rows.groupBy("topic", "hour").agg(

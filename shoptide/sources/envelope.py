@@ -69,6 +69,22 @@ def image() -> Column:
     return F.coalesce(F.col("after"), F.col("before"))
 
 
+ROUTING_SCHEMA = "source STRUCT<db: STRING, table: STRING>, op STRING"
+
+
+def select_messages(topic: DataFrame, db: str, tables: list[str] | None = None,
+                    ops: list[str] | None = None) -> DataFrame:
+    """Raw messages of ``db`` (and the given tables and ops), read with a
+    three-field schema so unwanted messages are dropped before the full parse."""
+    head = F.from_json(F.col("value"), ROUTING_SCHEMA)
+    cond = head["source"]["db"] == F.lit(db)
+    if tables is not None:
+        cond = cond & head["source"]["table"].isin(list(tables))
+    if ops is not None:
+        cond = cond & head["op"].isin(list(ops))
+    return topic.filter(cond)
+
+
 def read_changes(
     spark: SparkSession,
     tables_dir: str,
@@ -79,19 +95,17 @@ def read_changes(
 ) -> DataFrame:
     """Shop changes of the given tables, one row per message.
 
-    Filters run before the copy collapse, so only wanted messages shuffle.
-    The snapshot topic's messages (op ``r``) are added when asked for.
+    Messages are selected on their source and op before the copy collapse and
+    the full parse, so only wanted messages shuffle and build row images.  The
+    snapshot topic's messages (op ``r``) are added when asked for.
     """
     names = [topics.BINLOG] + ([topics.SNAPSHOT] if include_snapshot else [])
     parts = []
     for name in names:
-        ch = parse_changes(topics.read_topic(spark, tables_dir, name))
-        cond = F.col("db") == F.lit(db)
-        if tables is not None:
-            cond = cond & F.col("tbl").isin(list(tables))
-        if ops is not None:
-            cond = cond & F.col("op").isin(list(ops))
-        parts.append(topics.one_per_offset(ch.filter(cond)))
+        raw = select_messages(topics.read_topic(spark, tables_dir, name), db, tables, ops)
+        if name in topics.TOPICS_WITH_COPIES:
+            raw = topics.distinct_messages(raw)
+        parts.append(parse_changes(raw))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -100,7 +114,7 @@ def read_changes(
 
 def read_rule_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routing-rule changes (``retail_config.table_process``), one row per message."""
-    ch = parse_changes(topics.read_topic(spark, tables_dir, topics.RULES))
-    return topics.one_per_offset(
-        ch.filter((F.col("db") == CONFIG_DB) & (F.col("tbl") == RULE_TABLE))
-    )
+    raw = select_messages(topics.read_topic(spark, tables_dir, topics.RULES), CONFIG_DB, [RULE_TABLE])
+    if topics.RULES in topics.TOPICS_WITH_COPIES:
+        raw = topics.distinct_messages(raw)
+    return parse_changes(raw)

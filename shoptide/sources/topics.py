@@ -39,6 +39,12 @@ def read_topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return df
 
 
+# Topics that may hold re-landed copies of a message.  Copies share their
+# log_offset and are equal in every column; the other topics never repeat an
+# offset.
+TOPICS_WITH_COPIES = {BINLOG}
+
+
 def one_per_offset(df: DataFrame) -> DataFrame:
     """Collapse re-landed copies of a message (same ``log_offset``).
 
@@ -46,3 +52,14 @@ def one_per_offset(df: DataFrame) -> DataFrame:
     only moves rows that are kept.
     """
     return df.dropDuplicates(["log_offset"])
+
+
+def distinct_messages(raw: DataFrame) -> DataFrame:
+    """Collapse copies on the raw message columns.
+
+    Copies are equal in every column, so a plain ``distinct`` is exact.  It is
+    a hash aggregate keyed on the raw columns with partial aggregation before
+    the shuffle, and two branches of one plan that read the same messages
+    share its exchange.
+    """
+    return raw.distinct()
