@@ -168,25 +168,52 @@ SKU_TABLES = {
 }
 
 
+SKU_COLUMNS = {
+    "sku_info": ["sku_name", "spu_id", "tm_id", "category3_id"],
+    "spu_info": ["spu_name"],
+    "base_trademark": ["tm_name"],
+    "base_category3": ["name", "category2_id"],
+    "base_category2": ["name", "category1_id"],
+    "base_category1": ["name"],
+}
+
+
+def wide_rows(cells: DataFrame, columns: list[str]) -> DataFrame:
+    """Rows of every table in ``cells`` with the given columns, in one
+    aggregation keyed by ``(sink_table, row_key)``."""
+    aggs = [F.max(F.when(F.col("col") == c, F.col("val"))).alias(c) for c in columns]
+    return cells.groupBy("sink_table", "row_key").agg(*aggs)
+
+
 def sku_dimension_flat(cells: DataFrame) -> DataFrame:
     """Every live SKU with its SPU, trademark and three category levels.
 
     A link to a missing row leaves that level and the levels above it null;
-    the SKU stays.  All six tables are small reference tables; the joins are
-    left joins on their keys.
+    the SKU stays.  The six reference tables are pivoted in one aggregation,
+    kept once (they are dimension-sized) and joined with left joins.
     """
-    sku = table_rows(cells, "sku_info", "sku_id", ["sku_name", "spu_id", "tm_id", "category3_id"])
-    spu = table_rows(cells, "spu_info", "spu_id", ["spu_name"])
-    tm = table_rows(cells, "base_trademark", "tm_id", ["tm_name"])
-    c3 = table_rows(cells, "base_category3", "category3_id", ["name", "category2_id"]).withColumnRenamed("name", "category3_name")
-    c2 = table_rows(cells, "base_category2", "category2_id", ["name", "category1_id"]).withColumnRenamed("name", "category2_name")
-    c1 = table_rows(cells, "base_category1", "category1_id", ["name"]).withColumnRenamed("name", "category1_name")
+    from shoptide.session import reuse_small
+
+    columns = sorted({c for cols in SKU_COLUMNS.values() for c in cols})
+    wide = reuse_small(wide_rows(cells, columns))
+
+    def rows(table: str, key: str, renames: dict[str, str] | None = None) -> DataFrame:
+        picked = wide.filter(F.col("sink_table") == table).select(
+            F.col("row_key").alias(key), *[F.col(c).alias((renames or {}).get(c, c)) for c in SKU_COLUMNS[table]]
+        )
+        return picked
+
+    sku = rows("sku_info", "sku_id")
+    spu = rows("spu_info", "spu_id")
+    tm = rows("base_trademark", "tm_id")
+    c3 = rows("base_category3", "category3_id", {"name": "category3_name"})
+    c2 = rows("base_category2", "category2_id", {"name": "category2_name"})
+    c1 = rows("base_category1", "category1_id", {"name": "category1_name"})
     out = sku.join(spu, "spu_id", "left").join(tm, "tm_id", "left").join(c3, "category3_id", "left")
     out = out.join(c2, "category2_id", "left").join(c1, "category1_id", "left")
     return out.select(
-        "sku_id", "sku_name", F.when(F.col("spu_id").isNotNull(), F.col("spu_id")).alias("spu_id"), "spu_name",
-        "tm_id", "tm_name", "category3_id", "category3_name", "category2_id", "category2_name",
-        "category1_id", "category1_name",
+        "sku_id", "sku_name", "spu_id", "spu_name", "tm_id", "tm_name", "category3_id", "category3_name",
+        "category2_id", "category2_name", "category1_id", "category1_name",
     )
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptide.operators import dimensions, orders
-from shoptide.session import configure
+from shoptide.session import configure, reuse_small
 from shoptide.sources import envelope
 
 TRADE_TABLES = [
@@ -30,8 +30,11 @@ def reference_cells(spark: SparkSession, tables_dir: str, key_fields: dict[str,
 
 
 def dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The code dictionary as it stands at the end of the change history."""
-    return dimensions.dictionary(reference_cells(spark, tables_dir, {"base_dic": "dic_code"}))
+    """The code dictionary as it stands at the end of the change history.
+
+    Kept once per job: the refund jobs look it up twice (type and reason).
+    """
+    return reuse_small(dimensions.dictionary(reference_cells(spark, tables_dir, {"base_dic": "dic_code"})))
 
 
 def province_names(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -46,3 +46,16 @@ def checkpoint_root(spark: SparkSession) -> str:
 def scratch_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def reuse_small(df):
+    """Materialise a small intermediate that a plan reads several times.
+
+    Used for dimension-sized results (dictionary, folded reference tables)
+    that several joins of one job read: written once to the shared checkpoint
+    folder, so the change topic is not scanned once per reader.  Without a
+    checkpoint folder the plan is returned unchanged and simply recomputed.
+    """
+    if df.sparkSession.sparkContext.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df
