@@ -16,11 +16,17 @@ PREFIXES = {
         "order_detail_facts", "province_order_summary", "order_lifecycle", "order_refund_facts",
         "refund_success_facts", "routing_rules_current", "route_changes", "order_status_updates",
         "user_order_totals", "review_changes", "review_order_join", "review_dedup",
+        "dimension_routing", "dimension_replace_mode", "sku_dimension_flat", "cart_user_window_stream",
+        "review_join_stream", "change_landing", "lexicon_terms", "cart_abandonment", "category_daily_sales",
+        "trademark_daily_sales", "review_rating_by_sku", "order_row_images",
     ],
     "app_log_lines": [
         "log_cleaning", "daily_visitor_flag", "device_daily_activity", "traffic_summary", "new_visitor_daily",
+        "traffic_window_stream", "visitor_repair_stream", "late_row_audit", "page_log_scan", "log_redelivery_dedup",
     ],
 }
+# Jobs over the order-line stream: the change prefix, then the stream's lines.
+STREAM_LINES = ["order_detail_stream", "province_order_window_stream", "sku_order_window_stream"]
 
 
 def _read(name: str) -> str:
@@ -34,4 +40,6 @@ def oracle_sql() -> dict[str, str]:
         head = _read(prefix)
         for name in names:
             out[name] = head + "\n" + _read(name)
+    for name in STREAM_LINES:
+        out[name] = _read("shop_changes") + "\n" + _read("stream_lines") + "\n" + _read(name)
     return out

@@ -53,4 +53,40 @@ line_facts AS (
          l.split_total_amount, l.ts_ms
   FROM lines l JOIN orders_c o ON l.order_id = o.oid
   WHERE l.id IS NOT NULL
+),
+rule_messages AS (
+  SELECT log_offset, any_value(value)::JSON AS j FROM rule_changes GROUP BY log_offset
+),
+rule_events AS (
+  SELECT log_offset, CAST(j->>'$.ts_ms' AS BIGINT) AS ts_ms, j->>'$.op' AS op,
+         CASE WHEN j->>'$.op' = 'd' THEN j->>'$.before.source_table' ELSE j->>'$.after.source_table' END AS source_table,
+         j->>'$.after.sink_table' AS sink_table, j->>'$.after.sink_family' AS sink_family,
+         j->>'$.after.sink_columns' AS sink_columns, j->>'$.after.sink_row_key' AS sink_row_key
+  FROM rule_messages WHERE j->>'$.source.db' = 'retail_config' AND j->>'$.source.table' = 'table_process'
+),
+cur_rules AS (
+  SELECT * FROM rule_events
+  QUALIFY row_number() OVER (PARTITION BY source_table ORDER BY log_offset DESC) = 1 AND op <> 'd'
+),
+routed AS (
+  SELECT s.*, r.sink_table, r.sink_columns,
+         json_extract_string(CASE WHEN s.op = 'd' THEN s.b ELSE s.a END, '$.' || r.sink_row_key) AS row_key
+  FROM shop s JOIN cur_rules r ON r.source_table = s.tbl
+),
+cell_changes AS (
+  SELECT sink_table, row_key, k AS col, (src_ts_ms, file, pos, log_offset) AS o,
+         CASE WHEN json_type(json_extract(a, '/' || k)) = 'DOUBLE'
+              THEN regexp_replace(regexp_replace(CAST(CAST(json_extract_string(a, '/' || k) AS DECIMAL(38,10)) AS VARCHAR), '0+$', ''), '\.$', '')
+              ELSE json_extract_string(a, '/' || k) END AS val
+  FROM routed, unnest(json_keys(a)) AS t(k)
+  WHERE op <> 'd'
+),
+row_deletes AS (
+  SELECT sink_table, row_key, max((src_ts_ms, file, pos, log_offset)) AS d FROM routed WHERE op = 'd' GROUP BY ALL
+),
+live_cells AS (
+  SELECT c.sink_table, c.row_key, c.col, arg_max(c.val, c.o) AS val
+  FROM cell_changes c LEFT JOIN row_deletes x USING (sink_table, row_key)
+  WHERE c.val IS NOT NULL AND c.val <> '' AND (x.d IS NULL OR c.o > x.d)
+  GROUP BY ALL
 )
