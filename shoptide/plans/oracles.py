@@ -18,15 +18,19 @@ PREFIXES = {
         "user_order_totals", "review_changes", "review_order_join", "review_dedup",
         "dimension_routing", "dimension_replace_mode", "sku_dimension_flat", "cart_user_window_stream",
         "review_join_stream", "change_landing", "lexicon_terms", "cart_abandonment", "category_daily_sales",
-        "trademark_daily_sales", "review_rating_by_sku", "order_row_images",
+        "trademark_daily_sales", "review_rating_by_sku", "order_row_images", "activity_coupon_effect",
+        "review_violation_by_sku", "refund_facts_stream", "dimension_routing_stream", "retract_revisions",
     ],
     "app_log_lines": [
         "log_cleaning", "daily_visitor_flag", "device_daily_activity", "traffic_summary", "new_visitor_daily",
         "traffic_window_stream", "visitor_repair_stream", "late_row_audit", "page_log_scan", "log_redelivery_dedup",
+        "traffic_hourly_by_channel",
     ],
 }
 # Jobs over the order-line stream: the change prefix, then the stream's lines.
 STREAM_LINES = ["order_detail_stream", "province_order_window_stream", "sku_order_window_stream"]
+# Jobs over refund facts: the change prefix, then the two refund fact tables.
+REFUND_REPORTS = ["province_daily_net_sales", "sku_refund_rate"]
 
 
 def _read(name: str) -> str:
@@ -42,4 +46,6 @@ def oracle_sql() -> dict[str, str]:
             out[name] = head + "\n" + _read(name)
     for name in STREAM_LINES:
         out[name] = _read("shop_changes") + "\n" + _read("stream_lines") + "\n" + _read(name)
+    for name in REFUND_REPORTS:
+        out[name] = _read("shop_changes") + "\n" + _read("refunds_common") + "\n" + _read(name)
     return out
