@@ -31,6 +31,8 @@ PREFIXES = {
 STREAM_LINES = ["order_detail_stream", "province_order_window_stream", "sku_order_window_stream"]
 # Jobs over refund facts: the change prefix, then the two refund fact tables.
 REFUND_REPORTS = ["province_daily_net_sales", "sku_refund_rate"]
+# Jobs over both the change topic and the app log.
+BOTH_PREFIXES = ["search_cart_order_funnel"]
 
 
 def _read(name: str) -> str:
@@ -48,4 +50,7 @@ def oracle_sql() -> dict[str, str]:
         out[name] = _read("shop_changes") + "\n" + _read("stream_lines") + "\n" + _read(name)
     for name in REFUND_REPORTS:
         out[name] = _read("shop_changes") + "\n" + _read("refunds_common") + "\n" + _read(name)
+    log_ctes = ", " + _read("app_log_lines").strip()[len("WITH"):]
+    for name in BOTH_PREFIXES:
+        out[name] = _read("shop_changes").rstrip() + "\n" + log_ctes + "\n" + _read(name)
     return out

@@ -1,4 +1,4 @@
-WITH lines AS (
+WITH log_lines AS (
   SELECT log_offset, received_at, value,
          CASE WHEN json_valid(value) AND json_type(value::JSON) = 'OBJECT' THEN value::JSON END AS j
   FROM app_log
@@ -7,7 +7,7 @@ typed AS (
   SELECT log_offset, received_at, j,
          COALESCE(json_type(j->'$.common.mid') = 'VARCHAR' AND length(j->>'$.common.mid') > 0
                   AND json_type(j->'$.ts') IN ('UBIGINT', 'BIGINT'), false) AS good
-  FROM lines
+  FROM log_lines
 ),
 good AS (
   SELECT log_offset, received_at, j, j->>'$.common.mid' AS mid, CAST(j->>'$.ts' AS BIGINT) AS ts,

@@ -129,3 +129,39 @@ def test_review_moderation(spark, folder):
     for r in rows:
         assert (r["is_violation"], r["violation_grade"], r["violation_msg"]) == py_grade(r["msg"], blocked, sensitive)
     assert {r["violation_grade"] for r in rows} >= {"", "P1"}
+
+
+def test_keyword_reports(spark, folder):
+    import datetime as dt
+
+    han = [t for t in lexicon(folder, "segment") if regex.fullmatch(r"\p{Han}+", t)]
+    blocked = lexicon(folder, "blocked")
+    per_window, per_day, blocked_day = Counter(), Counter(), {}
+    mids = {}
+    rows = duckdb.sql(f"SELECT log_offset, value FROM '{folder}/app_log.parquet'").fetchall()
+    for off, value in rows:
+        j = good_page(value)
+        if j is None:
+            continue
+        mids[off] = j["common"]["mid"]
+    for off, ts, last, kind, item in phrases(folder):
+        if not (last == "search" and kind == "keyword" and isinstance(item, str)):
+            continue
+        day = dt.datetime.fromtimestamp(ts / 1000, dt.timezone.utc).strftime("%Y-%m-%d")
+        for tok in py_tokens(item, han):
+            per_window[(ts - ts % 10_000, tok)] += 1
+            per_day[(day, tok)] += 1
+            if tok in blocked:
+                c, devs = blocked_day.get((day, tok), (0, set()))
+                blocked_day[(day, tok)] = (c + 1, devs | {mids[off]})
+    summary = search_plans.search_keyword_summary(spark, folder).collect()
+    assert sum(r["keyword_count"] for r in summary) == sum(per_window.values())
+    assert len(summary) == len(per_window)
+    top = search_plans.top_keywords_daily(spark, folder).collect()
+    for d in {k[0] for k in per_day}:
+        ranked = sorted(((-n, kw) for (day, kw), n in per_day.items() if day == d))[:10]
+        got = sorted((r["rank"], r["keyword"], r["keyword_count"]) for r in top if r["dt"] == d)
+        assert got == [(i + 1, kw, -n) for i, (n, kw) in enumerate(ranked)]
+    got_blocked = {(r["dt"], r["keyword"]): (r["token_count"], r["devices"])
+                   for r in search_plans.blocked_search_keywords(spark, folder).collect()}
+    assert got_blocked == {k: (c, len(devs)) for k, (c, devs) in blocked_day.items()}
