@@ -3,15 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shoptide.operators import dimensions, orders
-from shoptide.session import configure, reuse_small
-from shoptide.sources import envelope
+from shoptide.session import configure, reuse, reuse_small
+from shoptide.sources import envelope, topics
 
-TRADE_TABLES = [
-    "order_detail", "order_info", "order_detail_activity", "order_detail_coupon",
-    "order_refund_info", "refund_payment", "cart_info", "comment_info",
-]
+LINE_TABLES = ["order_detail", "order_info"]
+REFUND_TABLES = ["order_refund_info", "order_info", "base_dic"]
+SUCCESS_TABLES = ["order_refund_info", "order_info", "refund_payment", "base_dic"]
 
 
 def start(spark: SparkSession) -> SparkSession:
@@ -23,42 +23,84 @@ def shop_changes(spark: SparkSession, tables_dir: str, tables: list[str] | None
     return envelope.read_changes(spark, tables_dir, tables, ops, include_snapshot)
 
 
-def reference_cells(spark: SparkSession, tables_dir: str, key_fields: dict[str, str]) -> DataFrame:
-    """Current cells of the shop's reference tables, folded from snapshot and changes."""
-    ch = shop_changes(spark, tables_dir, list(key_fields), include_snapshot=True)
-    return dimensions.fold_tables(ch, key_fields)
+class JobInput:
+    """The change topics as one job reads them.
 
+    The messages of every table the job needs are selected, collapsed and
+    parsed in one scan of each topic and kept once (``session.reuse``); the
+    job's branches -- facts, dictionary, reference tables -- all read that
+    copy instead of scanning the topics again.  Facts come from the change
+    topic only; reference tables also fold the snapshot.
+    """
 
-def dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The code dictionary as it stands at the end of the change history.
+    def __init__(self, spark: SparkSession, tables_dir: str, tables: list[str], ops: list[str] | None = None,
+                 include_snapshot: bool = False):
+        self.spark = start(spark)
+        self.changes = reuse(shop_changes(spark, tables_dir, sorted(set(tables)), ops, include_snapshot))
+        self._dictionary = None
 
-    Kept once per job: the refund jobs look it up twice (type and reason).
-    """
-    return reuse_small(dimensions.dictionary(reference_cells(spark, tables_dir, {"base_dic": "dic_code"})))
+    def of(self, tables: list[str], snapshot: bool = False) -> DataFrame:
+        cond = F.col("tbl").isin(list(tables))
+        if not snapshot:
+            cond = cond & (F.col("topic") == topics.BINLOG)
+        return self.changes.filter(cond)
+
+    def reference_cells(self, key_fields: dict[str, str]) -> DataFrame:
+        """Current cells of reference tables, folded from snapshot and changes."""
+        return dimensions.fold_tables(self.of(list(key_fields), snapshot=True), key_fields)
+
+    def dictionary(self) -> DataFrame:
+        """The code dictionary at the end of the change history, kept once:
+        the refund jobs look it up twice (type and reason)."""
+        if self._dictionary is None:
+            self._dictionary = reuse_small(dimensions.dictionary(self.reference_cells({"base_dic": "dic_code"})))
+        return self._dictionary
+
+    def province_names(self) -> DataFrame:
+        cells = self.reference_cells({"base_province": "id"})
+        return dimensions.table_rows(cells, "base_province", "province_id", ["name"]).withColumnRenamed(
+            "name", "province_name")
+
+    def sku_flat(self) -> DataFrame:
+        return dimensions.sku_dimension_flat(self.reference_cells(dimensions.SKU_TABLES))
+
+    def line_facts(self) -> DataFrame:
+        """Order-line facts, one row per line id."""
+        return orders.line_facts(self.of(LINE_TABLES))
+
+    def refund_facts(self) -> DataFrame:
+        return orders.order_refund_facts(self.of(REFUND_TABLES), self.dictionary())
+
+    def refund_success_facts(self) -> DataFrame:
+        return orders.refund_success_facts(self.of(SUCCESS_TABLES), self.dictionary())
+
+
+def job_input(spark: SparkSession, tables_dir: str, tables: list[str], snapshot: bool = False,
+              ops: list[str] | None = None) -> JobInput:
+    return JobInput(spark, tables_dir, tables, ops, snapshot)
+
+
+def dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The code dictionary as it stands at the end of the change history."""
+    return job_input(spark, tables_dir, ["base_dic"], snapshot=True).dictionary()
 
 
 def province_names(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cells = reference_cells(spark, tables_dir, {"base_province": "id"})
-    return dimensions.table_rows(cells, "base_province", "province_id", ["name"]).withColumnRenamed(
-        "name", "province_name"
-    )
+    return job_input(spark, tables_dir, ["base_province"], snapshot=True).province_names()
 
 
 def sku_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return dimensions.sku_dimension_flat(reference_cells(spark, tables_dir, dimensions.SKU_TABLES))
+    return job_input(spark, tables_dir, list(dimensions.SKU_TABLES), snapshot=True).sku_flat()
 
 
 def line_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order-line facts, one row per line id."""
-    ch = shop_changes(spark, tables_dir, ["order_detail", "order_info"], ops=["c"])
-    return orders.line_facts(ch)
+    return job_input(spark, tables_dir, LINE_TABLES, ops=["c"]).line_facts()
 
 
 def refund_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ch = shop_changes(spark, tables_dir, ["order_refund_info", "order_info"])
-    return orders.order_refund_facts(ch, dictionary(spark, tables_dir))
+    return job_input(spark, tables_dir, REFUND_TABLES, snapshot=True).refund_facts()
 
 
 def refund_success_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ch = shop_changes(spark, tables_dir, ["order_refund_info", "order_info", "refund_payment"])
-    return orders.refund_success_facts(ch, dictionary(spark, tables_dir))
+    return job_input(spark, tables_dir, SUCCESS_TABLES, snapshot=True).refund_success_facts()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptide.functions import values as V
 from shoptide.operators import dimensions as D
 from shoptide.plans import common
+from shoptide.session import reuse
 from shoptide.sources import envelope, lexicons, topics
 
 LANDING_COLUMNS = ["route", "log_offset", "db", "tbl", "op", "ts_ms", "source_ts_ms", "row_id"]
@@ -20,7 +21,7 @@ def landed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     Each message appears once however many landed copies it has."""
     shop = envelope.read_changes(spark, tables_dir, include_snapshot=True).withColumn("route", F.lit("changes"))
     rules = envelope.read_rule_changes(spark, tables_dir).withColumn("route", F.lit("rules"))
-    both = shop.unionByName(rules)
+    both = shop.unionByName(rules, allowMissingColumns=True)
     key = F.when(F.col("tbl") == "base_dic", "dic_code").when(
         F.col("tbl") == envelope.RULE_TABLE, "source_table").otherwise("id")
     row_id = V.as_text(envelope.image()[key])
@@ -50,7 +51,8 @@ def routed(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Shop changes routed by the rules at the end of the rule history, so a
     rule created late still covers its table's earlier rows (backfill)."""
     ch = common.shop_changes(spark, tables_dir, include_snapshot=True)
-    return D.route_changes(ch, rules_at_end(spark, tables_dir))
+    # The patch fold reads the routed changes twice (cells and deletes).
+    return reuse(D.route_changes(ch, rules_at_end(spark, tables_dir)))
 
 
 def route_changes(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -19,9 +19,10 @@ def review_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def joined_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
-    ch = common.shop_changes(spark, tables_dir, ["comment_info", "order_info"])
+    ji = common.job_input(spark, tables_dir, ["comment_info", "order_info", "base_dic"], snapshot=True)
     return reviews.join_reviews_to_orders(
-        reviews.review_changes(ch), reviews.order_row_images(ch), common.dictionary(spark, tables_dir))
+        reviews.review_changes(ji.of(["comment_info"])), reviews.order_row_images(ji.of(["order_info"])),
+        ji.dictionary())
 
 
 def review_order_join(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -80,13 +81,13 @@ def review_violation_by_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def review_rating_by_sku(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Live review counts per SKU and rating, with the rating name."""
-    common.start(spark)
-    ch = common.shop_changes(spark, tables_dir, ["comment_info"])
+    ji = common.job_input(spark, tables_dir, ["comment_info", "base_dic"], snapshot=True)
+    ch = ji.of(["comment_info"])
     img = F.coalesce(F.col("after"), F.col("before"))
     rows = ch.select(
         V.as_text(img["id"]).alias("id"), "op", V.text("after", "sku_id").alias("sku_id"),
         V.text("after", "appraise").alias("appraise"), change_order().alias("corder"))
     live = ordering.latest_by(rows, ["id"], F.col("corder"), ["op", "sku_id", "appraise"]).filter(F.col("op") != "d")
     counts = live.groupBy("sku_id", "appraise").agg(F.count(F.lit(1)).alias("reviews"))
-    dic = common.dictionary(spark, tables_dir).select(F.col("dic_code").alias("appraise"), "dic_name")
+    dic = ji.dictionary().select(F.col("dic_code").alias("appraise"), "dic_name")
     return counts.join(dic, "appraise", "left").select("sku_id", "appraise", "dic_name", "reviews")

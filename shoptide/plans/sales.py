@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.time import window_labels, window_start_ms
+from shoptide.operators.dimensions import SKU_TABLES
 from shoptide.operators.orders import AMOUNT_COLUMNS
 from shoptide.plans import common
 
@@ -61,15 +62,19 @@ def sku_window_totals(lines: DataFrame, skus: DataFrame, size_ms: int = 5_000) -
 def province_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order amount and distinct orders per province per 10-second window,
     with the province name, for the serving table."""
-    common.start(spark)
-    return province_window_totals(common.line_facts(spark, tables_dir), common.province_names(spark, tables_dir))
+    ji = common.job_input(spark, tables_dir, common.LINE_TABLES + ["base_province"], snapshot=True)
+    return province_window_totals(ji.line_facts(), ji.province_names())
 
 
 def sku_order_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order-line amounts per SKU per 5-second window with SKU, SPU, trademark
     and category names, for the serving table."""
-    common.start(spark)
-    return sku_window_totals(common.line_facts(spark, tables_dir), common.sku_flat(spark, tables_dir))
+    ji = _sku_input(spark, tables_dir)
+    return sku_window_totals(ji.line_facts(), ji.sku_flat())
+
+
+def _sku_input(spark: SparkSession, tables_dir: str) -> common.JobInput:
+    return common.job_input(spark, tables_dir, common.LINE_TABLES + list(SKU_TABLES), snapshot=True)
 
 
 def _daily_by(lines: DataFrame, skus: DataFrame, key: str, name: str) -> DataFrame:
@@ -88,15 +93,14 @@ def _daily_by(lines: DataFrame, skus: DataFrame, key: str, name: str) -> DataFra
 
 def category_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily orders, lines, units and amount per top-level category."""
-    common.start(spark)
-    return _daily_by(common.line_facts(spark, tables_dir), common.sku_flat(spark, tables_dir),
-                     "category1_id", "category1_name")
+    ji = _sku_input(spark, tables_dir)
+    return _daily_by(ji.line_facts(), ji.sku_flat(), "category1_id", "category1_name")
 
 
 def trademark_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily orders, lines, units and amount per trademark."""
-    common.start(spark)
-    return _daily_by(common.line_facts(spark, tables_dir), common.sku_flat(spark, tables_dir), "tm_id", "tm_name")
+    ji = _sku_input(spark, tables_dir)
+    return _daily_by(ji.line_facts(), ji.sku_flat(), "tm_id", "tm_name")
 
 
 def _full_join_many(frames: list[DataFrame], keys: list[str]) -> DataFrame:
@@ -112,11 +116,11 @@ def _full_join_many(frames: list[DataFrame], keys: list[str]) -> DataFrame:
 
 def province_daily_net_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily gross sales, refunds requested, refunds paid and net sales per province."""
-    common.start(spark)
+    ji = common.job_input(spark, tables_dir, common.LINE_TABLES + common.SUCCESS_TABLES, snapshot=True)
     keys = ["date_id", "province_id"]
-    gross = common.line_facts(spark, tables_dir).groupBy(*keys).agg(dsum("split_total_amount").alias("gross_amount"))
-    req = common.refund_facts(spark, tables_dir).groupBy(*keys).agg(dsum("refund_amount").alias("requested_amount"))
-    paid = common.refund_success_facts(spark, tables_dir).groupBy(*keys).agg(dsum("refund_amount").alias("paid_amount"))
+    gross = ji.line_facts().groupBy(*keys).agg(dsum("split_total_amount").alias("gross_amount"))
+    req = ji.refund_facts().groupBy(*keys).agg(dsum("refund_amount").alias("requested_amount"))
+    paid = ji.refund_success_facts().groupBy(*keys).agg(dsum("refund_amount").alias("paid_amount"))
     out = _full_join_many([gross, req, paid], keys)
     return out.select(
         *keys, z("gross_amount").alias("gross_amount"), z("requested_amount").alias("requested_amount"),
@@ -127,10 +131,10 @@ def province_daily_net_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def sku_refund_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Units ordered, refund requests and refunded units per SKU, with the refund rate."""
-    common.start(spark)
-    ordered = common.line_facts(spark, tables_dir).groupBy("sku_id").agg(
+    ji = common.job_input(spark, tables_dir, common.LINE_TABLES + common.REFUND_TABLES, snapshot=True)
+    ordered = ji.line_facts().groupBy("sku_id").agg(
         F.coalesce(F.sum("sku_num"), F.lit(0)).cast("bigint").alias("ordered_units"))
-    refunds = common.refund_facts(spark, tables_dir).groupBy("sku_id").agg(
+    refunds = ji.refund_facts().groupBy("sku_id").agg(
         F.count(F.lit(1)).alias("refund_requests"),
         F.coalesce(F.sum("refund_num"), F.lit(0)).cast("bigint").alias("refunded_units"))
     out = _full_join_many([ordered, refunds], ["sku_id"])
@@ -146,11 +150,11 @@ def sku_refund_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def user_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user: orders, lines, amount spent, refund requests and refunded amount."""
-    common.start(spark)
-    spent = common.line_facts(spark, tables_dir).groupBy("user_id").agg(
+    ji = common.job_input(spark, tables_dir, common.LINE_TABLES + common.REFUND_TABLES, snapshot=True)
+    spent = ji.line_facts().groupBy("user_id").agg(
         F.countDistinct("order_id").alias("order_count"), F.count(F.lit(1)).alias("line_count"),
         dsum("split_total_amount").alias("spent_amount"))
-    refunds = common.refund_facts(spark, tables_dir).groupBy("user_id").agg(
+    refunds = ji.refund_facts().groupBy("user_id").agg(
         F.count(F.lit(1)).alias("refund_requests"), dsum("refund_amount").alias("refund_amount"))
     out = _full_join_many([spent, refunds], ["user_id"])
     return out.select(
@@ -170,8 +174,7 @@ def activity_coupon_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     from shoptide.operators import orders
 
-    common.start(spark)
-    ch = common.shop_changes(spark, tables_dir, ["order_detail", "order_info", "order_detail_activity"], ops=["c"])
+    ch = common.job_input(spark, tables_dir, common.LINE_TABLES + ["order_detail_activity"], ops=["c"]).changes
     lines = orders.lines_with_orders(orders.order_lines(ch), orders.new_orders(ch))
     acts = orders.line_activities(ch).select("act_line_id", "activity_id").filter(F.col("activity_id").isNotNull()).distinct()
     per_line = lines.select("id", "order_id", *AMOUNT_COLUMNS).dropDuplicates(["order_id", "id"])

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from shoptide.functions.time import utc_day_number, window_start_ms
 from shoptide.operators import cart, ordering, orders, reviews, search, traffic
 from shoptide.plans import common, sales, trade
+from shoptide.session import reuse
 from shoptide.plans import search as search_plans
 from shoptide.plans import traffic as traffic_plans
 from shoptide.sources import envelope, topics
@@ -52,6 +53,8 @@ def traffic_window_stream(spark: SparkSession, tables_dir: str, delay_ms: int =
     events = traffic_plans.page_events_of(spark, tables_dir)
     scanned = ordering.running_max_before(events, "log_offset", "ts", "_m")
     flagged = scanned.withColumn("_late", window_closed(F.col("ts"), 10_000, F.col("_m"), delay_ms))
+    # Both the measures and the daily first events read the flagged events.
+    flagged = reuse(flagged.select("log_offset", "mid", "ts", "last_page_id", "during_time", "_late", *groups))
     dayed = flagged.withColumn("_day", utc_day_number("ts"))
     firsts = ordering.earliest_by(dayed, ["mid", "_day"], F.col("log_offset"), ["ts", "_late", *groups])
     counted_firsts = firsts.filter(~F.col("_late"))
@@ -87,6 +90,8 @@ def order_detail_stream_rows(spark: SparkSession, tables_dir: str, bound_ms: int
     on_time = scanned.filter(~too_old(F.col("src_ts_ms"), F.col("_m"), delay_ms))
     on_time = on_time.filter(F.col("tbl").isin(
         "order_detail", "order_info", "order_detail_activity", "order_detail_coupon") & (F.col("op") == "c"))
+    # Four branches read the on-time messages; scan and prefix-scan them once.
+    on_time = reuse(on_time.select("log_offset", "tbl", "op", "src_ts_ms", "after", "_m"))
     lines = orders.order_lines(on_time).join(
         on_time.select(F.col("log_offset").alias("line_offset"), "_m"), "line_offset")
     ords = orders.new_orders(on_time)
@@ -136,7 +141,7 @@ def review_join_stream(spark: SparkSession, tables_dir: str, bound_ms: int = 60_
     common.start(spark)
     scanned = shop_messages_with_watermark_base(spark, tables_dir, "ts_ms")
     on_time = scanned.filter(~too_old(F.col("ts_ms"), F.col("_m"), delay_ms)).drop("_m")
-    on_time = on_time.filter(F.col("tbl").isin("comment_info", "order_info"))
+    on_time = reuse(on_time.filter(F.col("tbl").isin("comment_info", "order_info")))
     joined = reviews.join_reviews_to_orders(
         reviews.review_changes(on_time), reviews.order_row_images(on_time), common.dictionary(spark, tables_dir),
         bound_ms)

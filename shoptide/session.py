@@ -48,14 +48,21 @@ def scratch_dir(spark: SparkSession, name: str) -> str:
     return f"{checkpoint_root(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def reuse_small(df):
-    """Materialise a small intermediate that a plan reads several times.
+def reuse(df):
+    """Materialise an intermediate that several branches of one job read.
 
-    Used for dimension-sized results (dictionary, folded reference tables)
-    that several joins of one job read: written once to the shared checkpoint
-    folder, so the change topic is not scanned once per reader.  Without a
+    Spark re-runs a shared sub-plan once per branch unless the branches happen
+    to produce identical exchanges; column pruning below a window or an
+    aggregate usually prevents that.  The intermediate is written once to the
+    shared checkpoint folder and read by every branch, which also cuts its
+    lineage, so a lost executor recomputes from the written copy.  Without a
     checkpoint folder the plan is returned unchanged and simply recomputed.
     """
     if df.sparkSession.sparkContext.getCheckpointDir():
         return df.checkpoint(eager=True)
     return df
+
+
+def reuse_small(df):
+    """``reuse`` for dimension-sized results (dictionary, folded reference tables)."""
+    return reuse(df)

@@ -93,7 +93,8 @@ def read_changes(
     include_snapshot: bool = False,
     db: str = SHOP_DB,
 ) -> DataFrame:
-    """Shop changes of the given tables, one row per message.
+    """Shop changes of the given tables, one row per message, with the
+    ``topic`` each came from.
 
     Messages are selected on their source and op before the copy collapse and
     the full parse, so only wanted messages shuffle and build row images.  The
@@ -105,7 +106,7 @@ def read_changes(
         raw = select_messages(topics.read_topic(spark, tables_dir, name), db, tables, ops)
         if name in topics.TOPICS_WITH_COPIES:
             raw = topics.distinct_messages(raw)
-        parts.append(parse_changes(raw))
+        parts.append(parse_changes(raw).withColumn("topic", F.lit(name)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
