@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from shoptide.functions.time import HOUR_FORMAT, ms_to_text, utc_date, window_labels
 from shoptide.operators import ordering, traffic
 from shoptide.plans import common
+from shoptide.session import reuse
 from shoptide.sources import app_log, envelope, topics
 
 TRAFFIC_GROUPS = ["ar", "ch", "vc", "is_new"]
@@ -20,7 +21,9 @@ def cleaned_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def page_events_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return traffic.page_events(cleaned_log(spark, tables_dir))
+    """Typed page events (the page log), written once per job: traffic and
+    search jobs read them in several branches."""
+    return reuse(traffic.page_events(cleaned_log(spark, tables_dir)))
 
 
 def log_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
