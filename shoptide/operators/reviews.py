@@ -27,8 +27,11 @@ MODERATION_COLUMNS = [
     "user_id", "consignee", "ts_ms", "ds", "msg", "is_violation", "violation_grade", "violation_msg",
 ]
 
-# Largest sensitive-word list compiled into one matching pattern.
-MAX_SENSITIVE_TERMS = 50_000
+# Sensitive-word lists up to this size are compiled into one JVM pattern;
+# larger ones are matched with a broadcast Aho-Corasick automaton.
+REGEX_TERMS = 2_000
+# Largest sensitive-word list broadcast to the tasks.
+MAX_SENSITIVE_TERMS = 2_000_000
 
 
 def review_changes(changes: DataFrame) -> DataFrame:
@@ -108,20 +111,26 @@ def moderate(reviews: DataFrame, blocked: DataFrame, sensitive_terms: list[str])
     * else clean, with empty grade and message.  Null text is clean.
 
     The blocked list is joined (a lookup on the segment), so it can be of any
-    size; the sensitive list is compiled into one pattern.
+    size.  A small sensitive list is compiled into one pattern; a large one
+    is matched with a broadcast Aho-Corasick automaton on Arrow batches.
     """
+    from shoptide.operators.enrich import mark_members
+    from shoptide.operators.matching import find_terms
+
     msg = F.col("msg")
     staged = reviews.withColumn("_seg", F.when(msg.isNotNull(), T.last_comma_segment(msg)))
-    hits = blocked.select(F.col("term").alias("_seg")).distinct().withColumn("_blocked", F.lit(True))
-    staged = staged.join(hits, "_seg", "left")
+    staged = mark_members(staged, "_seg", blocked, "_blocked")
     lowered = sorted({t.lower() for t in sensitive_terms if t})
-    if lowered:
+    empty = F.array().cast("array<string>")
+    if len(lowered) > REGEX_TERMS:
+        staged = find_terms(staged, "msg", lowered, "_m")
+    elif lowered:
         pattern = "(" + T.alternation(lowered) + ")"
-        matches = F.regexp_extract_all(F.lower(msg), F.lit(pattern), 1)
+        staged = staged.withColumn("_m", F.when(msg.isNotNull(), F.regexp_extract_all(F.lower(msg), F.lit(pattern), 1))
+                                   .otherwise(empty))
     else:
-        matches = F.array().cast("array<string>")
-    staged = staged.withColumn("_m", F.when(msg.isNotNull(), matches).otherwise(F.array().cast("array<string>")))
-    is_p0 = F.coalesce(F.col("_blocked"), F.lit(False))
+        staged = staged.withColumn("_m", empty)
+    is_p0 = F.col("_blocked")
     is_p1 = ~is_p0 & (F.size("_m") > 0)
     return staged.select(
         *[c for c in reviews.columns if c != "msg"],

@@ -12,8 +12,9 @@ from pyspark.sql import functions as F
 
 from shoptide.sources import topics
 
+IMAGE_TYPE = "MAP<STRING, VARIANT>"
 ENVELOPE_SCHEMA = (
-    "before MAP<STRING, VARIANT>, after MAP<STRING, VARIANT>, "
+    f"before {IMAGE_TYPE}, after {IMAGE_TYPE}, "
     "source STRUCT<db: STRING, table: STRING, ts_ms: BIGINT, file: STRING, pos: BIGINT, "
     "row: INT, server_id: STRING, snapshot: STRING>, "
     "op STRING, ts_ms BIGINT"

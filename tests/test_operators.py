@@ -260,3 +260,56 @@ def test_local_time_to_epoch(spark):
     df = spark.createDataFrame([("2026-03-02 08:00:00",), ("2026-03-02",), ("bad",)], "t string")
     got = [r[0] for r in df.select(local_text_to_epoch_ms(F.col("t"), "Asia/Shanghai")).collect()]
     assert got == [BASE, BASE - 8 * 3_600_000, None]
+
+
+def test_large_lexicon_matcher_agrees_with_pattern(spark):
+    from shoptide.operators.matching import find_terms
+
+    msgs = ["Junky junk, fine", "abcabc", None, "xJUNKYjunk", "", "ab ab abc"]
+    terms = ["junk", "junky", "abc", "ab", "b"]
+    df = spark.createDataFrame([(m,) for m in msgs], "msg string")
+    pattern = "(" + T.alternation(sorted({t.lower() for t in terms})) + ")"
+    via_regex = [r[0] for r in df.select(F.when(F.col("msg").isNotNull(), F.regexp_extract_all(
+        F.lower("msg"), F.lit(pattern), 1)).otherwise(F.array().cast("array<string>"))).collect()]
+    via_automaton = [r["m"] for r in find_terms(df, "msg", terms, "m").collect()]
+    assert via_regex == via_automaton
+    assert via_automaton[0] == ["junky", "junk"] and via_automaton[5] == ["ab", "ab", "abc"]
+
+
+def test_split_bad_lines_policies(spark):
+    import pytest
+
+    lines = app_log.parse_log_lines(topic(spark, [page_line("m", BASE), "oops"]))
+    good, bad = traffic.split_bad_lines(lines, "quarantine")
+    assert good.count() == 1 and bad.count() == 1
+    assert traffic.split_bad_lines(lines, "drop")[1] is None
+    with pytest.raises(ValueError):
+        traffic.split_bad_lines(lines, "fail")
+
+
+def test_enrich_keeps_unknown_keys(spark):
+    from shoptide.operators.enrich import enrich, mark_members
+
+    facts = spark.createDataFrame([("1", 5), ("9", 6), (None, 7)], "province_id string, v int")
+    dim = spark.createDataFrame([("1", "One")], "id string, name string")
+    rows = enrich(facts, dim, "province_id", "id", {"name": "province_name"}).orderBy("v").collect()
+    assert [r["province_name"] for r in rows] == ["One", None, None]
+    assert enrich(facts, dim, "province_id", "id", {"name": "province_name"}, how="inner").count() == 1
+    words = spark.createDataFrame([("bad",), ("",)], "term string")
+    vals = spark.createDataFrame([("bad",), ("",), (None,), ("BAD",)], "w string")
+    assert [r["m"] for r in mark_members(vals, "w", words, "m").orderBy("w").collect()] == [False, False, False, True]
+
+
+def test_landing_round_trip(spark, tmp_path):
+    from shoptide.sinks import landing
+
+    values = [change("cart_info", "c", None, {"id": 1, "sku_num": 2, "price": 1.23456789E7}, ts=5),
+              change("order_info", "u", {"id": 2, "order_status": "1004"}, {"id": 2, "order_status": "1005"}, ts=6)]
+    ch = changes_of(spark, values)
+    landing.write_changes(ch, str(tmp_path / "landed"))
+    back = landing.read_landed(spark, str(tmp_path / "landed"), ["order_info"])
+    row = back.select(V.text("after", "order_status").alias("s"), V.text("before", "order_status").alias("o")).first()
+    assert (row["s"], row["o"]) == ("1005", "1004")
+    cart_row = landing.read_landed(spark, str(tmp_path / "landed"), ["cart_info"]).select(
+        V.money("after", "price").alias("p")).first()
+    assert cart_row["p"] == Decimal("12345678.90")
