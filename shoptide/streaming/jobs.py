@@ -140,3 +140,122 @@ def start_dimension_routing(source: DataFrame, read_rules: Callable[[], DataFram
 
     writer = changes.writeStream.foreachBatch(route_batch).option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now, processing_time).start()
+
+
+def _shop_stream(source: DataFrame, tables: list[str]) -> DataFrame:
+    return envelope.parse_changes(source).filter(
+        (F.col("db") == envelope.SHOP_DB) & F.col("tbl").isin(tables))
+
+
+def review_pairs_deduped(source: DataFrame, dictionary: DataFrame, delay: str = "5 seconds",
+                         bound_seconds: int = 60) -> DataFrame:
+    """Reviews joined to their order's changes within ``bound_seconds`` on
+    envelope time, then one row per (order_id, ts_ms).
+
+    Both sides carry a watermark of ``delay``, so the join state is dropped
+    once no partner can still arrive; the dedup keeps the first joined row of
+    a key within the watermark.  The dictionary is a static lookup.
+    """
+    from shoptide.operators import reviews
+
+    ch = _shop_stream(source, ["comment_info", "order_info"])
+    rv = reviews.review_changes(ch).withColumn("r_et", F.timestamp_millis("ts_ms")).withWatermark("r_et", delay)
+    od = reviews.order_row_images(ch.filter(F.col("tbl") == "order_info")).select(
+        F.col("log_offset").alias("info_offset"), F.col("op").alias("info_op"), F.col("tm_ms").alias("info_tm_ms"),
+        F.col("id").alias("info_id"), F.col("user_id").alias("info_user_id"),
+        F.col("consignee").alias("info_consignee"), F.col("order_status").alias("info_order_status"),
+        F.col("province_id").alias("info_province_id"), F.col("total_amount").alias("info_total_amount"),
+    ).withColumn("o_et", F.timestamp_millis("info_tm_ms")).withWatermark("o_et", delay)
+    bound = F.expr(f"INTERVAL {int(bound_seconds)} SECONDS")
+    cond = ((rv["order_id"] == od["info_id"]) & (od["o_et"] >= rv["r_et"] - bound)
+            & (od["o_et"] <= rv["r_et"] + bound))
+    pairs = rv.join(od, cond, "inner").drop("o_et")
+    dic = dictionary.select(F.col("dic_code").alias("appraise"), "dic_name")
+    named = pairs.join(dic, "appraise", "left")
+    return named.dropDuplicatesWithinWatermark(["order_id", "ts_ms"]).select(*reviews.JOINED_COLUMNS)
+
+
+def start_review_dedup(source: DataFrame, dictionary: DataFrame, out_path: str, checkpoint_path: str,
+                       delay: str = "5 seconds", available_now: bool = True,
+                       processing_time: str | None = None) -> StreamingQuery:
+    """Publish deduplicated review-order rows (Parquet, append)."""
+    configure(source.sparkSession)
+    writer = (review_pairs_deduped(source, dictionary, delay).writeStream.outputMode("append").format("parquet")
+              .option("path", out_path).option("checkpointLocation", checkpoint_path))
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def first_cart_add_windows(source: DataFrame, delay: str = "5 seconds") -> DataFrame:
+    """Users' first cart add of each UTC day counted per 10-second window.
+
+    The first add per (user, day) is kept by a streaming dedup (its state is
+    one key per active user and day); the window count then emits each window
+    once, when the watermark passes its end.
+    """
+    adds = cart.cart_adds(_shop_stream(source, [cart.CART_TABLE]))
+    timed = adds.withColumn("et", F.timestamp_millis("ts")).withWatermark("et", delay)
+    firsts = timed.withColumn("_day", F.floor(F.col("ts") / F.lit(MS_PER_DAY))).dropDuplicates(["user_id", "_day"])
+    counts = firsts.groupBy(F.window("et", "10 seconds")).agg(F.count(F.lit(1)).alias("cart_add_uu_ct"))
+    start = F.unix_millis(F.col("window.start"))
+    return counts.select(
+        utc_datetime(start).alias("stt"), utc_datetime(start + F.lit(10_000)).alias("edt"),
+        utc_date(start).alias("cur_date"), "cart_add_uu_ct",
+    )
+
+
+def start_cart_user_windows(source: DataFrame, out_path: str, checkpoint_path: str, delay: str = "5 seconds",
+                            available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    configure(source.sparkSession)
+    writer = (first_cart_add_windows(source, delay).writeStream.outputMode("append").format("parquet")
+              .partitionBy("cur_date").option("path", out_path).option("checkpointLocation", checkpoint_path))
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def order_line_facts(source: DataFrame, bound_seconds: int = 10, delay: str = "10 seconds") -> DataFrame:
+    """Order-line facts from time-bounded stream joins.
+
+    Lines join their order (inner), then activity and coupon rows (left
+    outer) whose database change time is within ``bound_seconds``.  A line
+    without partners is emitted once its bound has passed the watermark; the
+    watermarks keep every join's state finite.
+    """
+    from shoptide.operators import orders
+
+    ch = _shop_stream(source, ["order_detail", "order_info", "order_detail_activity", "order_detail_coupon"])
+    ch = ch.filter(F.col("op") == "c")
+    bound = F.expr(f"INTERVAL {int(bound_seconds)} SECONDS")
+    lines = orders.order_lines(ch).withColumn("l_et", F.timestamp_millis("ts_ms")).withWatermark("l_et", delay)
+    ords = orders.new_orders(ch).withColumn("o_et", F.timestamp_millis("order_ts_ms")).withWatermark("o_et", delay)
+    acts = orders.line_activities(ch).withColumn("a_et", F.timestamp_millis("act_ts_ms")).withWatermark("a_et", delay)
+    cous = orders.line_coupons(ch).withColumn("c_et", F.timestamp_millis("cou_ts_ms")).withWatermark("c_et", delay)
+
+    def within(a, b):
+        return (b >= a - bound) & (b <= a + bound)
+
+    keyed = lines.filter(F.col("id").isNotNull() & F.col("order_id").isNotNull())
+    lo = keyed.join(ords, (keyed["order_id"] == ords["oid"]) & within(keyed["l_et"], ords["o_et"]), "inner").drop("o_et")
+    la = lo.join(acts, (lo["id"] == acts["act_line_id"]) & within(lo["l_et"], acts["a_et"]), "leftOuter").drop("a_et")
+    full = la.join(cous, (la["id"] == cous["cou_line_id"]) & within(la["l_et"], cous["c_et"]), "leftOuter")
+    return full.select(*orders.fact_columns())
+
+
+def start_order_line_facts(source: DataFrame, out_path: str, checkpoint_path: str, bound_seconds: int = 10,
+                           delay: str = "10 seconds", available_now: bool = True,
+                           processing_time: str | None = None) -> StreamingQuery:
+    """Publish order-line facts as JSON objects keyed by column name (nulls omitted)."""
+    configure(source.sparkSession)
+    facts = order_line_facts(source, bound_seconds, delay)
+    values = facts.select(F.col("id").alias("key"), F.to_json(F.struct(*facts.columns)).alias("value"))
+    writer = (values.writeStream.outputMode("append").format("json")
+              .option("path", out_path).option("checkpointLocation", checkpoint_path))
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def dropped_by_watermark(query: StreamingQuery) -> int:
+    """Rows the query's stateful operators dropped as late, over its recent progress."""
+    total = 0
+    for progress in query.recentProgress:
+        for op in progress.get("stateOperators", []) if isinstance(progress, dict) else progress.stateOperators:
+            value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
+            total += int(value or 0)
+    return total

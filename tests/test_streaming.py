@@ -114,3 +114,76 @@ def test_stream_lateness_rule_keeps_in_order_rows(spark):
     scanned = ordering.running_max_before(df, "log_offset", "ts", "m")
     late = scanned.filter(streams.window_closed(F.col("ts"), 10_000, F.col("m"), 0)).count()
     assert late == 0
+
+
+def test_review_join_and_dedup_stream(spark, tmp_path):
+    configure(spark)
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    s = 1_772_409_600
+    def order(t, st):
+        return change("order_info", "u", {"id": 5}, {"id": 5, "order_status": st, "consignee": "c"},
+                      ts=t * 1000, env_ts=t * 1000)
+    review = change("comment_info", "c", None, {"id": 1, "order_id": 5, "appraise": "1201", "comment_txt": "ok"},
+                    ts=(s + 1000) * 1000, env_ts=(s + 1000) * 1000)
+    stage(spark, src, [
+        [order(s + 939, "1002"), order(s + 940, "1003")],
+        [review],
+        [order(s + 1060, "1004"), order(s + 1061, "1005")],
+        [change("cart_info", "c", None, {"id": 9, "sku_num": 1}, ts=(s + 5000) * 1000, env_ts=(s + 5000) * 1000)],
+    ])
+    dic = spark.createDataFrame([("1201", "good")], "dic_code string, dic_name string")
+    q = jobs.start_review_dedup(sources.topic_files_stream(spark, src, 1), dic, out, ckpt)
+    q.awaitTermination()
+    rows = spark.read.parquet(out).collect()
+    assert len(rows) == 1
+    assert rows[0]["info_tm_ms"] in ((s + 940) * 1000, (s + 1060) * 1000) and rows[0]["dic_name"] == "good"
+
+
+def test_first_cart_add_window_stream(spark, tmp_path):
+    configure(spark)
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+
+    def add(user, t, cid):
+        return change("cart_info", "c", None, {"id": cid, "user_id": user, "sku_id": 1, "sku_num": 1}, ts=BASE + t)
+
+    stage(spark, src, [[add(1, 1000, 1), add(1, 2000, 2)], [add(2, 3000, 3)], [add(1, 12000, 4)],
+                       [add(3, 100_000, 5)]])
+    q = jobs.start_cart_user_windows(sources.topic_files_stream(spark, src, 1), out, ckpt)
+    q.awaitTermination()
+    got = sorted((r["stt"], r["cart_add_uu_ct"]) for r in spark.read.parquet(out).collect())
+    assert got == [("2026-03-02 00:00:00", 2)]
+
+
+def test_order_line_stream_joins(spark, tmp_path):
+    configure(spark)
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    line = {"order_id": 1, "sku_id": 11, "sku_name": "s", "order_price": 5.0, "sku_num": 2, "create_time": BASE,
+            "split_total_amount": 10.0}
+    stage(spark, src, [
+        [change("order_info", "c", None, {"id": 1, "user_id": 7, "province_id": 3}, ts=BASE)],
+        [change("order_detail", "c", None, {**line, "id": 101}, ts=BASE + 1000),
+         change("order_detail", "c", None, {**line, "id": 102}, ts=BASE + 1000)],
+        [change("order_detail_activity", "c", None, {"id": 1, "order_detail_id": 101, "activity_id": 4},
+                ts=BASE + 2000)],
+        # Rows of every joined table far enough ahead to move each side's
+        # watermark past the bounds; they join each other and are dropped below.
+        [change("order_info", "c", None, {"id": 2, "user_id": 8, "province_id": 3}, ts=BASE + 200_000),
+         change("order_detail", "c", None, {**line, "id": 201, "order_id": 2}, ts=BASE + 200_000),
+         change("order_detail_activity", "c", None, {"id": 2, "order_detail_id": 201, "activity_id": 4},
+                ts=BASE + 200_000),
+         change("order_detail_coupon", "c", None, {"id": 2, "order_detail_id": 201, "coupon_id": 8},
+                ts=BASE + 200_000)],
+        [change("order_info", "c", None, {"id": 3, "user_id": 8, "province_id": 3}, ts=BASE + 400_000),
+         change("order_detail", "c", None, {**line, "id": 301, "order_id": 3}, ts=BASE + 400_000),
+         change("order_detail_activity", "c", None, {"id": 3, "order_detail_id": 301, "activity_id": 4},
+                ts=BASE + 400_000),
+         change("order_detail_coupon", "c", None, {"id": 3, "order_detail_id": 301, "coupon_id": 8},
+                ts=BASE + 400_000)],
+    ])
+    q = jobs.start_order_line_facts(sources.topic_files_stream(spark, src, 1), out, ckpt)
+    q.awaitTermination()
+    rows = spark.read.json(out).select("key", "value").collect()
+    import json
+
+    facts = sorted((r["key"], json.loads(r["value"]).get("activity_id")) for r in rows if r["key"] in ("101", "102"))
+    assert facts == [("101", "4"), ("102", None)]
