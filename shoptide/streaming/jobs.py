@@ -211,7 +211,8 @@ def start_cart_user_windows(source: DataFrame, out_path: str, checkpoint_path: s
     return _trigger(writer, available_now, processing_time).start()
 
 
-def order_line_facts(source: DataFrame, bound_seconds: int = 10, delay: str = "10 seconds") -> DataFrame:
+def order_line_facts(source: DataFrame, bound_seconds: int = 10, delay: str = "10 seconds",
+                     keep_event_time: bool = False) -> DataFrame:
     """Order-line facts from time-bounded stream joins.
 
     Lines join their order (inner), then activity and coupon rows (left
@@ -236,7 +237,8 @@ def order_line_facts(source: DataFrame, bound_seconds: int = 10, delay: str = "1
     lo = keyed.join(ords, (keyed["order_id"] == ords["oid"]) & within(keyed["l_et"], ords["o_et"]), "inner").drop("o_et")
     la = lo.join(acts, (lo["id"] == acts["act_line_id"]) & within(lo["l_et"], acts["a_et"]), "leftOuter").drop("a_et")
     full = la.join(cous, (la["id"] == cous["cou_line_id"]) & within(la["l_et"], cous["c_et"]), "leftOuter")
-    return full.select(*orders.fact_columns())
+    extra = [F.col("l_et").alias("et")] if keep_event_time else []
+    return full.select(*orders.fact_columns(), *extra)
 
 
 def start_order_line_facts(source: DataFrame, out_path: str, checkpoint_path: str, bound_seconds: int = 10,
@@ -259,3 +261,40 @@ def dropped_by_watermark(query: StreamingQuery) -> int:
             value = op.get("numRowsDroppedByWatermark", 0) if isinstance(op, dict) else op.numRowsDroppedByWatermark
             total += int(value or 0)
     return total
+
+
+def sku_window_sales(source: DataFrame, skus: DataFrame, bound_seconds: int = 10,
+                     delay: str = "10 seconds") -> DataFrame:
+    """SKU sales per 5-second window from the order-line stream.
+
+    Append-mode joins never retract, so a line's repeated rows (one per
+    activity or coupon partner) are collapsed by line id within the
+    watermark before the sums; windows are emitted once, when closed, and
+    enriched with the static SKU dimension afterwards.
+    """
+    from shoptide.plans.sales import SKU_SUMMARY_COLUMNS
+
+    lines = order_line_facts(source, bound_seconds, delay, keep_event_time=True)
+    one = lines.dropDuplicatesWithinWatermark(["id"])
+    zero = F.lit(0).cast("decimal(16,2)")
+
+    def total(c: str):
+        return F.sum(F.coalesce(F.col(c), zero)).cast("decimal(16,2)")
+
+    sums = one.groupBy(F.window("et", "5 seconds"), "sku_id").agg(
+        total("split_original_amount").alias("original_amount"), total("split_activity_amount").alias("activity_amount"),
+        total("split_coupon_amount").alias("coupon_amount"), total("split_total_amount").alias("total_amount"),
+    )
+    start = F.unix_millis(F.col("window.start"))
+    labelled = sums.select(utc_datetime(start).alias("stt"), utc_datetime(start + F.lit(5_000)).alias("edt"),
+                           utc_date(start).alias("cur_date"), "sku_id", "original_amount", "activity_amount",
+                           "coupon_amount", "total_amount")
+    return labelled.join(skus, "sku_id", "left").select(*SKU_SUMMARY_COLUMNS)
+
+
+def start_sku_windows(source: DataFrame, skus: DataFrame, out_path: str, checkpoint_path: str,
+                      available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    configure(source.sparkSession)
+    writer = (sku_window_sales(source, skus).writeStream.outputMode("append").format("parquet")
+              .partitionBy("cur_date").option("path", out_path).option("checkpointLocation", checkpoint_path))
+    return _trigger(writer, available_now, processing_time).start()

@@ -187,3 +187,35 @@ def test_order_line_stream_joins(spark, tmp_path):
 
     facts = sorted((r["key"], json.loads(r["value"]).get("activity_id")) for r in rows if r["key"] in ("101", "102"))
     assert facts == [("101", "4"), ("102", None)]
+
+
+def test_sku_window_stream_counts_each_line_once(spark, tmp_path):
+    configure(spark)
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    line = {"order_id": 1, "sku_id": 11, "sku_name": "s", "order_price": 5.0, "sku_num": 1, "create_time": BASE}
+
+    def far(i, t):
+        return [change("order_info", "c", None, {"id": i, "user_id": 8, "province_id": 3}, ts=t),
+                change("order_detail", "c", None, {**line, "id": i * 100, "order_id": i, "sku_id": 99,
+                                                   "split_total_amount": 1.0}, ts=t),
+                change("order_detail_activity", "c", None, {"id": i, "order_detail_id": i * 100, "activity_id": 4},
+                       ts=t),
+                change("order_detail_coupon", "c", None, {"id": i, "order_detail_id": i * 100, "coupon_id": 8}, ts=t)]
+
+    stage(spark, src, [
+        [change("order_info", "c", None, {"id": 1, "user_id": 7, "province_id": 3}, ts=BASE)],
+        [change("order_detail", "c", None, {**line, "id": 101, "split_total_amount": 10.0}, ts=BASE + 1000),
+         change("order_detail", "c", None, {**line, "id": 102, "split_total_amount": 5.0}, ts=BASE + 1000)],
+        [change("order_detail_activity", "c", None, {"id": 1, "order_detail_id": 101, "activity_id": 4}, ts=BASE + 1500),
+         change("order_detail_activity", "c", None, {"id": 2, "order_detail_id": 101, "activity_id": 5}, ts=BASE + 1500)],
+        far(2, BASE + 200_000), far(3, BASE + 400_000), far(4, BASE + 600_000),
+    ])
+    skus = spark.createDataFrame([("11", "eleven")], "sku_id string, sku_name string").select(
+        "sku_id", "sku_name", *[F.lit(None).cast("string").alias(c) for c in (
+            "spu_id", "spu_name", "tm_id", "tm_name", "category1_id", "category1_name", "category2_id",
+            "category2_name", "category3_id", "category3_name")])
+    q = jobs.start_sku_windows(sources.topic_files_stream(spark, src, 1), skus, out, ckpt)
+    q.awaitTermination()
+    rows = [r for r in spark.read.parquet(out).collect() if r["sku_id"] == "11"]
+    assert [(r["stt"], r["sku_name"], r["total_amount"]) for r in rows] == [
+        ("2026-03-02 00:00:00", "eleven", __import__("decimal").Decimal("15.00"))]
