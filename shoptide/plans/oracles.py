@@ -20,6 +20,7 @@ PREFIXES = {
         "review_join_stream", "change_landing", "lexicon_terms", "cart_abandonment", "category_daily_sales",
         "trademark_daily_sales", "review_rating_by_sku", "order_row_images", "activity_coupon_effect",
         "review_violation_by_sku", "refund_facts_stream", "dimension_routing_stream", "retract_revisions",
+        "coupon_effect",
     ],
     "app_log_lines": [
         "log_cleaning", "daily_visitor_flag", "device_daily_activity", "traffic_summary", "new_visitor_daily",
@@ -30,7 +31,7 @@ PREFIXES = {
 # Jobs over the order-line stream: the change prefix, then the stream's lines.
 STREAM_LINES = ["order_detail_stream", "province_order_window_stream", "sku_order_window_stream"]
 # Jobs over refund facts: the change prefix, then the two refund fact tables.
-REFUND_REPORTS = ["province_daily_net_sales", "sku_refund_rate"]
+REFUND_REPORTS = ["province_daily_net_sales", "sku_refund_rate", "refund_latency"]
 # Jobs over both the change topic and the app log.
 BOTH_PREFIXES = ["search_cart_order_funnel"]
 

@@ -298,3 +298,29 @@ def start_sku_windows(source: DataFrame, skus: DataFrame, out_path: str, checkpo
     writer = (sku_window_sales(source, skus).writeStream.outputMode("append").format("parquet")
               .partitionBy("cur_date").option("path", out_path).option("checkpointLocation", checkpoint_path))
     return _trigger(writer, available_now, processing_time).start()
+
+
+def start_change_landing(source: DataFrame, changes_path: str, rules_path: str, checkpoint_path: str,
+                         available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Land the capture stream: shop changes partitioned by source table,
+    routing-rule changes to their own table, other databases dropped.
+
+    Each micro-batch is written under its batch id, so a redone batch
+    replaces its own files and re-landed copies in later batches carry the
+    same offset (readers keep one row per offset).
+    """
+    from shoptide.sinks import landing
+
+    configure(source.sparkSession)
+    parsed = envelope.parse_changes(source)
+
+    def land(batch: DataFrame, batch_id: int) -> None:
+        shop = batch.filter(F.col("db") == envelope.SHOP_DB).dropDuplicates(["log_offset"])
+        rules = batch.filter((F.col("db") == envelope.CONFIG_DB) & (F.col("tbl") == envelope.RULE_TABLE))
+        (landing.typed_records(shop).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+         .partitionBy("tbl").parquet(f"{changes_path}/batch={batch_id}"))
+        landing.typed_records(rules.dropDuplicates(["log_offset"])).write.mode("overwrite").parquet(
+            f"{rules_path}/batch={batch_id}")
+
+    writer = parsed.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_path)
+    return _trigger(writer, available_now, processing_time).start()

@@ -1,6 +1,6 @@
 """Job name -> job function, for tests."""
 
-from shoptide.plans import conversions, dimensions, reviews, sales, search, streams, trade, traffic
+from shoptide.plans import conversions, dimensions, promotions, reviews, sales, search, streams, trade, traffic
 
 JOBS = {
     "change_landing": dimensions.change_landing,
@@ -63,4 +63,6 @@ JOBS = {
     "refund_facts_stream": streams.refund_facts_stream,
     "visitor_repair_stream": streams.visitor_repair_stream,
     "local_time_to_epoch": conversions.local_time_to_epoch,
+    "coupon_effect": promotions.coupon_effect,
+    "refund_latency": promotions.refund_latency,
 }

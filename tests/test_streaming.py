@@ -219,3 +219,16 @@ def test_sku_window_stream_counts_each_line_once(spark, tmp_path):
     rows = [r for r in spark.read.parquet(out).collect() if r["sku_id"] == "11"]
     assert [(r["stt"], r["sku_name"], r["total_amount"]) for r in rows] == [
         ("2026-03-02 00:00:00", "eleven", __import__("decimal").Decimal("15.00"))]
+
+
+def test_change_landing_stream(spark, tmp_path):
+    configure(spark)
+    src, changes_out, rules_out, ckpt = (str(tmp_path / n) for n in ("src", "changes", "rules", "ckpt"))
+    rule = change("table_process", "c", None, {"source_table": "t", "sink_table": "dim_t"}, db="retail_config")
+    cart_add = change("cart_info", "c", None, {"id": 1, "sku_num": 2}, ts=5)
+    stage(spark, src, [[cart_add, change("heartbeat", "u", {"id": 1}, {"id": 1}, db="ops_audit")], [rule]])
+    q = jobs.start_change_landing(sources.topic_files_stream(spark, src, 1), changes_out, rules_out, ckpt)
+    q.awaitTermination()
+    landed = spark.read.parquet(changes_out).collect()
+    assert [(r["tbl"], r["op"]) for r in landed] == [("cart_info", "c")]
+    assert spark.read.parquet(rules_out).count() == 1
