@@ -13,7 +13,7 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
 
 def leftmost_longest(text: str, automaton) -> list[str]:
@@ -60,5 +60,76 @@ def find_terms(df: DataFrame, text_col: str, terms: list[str], out: str) -> Data
     return df.mapInPandas(run, schema)
 
 
+def segment(text: str, automaton, han, word) -> list[str]:
+    """Tokens of lower-cased ``text``: the longest dictionary term starting at
+    a position, else one Han character, else a maximal run of non-Han
+    letters and digits; everything else separates."""
+    low = text.lower()
+    best_at: dict[int, str] = {}
+    if len(automaton):
+        for end, term in automaton.iter(low):
+            start = end - len(term) + 1
+            if len(term) > len(best_at.get(start, "")):
+                best_at[start] = term
+    out, i, n = [], 0, len(low)
+    while i < n:
+        term = best_at.get(i)
+        if term:
+            out.append(term)
+            i += len(term)
+        elif han.match(low, i):
+            out.append(low[i])
+            i += 1
+        elif word.match(low, i):
+            j = i + 1
+            while j < n and word.match(low, j):
+                j += 1
+            out.append(low[i:j])
+            i = j
+        else:
+            i += 1
+    return out
+
+
+def segment_with_automaton(df: DataFrame, text_col: str, terms: list[str], keep: list[str]) -> DataFrame:
+    """One row per token (``keep`` columns, 1-based ``pos``, ``keyword``) using
+    a broadcast Aho-Corasick automaton of the dictionary's terms."""
+    import ahocorasick
+    import regex
+
+    shared = df.sparkSession.sparkContext.broadcast(sorted(set(terms)))
+    kept = [f for f in df.schema.fields if f.name in keep]
+    schema = StructType(kept + [StructField("pos", IntegerType()), StructField("keyword", StringType())])
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        automaton = ahocorasick.Automaton()
+        for t in shared.value:
+            automaton.add_word(t, t)
+        if len(automaton):
+            automaton.make_automaton()
+        han = regex.compile(r"\p{Han}")
+        word = regex.compile(r"(?!\p{Han})[\p{L}\p{N}]")
+        for pdf in batches:
+            rows = {name: [] for name in keep}
+            pos, words = [], []
+            for rec in pdf.itertuples(index=False):
+                text = getattr(rec, text_col)
+                if not isinstance(text, str):
+                    continue
+                for k, tok in enumerate(segment(text, automaton, han, word), 1):
+                    for name in keep:
+                        rows[name].append(getattr(rec, name))
+                    pos.append(k)
+                    words.append(tok)
+            if not pos:
+                continue
+            out = {name: pd.Series(rows[name], dtype=pdf[name].dtype) for name in keep}
+            out["pos"] = pd.Series(pos, dtype="int32")
+            out["keyword"] = pd.Series(words, dtype=object)
+            yield pd.DataFrame(out, columns=[*keep, "pos", "keyword"])
+
+    return df.select(*keep, text_col).mapInPandas(run, schema)
+
+
 def matches_joined(col: str) -> F.Column:
     return F.array_join(F.col(col), ", ")

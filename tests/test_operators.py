@@ -24,6 +24,7 @@ def changes_of(spark, values):
 
 
 def test_log_quarantine_splits_good_and_bad(spark):
+    # Made-up log lines; all but the first are deliberately broken.
     values = [page_line("m1", BASE), '{"ts":1', "[1]", "", None, '{"common":{"mid":5},"ts":1}',
               '{"common":{"mid":"m"},"ts":"1"}', '{"common":{"mid":""},"ts":1}', '{"common":{"mid":"m"},"ts":1.5}']
     lines = app_log.parse_log_lines(topic(spark, values)).collect()
@@ -279,6 +280,7 @@ def test_large_lexicon_matcher_agrees_with_pattern(spark):
 def test_split_bad_lines_policies(spark):
     import pytest
 
+    # The second line is made-up, deliberately broken text.
     lines = app_log.parse_log_lines(topic(spark, [page_line("m", BASE), "oops"]))
     good, bad = traffic.split_bad_lines(lines, "quarantine")
     assert good.count() == 1 and bad.count() == 1
@@ -313,3 +315,15 @@ def test_landing_round_trip(spark, tmp_path):
     cart_row = landing.read_landed(spark, str(tmp_path / "landed"), ["cart_info"]).select(
         V.money("after", "price").alias("p")).first()
     assert cart_row["p"] == Decimal("12345678.90")
+
+
+def test_large_dictionary_tokenizer_agrees_with_pattern(spark):
+    from shoptide.operators.matching import segment_with_automaton
+
+    phrases = ["Red red 小米手机壳", "ＡＢ　c-d 手机", "abc小米x9", "", "手机手机壳壳", "ÉCOLE 42"]
+    df = spark.createDataFrame([(i, p) for i, p in enumerate(phrases)] + [(99, None)], "log_offset long, item string")
+    han = ["小米", "手机", "手机壳"]
+    via_pattern = sorted(tuple(r) for r in search.tokenize(df.filter("item IS NOT NULL"), han, ["log_offset"]).collect())
+    via_automaton = sorted(tuple(r) for r in segment_with_automaton(df, "item", han, ["log_offset"]).collect())
+    assert via_pattern == via_automaton
+    assert ("log_offset", "pos", "keyword") == tuple(segment_with_automaton(df, "item", han, ["log_offset"]).columns)

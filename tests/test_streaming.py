@@ -48,6 +48,7 @@ def test_keyword_windows_emit_once_and_drop_closed(spark, tmp_path):
 def test_visitor_repair_stream_matches_arrival_order_rule(spark, tmp_path):
     configure(spark)
     src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # Made-up lines; "not json" is deliberately broken.
     batches = [
         [page_line("A", BASE + DAY + 5, is_new="1"), page_line("B", BASE + 1, is_new="0")],
         [page_line("A", BASE + 5, is_new="1"), page_line("B", BASE + 2, is_new="1"), "not json"],
