@@ -324,3 +324,44 @@ def start_change_landing(source: DataFrame, changes_path: str, rules_path: str,
 
     writer = parsed.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_path)
     return _trigger(writer, available_now, processing_time).start()
+
+
+def page_events_stream(source: DataFrame) -> DataFrame:
+    """Good log lines with a page, typed, from a raw log stream."""
+    lines = app_log.parse_log_lines(source).filter(F.col("good") & F.col("has_page"))
+    return lines.select("log_offset", "mid", "uid", "ar", "ch", "vc", "sid", "is_new", "page_id", "last_page_id",
+                        "during_time", "item", "item_type", "ts")
+
+
+def traffic_windows(events: DataFrame, delay: str = "5 seconds", groups: list[str] | None = None) -> DataFrame:
+    """pv, uv, sv and dwell per 10-second window and group from a page-event stream.
+
+    Every event contributes pv, sv and dwell; a device's first event of each
+    UTC day (kept by a streaming dedup) contributes uv.  Both kinds of rows
+    are unioned into one windowed aggregation, emitted once per window.
+    """
+    from shoptide.operators.traffic import session_start
+
+    groups = groups or ["ar", "ch", "vc", "is_new"]
+    timed = events.withColumn("et", F.timestamp_millis("ts")).withWatermark("et", delay)
+    views = timed.select("et", *groups, F.lit(1).alias("pv"), F.lit(0).alias("uv"),
+                         session_start("last_page_id").alias("sv"),
+                         F.coalesce(F.col("during_time"), F.lit(0)).alias("dur"))
+    firsts = timed.withColumn("_day", F.floor(F.col("ts") / F.lit(MS_PER_DAY))).dropDuplicates(["mid", "_day"])
+    visitors = firsts.select("et", *groups, F.lit(0).alias("pv"), F.lit(1).alias("uv"), F.lit(0).alias("sv"),
+                             F.lit(0).cast("bigint").alias("dur"))
+    both = views.unionByName(visitors)
+    agg = both.groupBy(F.window("et", "10 seconds"), *groups).agg(
+        F.sum("pv").cast("bigint").alias("pv_ct"), F.sum("uv").cast("bigint").alias("uv_ct"),
+        F.sum("sv").cast("bigint").alias("sv_ct"), F.sum("dur").cast("bigint").alias("dur_sum"))
+    start = F.unix_millis(F.col("window.start"))
+    return agg.select(utc_datetime(start).alias("stt"), utc_datetime(start + F.lit(10_000)).alias("edt"),
+                      utc_date(start).alias("cur_date"), *groups, "pv_ct", "uv_ct", "sv_ct", "dur_sum")
+
+
+def start_traffic_windows(events: DataFrame, out_path: str, checkpoint_path: str, delay: str = "5 seconds",
+                          available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    configure(events.sparkSession)
+    writer = (traffic_windows(events, delay).writeStream.outputMode("append").format("parquet")
+              .partitionBy("cur_date").option("path", out_path).option("checkpointLocation", checkpoint_path))
+    return _trigger(writer, available_now, processing_time).start()

@@ -233,3 +233,18 @@ def test_change_landing_stream(spark, tmp_path):
     landed = spark.read.parquet(changes_out).collect()
     assert [(r["tbl"], r["op"]) for r in landed] == [("cart_info", "c")]
     assert spark.read.parquet(rules_out).count() == 1
+
+
+def test_traffic_window_stream(spark, tmp_path):
+    configure(spark)
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stage(spark, src, [
+        [page_line("d", BASE + 1000, None, 100), page_line("d", BASE + 2000, "home", 200)],
+        [page_line("d", BASE + 3000, "home", 300), page_line("d", BASE + 10000, "home", 400)],
+        [page_line("e", BASE + 100_000, "home", 1)],
+    ])
+    events = jobs.page_events_stream(sources.topic_files_stream(spark, src, 1))
+    q = jobs.start_traffic_windows(events, out, ckpt)
+    q.awaitTermination()
+    got = sorted((r["stt"], r["pv_ct"], r["uv_ct"], r["sv_ct"], r["dur_sum"]) for r in spark.read.parquet(out).collect())
+    assert got == [("2026-03-02 00:00:00", 3, 1, 1, 600), ("2026-03-02 00:00:10", 1, 0, 0, 400)]
