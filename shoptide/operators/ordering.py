@@ -30,6 +30,7 @@ def running_max_before(
     value: str,
     out: str,
     rows_per_block: int = 1_000_000,
+    bounds_from: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the largest ``value`` among rows with a smaller ``position``.
 
@@ -44,9 +45,11 @@ def running_max_before(
     3. inside a block a window adds the running maximum of earlier rows.
 
     ``position`` must be unique (collapse copies first).  ``out`` is null for
-    the first row.
+    the first row.  ``bounds_from`` may name a cheaper superset of the
+    positions (such as the raw topic's offset column) to size the blocks from;
+    a superset only makes blocks smaller.
     """
-    stats = df.agg(
+    stats = (bounds_from if bounds_from is not None else df).agg(
         F.min(position).alias("lo"), F.max(position).alias("hi"), F.count(F.lit(1)).alias("n")
     ).first()
     if stats is None or stats["n"] == 0:

@@ -68,7 +68,8 @@ def cart_user_window_stream(spark: SparkSession, tables_dir: str, delay_ms: int
     add of a day (by arrival) counts only when its window was still open."""
     common.start(spark)
     adds = trade.cart_add_stream(spark, tables_dir).select("user_id", "ts", "log_offset")
-    scanned = ordering.running_max_before(adds, "log_offset", "ts", "_m")
+    offsets = topics.read_table(spark, tables_dir, topics.BINLOG).select("log_offset")
+    scanned = ordering.running_max_before(adds, "log_offset", "ts", "_m", bounds_from=offsets)
     flagged = scanned.withColumn("_late", window_closed(F.col("ts"), 10_000, F.col("_m"), delay_ms))
     dayed = flagged.withColumn("_day", utc_day_number("ts"))
     firsts = ordering.earliest_by(dayed, ["user_id", "_day"], F.col("log_offset"), ["ts", "_late"])
@@ -79,7 +80,8 @@ def shop_messages_with_watermark_base(spark: SparkSession, tables_dir: str, time
     """Shop messages of the change topic with ``_m``: the largest ``time_col``
     among shop messages with a smaller offset."""
     ch = envelope.read_changes(spark, tables_dir)
-    return ordering.running_max_before(ch, "log_offset", time_col, "_m")
+    offsets = topics.read_table(spark, tables_dir, topics.BINLOG).select("log_offset")
+    return ordering.running_max_before(ch, "log_offset", time_col, "_m", bounds_from=offsets)
 
 
 def order_detail_stream_rows(spark: SparkSession, tables_dir: str, bound_ms: int = 10_000,

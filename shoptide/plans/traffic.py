@@ -126,8 +126,8 @@ def traffic_hourly_by_channel(spark: SparkSession, tables_dir: str) -> DataFrame
     return labelled(m, 3_600_000, ["ch"])
 
 
-def _lag_rows(rows: DataFrame, topic: str, delay_ms: int) -> DataFrame:
-    scanned = ordering.running_max_before(rows, "log_offset", "et", "_m")
+def _lag_rows(rows: DataFrame, topic: str, delay_ms: int, offsets: DataFrame) -> DataFrame:
+    scanned = ordering.running_max_before(rows, "log_offset", "et", "_m", bounds_from=offsets)
     lag = F.greatest(F.coalesce(F.col("_m") - F.col("et"), F.lit(0)), F.lit(0))
     return scanned.select(
         F.lit(topic).alias("topic"),
@@ -144,7 +144,10 @@ def late_row_audit(spark: SparkSession, tables_dir: str, delay_ms: int = 5_000)
     logs = lines.filter("good").select("log_offset", "received_at", F.col("ts").alias("et"))
     msgs = envelope.parse_changes(topics.distinct_messages(topics.read_topic(spark, tables_dir, topics.BINLOG)))
     msgs = msgs.select("log_offset", "received_at", F.col("src_ts_ms").alias("et"))
-    rows = _lag_rows(logs, "app_log", delay_ms).unionByName(_lag_rows(msgs, "binlog_rows", delay_ms))
+    log_offsets = topics.read_table(spark, tables_dir, topics.APP_LOG).select("log_offset")
+    msg_offsets = topics.read_table(spark, tables_dir, topics.BINLOG).select("log_offset")
+    rows = _lag_rows(logs, "app_log", delay_ms, log_offsets).unionByName(
+        _lag_rows(msgs, "binlog_rows", delay_ms, msg_offsets))
     return rows.groupBy("topic", "hour").agg(
         F.count(F.lit(1)).alias("rows"),
         F.count(F.when(F.col("lag") > delay_ms, 1)).alias("late_rows"),
