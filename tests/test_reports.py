@@ -45,3 +45,13 @@ def test_log_cleaning_laws(spark):
     total = duckdb.sql(f"SELECT count(*) FROM '{folder}/app_log.parquet'").fetchall()[0][0]
     assert cleaned.count() == total
     assert cleaned.filter("status = 'bad' AND (mid IS NOT NULL OR ts IS NOT NULL)").count() == 0
+
+
+def test_command_line_writes_serving_table(spark, tmp_path):
+    from shoptide.__main__ import jobs, main
+
+    assert "province_order_summary" in jobs() and "log_cleaning" in jobs()
+    out = str(tmp_path / "province")
+    main(["run", "province_order_summary", "--tables", data_dir("sf0.001"), "--out", out])
+    back = spark.read.parquet(out)
+    assert back.count() > 0 and "cur_date" in back.columns
