@@ -365,3 +365,35 @@ def start_traffic_windows(events: DataFrame, out_path: str, checkpoint_path: str
     writer = (traffic_windows(events, delay).writeStream.outputMode("append").format("parquet")
               .partitionBy("cur_date").option("path", out_path).option("checkpointLocation", checkpoint_path))
     return _trigger(writer, available_now, processing_time).start()
+
+
+def province_window_sales(source: DataFrame, provinces: DataFrame, bound_seconds: int = 10,
+                          delay: str = "10 seconds") -> DataFrame:
+    """Order amount and distinct orders per province per 10-second window.
+
+    Lines are collapsed by id within the watermark, summed per (window,
+    province, order) and then per (window, province): the second, chained
+    window aggregation counts each order once, which a single streaming
+    aggregation cannot do exactly.  Province names are a static lookup.
+    """
+    from shoptide.plans.sales import PROVINCE_SUMMARY_COLUMNS
+
+    lines = order_line_facts(source, bound_seconds, delay, keep_event_time=True)
+    one = lines.dropDuplicatesWithinWatermark(["id"])
+    zero = F.lit(0).cast("decimal(16,2)")
+    per_order = one.groupBy(F.window("et", "10 seconds"), "province_id", "order_id").agg(
+        F.sum(F.coalesce(F.col("split_total_amount"), zero)).alias("order_amount"))
+    per_province = per_order.groupBy(F.window(F.window_time("window"), "10 seconds"), "province_id").agg(
+        F.count(F.lit(1)).alias("order_count"), F.sum("order_amount").cast("decimal(16,2)").alias("total_amount"))
+    start = F.unix_millis(F.col("window.start"))
+    labelled = per_province.select(utc_datetime(start).alias("stt"), utc_datetime(start + F.lit(10_000)).alias("edt"),
+                                   utc_date(start).alias("cur_date"), "province_id", "order_count", "total_amount")
+    return labelled.join(provinces, "province_id", "left").select(*PROVINCE_SUMMARY_COLUMNS)
+
+
+def start_province_windows(source: DataFrame, provinces: DataFrame, out_path: str, checkpoint_path: str,
+                           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    configure(source.sparkSession)
+    writer = (province_window_sales(source, provinces).writeStream.outputMode("append").format("parquet")
+              .partitionBy("cur_date").option("path", out_path).option("checkpointLocation", checkpoint_path))
+    return _trigger(writer, available_now, processing_time).start()

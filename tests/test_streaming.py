@@ -248,3 +248,36 @@ def test_traffic_window_stream(spark, tmp_path):
     q.awaitTermination()
     got = sorted((r["stt"], r["pv_ct"], r["uv_ct"], r["sv_ct"], r["dur_sum"]) for r in spark.read.parquet(out).collect())
     assert got == [("2026-03-02 00:00:00", 3, 1, 1, 600), ("2026-03-02 00:00:10", 1, 0, 0, 400)]
+
+
+def test_province_window_stream_counts_distinct_orders(spark, tmp_path):
+    from decimal import Decimal
+
+    configure(spark)
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    line = {"sku_id": 11, "sku_name": "s", "order_price": 5.0, "sku_num": 1, "create_time": BASE}
+
+    def order(i, province, t):
+        return change("order_info", "c", None, {"id": i, "user_id": 7, "province_id": province}, ts=t)
+
+    def detail(i, order_id, total, t):
+        return change("order_detail", "c", None, {**line, "id": i, "order_id": order_id, "split_total_amount": total},
+                      ts=t)
+
+    def far(i, t):
+        return [order(i, 9, t), detail(i * 100, i, 1.0, t),
+                change("order_detail_activity", "c", None, {"id": i, "order_detail_id": i * 100, "activity_id": 4}, ts=t),
+                change("order_detail_coupon", "c", None, {"id": i, "order_detail_id": i * 100, "coupon_id": 8}, ts=t)]
+
+    stage(spark, src, [
+        [order(1, 1, BASE), order(2, 1, BASE), order(3, 2, BASE)],
+        [detail(101, 1, 10.0, BASE + 1000), detail(102, 1, 20.0, BASE + 1000), detail(103, 2, 30.0, BASE + 1000),
+         detail(104, 3, 5.0, BASE + 1000)],
+        far(20, BASE + 200_000), far(30, BASE + 400_000), far(40, BASE + 600_000), far(50, BASE + 800_000),
+    ])
+    provinces = spark.createDataFrame([("1", "One")], "province_id string, province_name string")
+    q = jobs.start_province_windows(sources.topic_files_stream(spark, src, 1), provinces, out, ckpt)
+    q.awaitTermination()
+    rows = {r["province_id"]: r for r in spark.read.parquet(out).collect() if r["stt"] == "2026-03-02 00:00:00"}
+    assert (rows["1"]["order_count"], rows["1"]["total_amount"], rows["1"]["province_name"]) == (2, Decimal("60.00"), "One")
+    assert (rows["2"]["order_count"], rows["2"]["total_amount"], rows["2"]["province_name"]) == (1, Decimal("5.00"), None)
