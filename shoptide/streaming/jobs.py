@@ -397,3 +397,56 @@ def start_province_windows(source: DataFrame, provinces: DataFrame, out_path: st
     writer = (province_window_sales(source, provinces).writeStream.outputMode("append").format("parquet")
               .partitionBy("cur_date").option("path", out_path).option("checkpointLocation", checkpoint_path))
     return _trigger(writer, available_now, processing_time).start()
+
+
+def refund_request_facts(source: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Refund requests joined to their order's updates to 1005 as a stream.
+
+    The join has no time bound: a refund waits for its order's update however
+    long it takes, so both sides stay in state (an inner join needs no
+    watermark).  Type and reason names come from the static dictionary; an
+    unknown code drops the fact.  Each joined row carries the refund's change
+    order so the keyed table keeps the last write per refund id.
+    """
+    from shoptide.functions.time import utc_date as date_of
+    from shoptide.operators import orders
+
+    ch = _shop_stream(source, ["order_refund_info", "order_info"])
+    refunds = orders.refund_requests(ch)
+    updates = orders_status_stream(ch, "1005")
+    joined = refunds.join(updates, refunds["order_id"] == updates["oid"], "inner")
+    types = dictionary.select(F.col("dic_code").alias("refund_type_code"), F.col("dic_name").alias("refund_type_name"))
+    reasons = dictionary.select(F.col("dic_code").alias("refund_reason_type_code"),
+                                F.col("dic_name").alias("refund_reason_type_name"))
+    named = joined.join(types, "refund_type_code", "inner").join(reasons, "refund_reason_type_code", "inner")
+    return named.withColumn("date_id", date_of("create_time")).select(*orders.REFUND_COLUMNS, "corder")
+
+
+def orders_status_stream(changes: DataFrame, code: str) -> DataFrame:
+    """Order updates to status ``code`` (old status known), as join partners."""
+    from shoptide.functions import values as V
+    from shoptide.operators import cdc
+
+    ups = cdc.status_updates(changes, "order_info", "order_status", code)
+    return ups.select(V.text("after", "id").alias("oid"), V.text("after", "province_id").alias("province_id"))
+
+
+def start_refund_facts(source: DataFrame, dictionary: DataFrame, table_path: str, checkpoint_path: str,
+                       available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Upsert refund-request facts by refund id (one folder per micro-batch)."""
+    configure(source.sparkSession)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        keyed.write_batch(batch, table_path, batch_id)
+
+    writer = refund_request_facts(source, dictionary).writeStream.foreachBatch(write).option(
+        "checkpointLocation", checkpoint_path)
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def refund_table_at(spark: SparkSession, table_path: str) -> DataFrame:
+    """The refund fact table: the last write per refund id."""
+    from shoptide.operators import orders
+
+    cols = [c for c in orders.REFUND_COLUMNS if c != "id"]
+    return keyed.read_latest(spark, table_path, ["id"], "corder", cols).select(*orders.REFUND_COLUMNS)

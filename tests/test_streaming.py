@@ -281,3 +281,45 @@ def test_province_window_stream_counts_distinct_orders(spark, tmp_path):
     rows = {r["province_id"]: r for r in spark.read.parquet(out).collect() if r["stt"] == "2026-03-02 00:00:00"}
     assert (rows["1"]["order_count"], rows["1"]["total_amount"], rows["1"]["province_name"]) == (2, Decimal("60.00"), "One")
     assert (rows["2"]["order_count"], rows["2"]["total_amount"], rows["2"]["province_name"]) == (1, Decimal("5.00"), None)
+
+
+def test_refund_stream_waits_for_late_order_update(spark, tmp_path):
+    from shoptide.operators import orders
+
+    configure(spark)
+    src, table, ckpt = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    dic = spark.createDataFrame([("1501", "refund only"), ("1301", "quality")], "dic_code string, dic_name string")
+    refund = {"user_id": 1, "sku_id": 1, "refund_type": "1501", "refund_num": 1, "refund_amount": 9.5,
+              "refund_reason_txt": "x", "create_time": BASE}
+    batches = [
+        [change("order_refund_info", "c", None, {**refund, "id": 10, "order_id": 1, "refund_reason_type": "1301"},
+                ts=BASE, pos=1),
+         change("order_refund_info", "c", None, {**refund, "id": 11, "order_id": 2, "refund_reason_type": "1306"},
+                ts=BASE, pos=2)],
+        [change("cart_info", "c", None, {"id": 5, "sku_num": 1}, ts=BASE + DAY, pos=3)],
+        # The order's update arrives days later; the refund is still waiting in state.
+        [change("order_info", "u", {"id": 1, "order_status": "1004"}, {"id": 1, "order_status": "1005",
+                                                                       "province_id": 2}, ts=BASE + 3 * DAY, pos=4),
+         change("order_info", "u", {"id": 2, "order_status": "1004"}, {"id": 2, "order_status": "1005",
+                                                                       "province_id": 2}, ts=BASE + 3 * DAY, pos=5)],
+    ]
+    stage(spark, src, batches)
+    q = jobs.start_refund_facts(sources.topic_files_stream(spark, src, 1), dic, table, ckpt)
+    q.awaitTermination()
+    streamed = sorted(tuple(r) for r in jobs.refund_table_at(spark, table).collect())
+    all_values = [v for b in batches for v in b]
+    batch = sorted(tuple(r) for r in orders.order_refund_facts(
+        envelope.parse_changes(topic(spark, all_values)), dic).collect())
+    assert streamed == batch and len(streamed) == 1
+
+
+def test_watermark_drop_counter(spark, tmp_path):
+    configure(spark)
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    search = dict(last_page_id="search", item_type="keyword")
+    stage(spark, src, [[page_line("a", BASE + 50_000, item="x", **search)],
+                       [page_line("b", BASE + 60_000, item="y", **search)],
+                       [page_line("c", BASE + 1000, item="late", **search)]])
+    q = jobs.start_keyword_windows(sources.topic_files_stream(spark, src, 1), [], out, ckpt)
+    q.awaitTermination()
+    assert jobs.dropped_by_watermark(q) >= 1
