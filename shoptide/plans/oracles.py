@@ -33,7 +33,7 @@ STREAM_LINES = ["order_detail_stream", "province_order_window_stream", "sku_orde
 # Jobs over refund facts: the change prefix, then the two refund fact tables.
 REFUND_REPORTS = ["province_daily_net_sales", "sku_refund_rate", "refund_latency"]
 # Jobs over both the change topic and the app log.
-BOTH_PREFIXES = ["search_cart_order_funnel"]
+BOTH_PREFIXES = ["search_cart_order_funnel", "sku_conversion_daily"]
 
 
 def _read(name: str) -> str:

@@ -51,3 +51,40 @@ def refund_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
     hours = ((F.col("paid_ts") - F.col("requested_ts")) / F.lit(3_600_000)).cast("double")
     return joined.select("refund_id", "payment_id", "order_id", "sku_id", "user_id", "province_id",
                          "requested_ts", "paid_ts", hours.alias("latency_hours"), "refund_amount")
+
+
+def sku_conversion_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per SKU and UTC day: detail-page views, cart adds and ordered lines,
+    with the view-to-order conversion.
+
+    Views are page events on ``good_detail`` whose item is a SKU id; cart adds
+    are the qualifying cart changes; ordered lines are order-line facts (one
+    per line, by ``date_id``).  Each source is aggregated to (day, SKU) before
+    the three are joined, so the joins move one row per day and SKU.
+    """
+    from shoptide.functions.time import utc_date
+    from shoptide.operators import cart
+    from shoptide.plans import traffic
+    from shoptide.plans.sales import outer_join_all
+
+    ji = common.job_input(spark, tables_dir, [cart.CART_TABLE] + common.LINE_TABLES)
+    views = traffic.page_events_of(spark, tables_dir).filter(
+        (F.col("page_id") == "good_detail") & (F.col("item_type") == "sku_id") & F.col("item").isNotNull())
+    v = views.groupBy(utc_date("ts").alias("dt"), F.col("item").alias("sku_id")).agg(
+        F.count(F.lit(1)).alias("detail_views"), F.countDistinct("mid").alias("viewers"))
+    c = cart.cart_adds(ji.of([cart.CART_TABLE])).groupBy(utc_date("ts").alias("dt"), "sku_id").agg(
+        F.count(F.lit(1)).alias("cart_adds"), F.sum("sku_num").cast("bigint").alias("cart_units"))
+    o = ji.line_facts().groupBy(F.col("date_id").alias("dt"), "sku_id").agg(
+        F.count(F.lit(1)).alias("ordered_lines"), F.coalesce(F.sum("sku_num"), F.lit(0)).cast("bigint").alias("ordered_units"))
+    out = outer_join_all([v, c, o], ["dt", "sku_id"])
+
+    def n(col: str):
+        return F.coalesce(F.col(col), F.lit(0)).cast("bigint")
+
+    return out.select(
+        "dt", "sku_id", n("detail_views").alias("detail_views"), n("viewers").alias("viewers"),
+        n("cart_adds").alias("cart_adds"), n("cart_units").alias("cart_units"),
+        n("ordered_lines").alias("ordered_lines"), n("ordered_units").alias("ordered_units"),
+        F.when(n("detail_views") > 0, n("ordered_lines").cast("double") / n("detail_views").cast("double"))
+        .alias("view_to_order"),
+    )

@@ -103,7 +103,8 @@ def trademark_daily_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _daily_by(ji.line_facts(), ji.sku_flat(), "tm_id", "tm_name")
 
 
-def _full_join_many(frames: list[DataFrame], keys: list[str]) -> DataFrame:
+def outer_join_all(frames: list[DataFrame], keys: list[str]) -> DataFrame:
+    """Full outer join of aggregated frames on ``keys`` (nulls match nulls)."""
     out = frames[0]
     for f in frames[1:]:
         out = out.join(f, [out[k].eqNullSafe(f[k]) for k in keys], "full").select(
@@ -121,7 +122,7 @@ def province_daily_net_sales(spark: SparkSession, tables_dir: str) -> DataFrame:
     gross = ji.line_facts().groupBy(*keys).agg(dsum("split_total_amount").alias("gross_amount"))
     req = ji.refund_facts().groupBy(*keys).agg(dsum("refund_amount").alias("requested_amount"))
     paid = ji.refund_success_facts().groupBy(*keys).agg(dsum("refund_amount").alias("paid_amount"))
-    out = _full_join_many([gross, req, paid], keys)
+    out = outer_join_all([gross, req, paid], keys)
     return out.select(
         *keys, z("gross_amount").alias("gross_amount"), z("requested_amount").alias("requested_amount"),
         z("paid_amount").alias("paid_amount"),
@@ -137,7 +138,7 @@ def sku_refund_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     refunds = ji.refund_facts().groupBy("sku_id").agg(
         F.count(F.lit(1)).alias("refund_requests"),
         F.coalesce(F.sum("refund_num"), F.lit(0)).cast("bigint").alias("refunded_units"))
-    out = _full_join_many([ordered, refunds], ["sku_id"])
+    out = outer_join_all([ordered, refunds], ["sku_id"])
     ou = F.coalesce(F.col("ordered_units"), F.lit(0)).cast("bigint")
     ru = F.coalesce(F.col("refunded_units"), F.lit(0)).cast("bigint")
     return out.select(
@@ -156,7 +157,7 @@ def user_order_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
         dsum("split_total_amount").alias("spent_amount"))
     refunds = ji.refund_facts().groupBy("user_id").agg(
         F.count(F.lit(1)).alias("refund_requests"), dsum("refund_amount").alias("refund_amount"))
-    out = _full_join_many([spent, refunds], ["user_id"])
+    out = outer_join_all([spent, refunds], ["user_id"])
     return out.select(
         "user_id",
         F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"),

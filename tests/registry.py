@@ -65,4 +65,5 @@ JOBS = {
     "local_time_to_epoch": conversions.local_time_to_epoch,
     "coupon_effect": promotions.coupon_effect,
     "refund_latency": promotions.refund_latency,
+    "sku_conversion_daily": promotions.sku_conversion_daily,
 }
