@@ -19,8 +19,14 @@ def start(spark: SparkSession) -> SparkSession:
 
 
 def shop_changes(spark: SparkSession, tables_dir: str, tables: list[str] | None = None,
-                 ops: list[str] | None = None, include_snapshot: bool = False) -> DataFrame:
-    return envelope.read_changes(spark, tables_dir, tables, ops, include_snapshot)
+                 ops: list[str] | None = None, include_snapshot: bool = False,
+                 images: str = envelope.VARIANT) -> DataFrame:
+    return envelope.read_changes(spark, tables_dir, tables, ops, include_snapshot, images=images)
+
+
+def fact_changes(spark: SparkSession, tables_dir: str, tables: list[str], ops: list[str] | None = None) -> DataFrame:
+    """Shop changes for fact jobs: the change topic only, row images as text."""
+    return shop_changes(spark, tables_dir, tables, ops, images=envelope.TEXT)
 
 
 class JobInput:
@@ -30,13 +36,15 @@ class JobInput:
     parsed in one scan of each topic and kept once (``session.reuse``); the
     job's branches -- facts, dictionary, reference tables -- all read that
     copy instead of scanning the topics again.  Facts come from the change
-    topic only; reference tables also fold the snapshot.
+    topic only; reference tables also fold the snapshot, and since their
+    cells are written back as text the images are then read as variants.
     """
 
     def __init__(self, spark: SparkSession, tables_dir: str, tables: list[str], ops: list[str] | None = None,
                  include_snapshot: bool = False):
         self.spark = start(spark)
-        self.changes = reuse(shop_changes(spark, tables_dir, sorted(set(tables)), ops, include_snapshot))
+        images = envelope.VARIANT if include_snapshot else envelope.TEXT
+        self.changes = reuse(shop_changes(spark, tables_dir, sorted(set(tables)), ops, include_snapshot, images))
         self._dictionary = None
 
     def of(self, tables: list[str], snapshot: bool = False) -> DataFrame:

@@ -19,7 +19,8 @@ def landed_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed change records of the capture: shop changes (route ``changes``)
     and routing-rule changes (route ``rules``); other databases are dropped.
     Each message appears once however many landed copies it has."""
-    shop = envelope.read_changes(spark, tables_dir, include_snapshot=True).withColumn("route", F.lit("changes"))
+    shop = envelope.read_changes(spark, tables_dir, include_snapshot=True, images=envelope.TEXT).withColumn(
+        "route", F.lit("changes"))
     rules = envelope.read_rule_changes(spark, tables_dir).withColumn("route", F.lit("rules"))
     both = shop.unionByName(rules, allowMissingColumns=True)
     key = F.when(F.col("tbl") == "base_dic", "dic_code").when(
@@ -134,5 +135,5 @@ def dimension_routing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routing as a stream sees it: a rule applies from its arrival on, so
     changes that arrive before their table's rule stay fact changes."""
     common.start(spark)
-    ch = common.shop_changes(spark, tables_dir, include_snapshot=True)
+    ch = common.shop_changes(spark, tables_dir, include_snapshot=True, images=envelope.TEXT)
     return route_as_of_arrival(ch, rule_intervals(envelope.read_rule_changes(spark, tables_dir)))

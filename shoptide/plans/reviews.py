@@ -15,7 +15,7 @@ from shoptide.sources.envelope import change_order
 def review_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every review change with an after image, flattened."""
     common.start(spark)
-    return reviews.review_changes(common.shop_changes(spark, tables_dir, ["comment_info"]))
+    return reviews.review_changes(common.fact_changes(spark, tables_dir, ["comment_info"]))
 
 
 def joined_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:

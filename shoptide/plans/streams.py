@@ -79,7 +79,7 @@ def cart_user_window_stream(spark: SparkSession, tables_dir: str, delay_ms: int
 def shop_messages_with_watermark_base(spark: SparkSession, tables_dir: str, time_col: str) -> DataFrame:
     """Shop messages of the change topic with ``_m``: the largest ``time_col``
     among shop messages with a smaller offset."""
-    ch = envelope.read_changes(spark, tables_dir)
+    ch = envelope.read_changes(spark, tables_dir, images=envelope.TEXT)
     offsets = topics.read_table(spark, tables_dir, topics.BINLOG).select("log_offset")
     return ordering.running_max_before(ch, "log_offset", time_col, "_m", bounds_from=offsets)
 

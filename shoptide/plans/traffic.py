@@ -142,7 +142,8 @@ def late_row_audit(spark: SparkSession, tables_dir: str, delay_ms: int = 5_000)
     common.start(spark)
     lines = app_log.parse_log_lines(topics.read_topic(spark, tables_dir, topics.APP_LOG))
     logs = lines.filter("good").select("log_offset", "received_at", F.col("ts").alias("et"))
-    msgs = envelope.parse_changes(topics.distinct_messages(topics.read_topic(spark, tables_dir, topics.BINLOG)))
+    msgs = envelope.parse_changes(topics.distinct_messages(topics.read_topic(spark, tables_dir, topics.BINLOG)),
+                                  envelope.TEXT)
     msgs = msgs.select("log_offset", "received_at", F.col("src_ts_ms").alias("et"))
     log_offsets = topics.read_table(spark, tables_dir, topics.APP_LOG).select("log_offset")
     msg_offsets = topics.read_table(spark, tables_dir, topics.BINLOG).select("log_offset")

@@ -12,13 +12,26 @@ from pyspark.sql import functions as F
 
 from shoptide.sources import topics
 
+# Row images as variants keep each value's JSON type (needed where values are
+# written back as text, such as dimension cells); as strings they hold each
+# value as written, which typed fact reads need and which parses about twice
+# as fast.
 IMAGE_TYPE = "MAP<STRING, VARIANT>"
-ENVELOPE_SCHEMA = (
-    f"before {IMAGE_TYPE}, after {IMAGE_TYPE}, "
-    "source STRUCT<db: STRING, table: STRING, ts_ms: BIGINT, file: STRING, pos: BIGINT, "
-    "row: INT, server_id: STRING, snapshot: STRING>, "
-    "op STRING, ts_ms BIGINT"
-)
+TEXT_IMAGE_TYPE = "MAP<STRING, STRING>"
+VARIANT, TEXT = "variant", "text"
+
+
+def envelope_schema(image_type: str) -> str:
+    return (
+        f"before {image_type}, after {image_type}, "
+        "source STRUCT<db: STRING, table: STRING, ts_ms: BIGINT, file: STRING, pos: BIGINT, "
+        "row: INT, server_id: STRING, snapshot: STRING>, "
+        "op STRING, ts_ms BIGINT"
+    )
+
+
+ENVELOPE_SCHEMA = envelope_schema(IMAGE_TYPE)
+TEXT_ENVELOPE_SCHEMA = envelope_schema(TEXT_IMAGE_TYPE)
 
 SHOP_DB = "retail_shop"
 CONFIG_DB = "retail_config"
@@ -30,14 +43,14 @@ CHANGE_COLUMNS = [
 ]
 
 
-def parse_changes(topic: DataFrame) -> DataFrame:
+def parse_changes(topic: DataFrame, images: str = VARIANT) -> DataFrame:
     """Typed change rows from a topic of envelopes.
 
     Columns: ``log_offset, received_at, db, tbl, op, ts_ms`` (envelope time),
     ``src_ts_ms`` (database change time), ``file, pos, server_id``, and the
     ``before`` / ``after`` images.
     """
-    env = F.from_json(F.col("value"), ENVELOPE_SCHEMA)
+    env = F.from_json(F.col("value"), ENVELOPE_SCHEMA if images == VARIANT else TEXT_ENVELOPE_SCHEMA)
     return topic.select(
         "log_offset", "received_at", env.alias("e")
     ).select(
@@ -93,6 +106,7 @@ def read_changes(
     ops: list[str] | None = None,
     include_snapshot: bool = False,
     db: str = SHOP_DB,
+    images: str = VARIANT,
 ) -> DataFrame:
     """Shop changes of the given tables, one row per message, with the
     ``topic`` each came from.
@@ -107,7 +121,7 @@ def read_changes(
         raw = select_messages(topics.read_topic(spark, tables_dir, name), db, tables, ops)
         if name in topics.TOPICS_WITH_COPIES:
             raw = topics.distinct_messages(raw)
-        parts.append(parse_changes(raw).withColumn("topic", F.lit(name)))
+        parts.append(parse_changes(raw, images).withColumn("topic", F.lit(name)))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -36,7 +36,7 @@ def start_cart_add_facts(source: DataFrame, table_path: str, checkpoint_path: st
     with ``cart_add_table_at``.
     """
     configure(source.sparkSession)
-    changes = envelope.parse_changes(source).filter(
+    changes = envelope.parse_changes(source, envelope.TEXT).filter(
         (F.col("db") == envelope.SHOP_DB) & (F.col("tbl") == cart.CART_TABLE))
     adds = cart.cart_adds(changes)
 
@@ -143,7 +143,8 @@ def start_dimension_routing(source: DataFrame, read_rules: Callable[[], DataFram
 
 
 def _shop_stream(source: DataFrame, tables: list[str]) -> DataFrame:
-    return envelope.parse_changes(source).filter(
+    """Shop changes of fact tables from a raw stream, row images as text."""
+    return envelope.parse_changes(source, envelope.TEXT).filter(
         (F.col("db") == envelope.SHOP_DB) & F.col("tbl").isin(tables))
 
 
