@@ -12,7 +12,8 @@ brings the same change orders and changes nothing, and a late change older
 than a cell's value or a row's delete loses.  Every merge writes a new
 version folder (compaction into a new location); cells hidden by a later
 delete are dropped there, while the markers stay so older values cannot
-return.
+return.  Only the rows a batch touches are re-aggregated; the rest of the
+store is copied forward without a shuffle.
 """
 
 from __future__ import annotations
@@ -27,16 +28,44 @@ def batch_parts(routed: DataFrame) -> tuple[DataFrame, DataFrame]:
     return D.reduce_cells(D.cell_changes(routed)), D.delete_markers(routed)
 
 
+# Largest number of dimension rows a batch may touch for the keyed merge; a
+# larger batch re-aggregates the whole store instead (same result).
+MAX_TOUCHED_ROWS = 5_000_000
+
+
+def _keep_live(cells: DataFrame, markers: DataFrame) -> DataFrame:
+    return cells.join(markers, ["sink_table", "row_key"], "left").filter(
+        F.col("del_order").isNull() | (F.col("corder") > F.col("del_order"))
+    ).drop("del_order")
+
+
 def merge(store_cells: DataFrame | None, store_markers: DataFrame | None,
           routed_batch: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Merge one routed batch into a store version.
+
+    Only the dimension rows the batch touches are re-aggregated: their keys
+    (bounded by the batch) are broadcast to split the store without
+    shuffling it, and rows the batch does not touch are carried over as they
+    are.  When a batch touches more rows than ``MAX_TOUCHED_ROWS`` the whole
+    store is re-aggregated instead.
+    """
     cells, markers = batch_parts(routed_batch)
-    if store_cells is not None:
-        cells = D.reduce_cells(store_cells.unionByName(cells))
-        markers = D.reduce_markers(store_markers.unionByName(markers))
-    kept = cells.join(markers, ["sink_table", "row_key"], "left").filter(
-        F.col("del_order").isNull() | (F.col("corder") > F.col("del_order"))
-    ).drop("del_order")
-    return kept, markers
+    if store_cells is None:
+        return _keep_live(cells, markers), markers
+    keys = ["sink_table", "row_key"]
+    touched = cells.select(*keys).unionByName(markers.select(*keys)).distinct()
+    if touched.limit(MAX_TOUCHED_ROWS + 1).count() > MAX_TOUCHED_ROWS:
+        all_cells = D.reduce_cells(store_cells.unionByName(cells))
+        all_markers = D.reduce_markers(store_markers.unionByName(markers))
+        return _keep_live(all_cells, all_markers), all_markers
+    hot = F.broadcast(touched)
+    old_cells = store_cells.join(hot, keys, "left_semi")
+    old_markers = store_markers.join(hot, keys, "left_semi")
+    new_cells = D.reduce_cells(old_cells.unionByName(cells))
+    new_markers = D.reduce_markers(old_markers.unionByName(markers))
+    kept = store_cells.join(hot, keys, "left_anti").unionByName(_keep_live(new_cells, new_markers))
+    all_markers = store_markers.join(hot, keys, "left_anti").unionByName(new_markers)
+    return kept, all_markers
 
 
 def write_version(cells: DataFrame, markers: DataFrame, path: str) -> str:
