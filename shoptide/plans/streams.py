@@ -6,7 +6,7 @@ watermark had already passed it on arrival.  These jobs compute, for every
 record, the largest event time of the records before it (a blocked prefix
 scan, see ``operators.ordering.running_max_before``) and so give exactly the
 rows the streaming jobs in ``shoptide.streaming`` produce when records arrive
-one by one.  They are the reference for replays and restarts.
+one by one.  Replays and restarts of the live jobs are checked against them.
 """
 
 from __future__ import annotations
