@@ -323,3 +323,49 @@ def test_watermark_drop_counter(spark, tmp_path):
     q = jobs.start_keyword_windows(sources.topic_files_stream(spark, src, 1), [], out, ckpt)
     q.awaitTermination()
     assert jobs.dropped_by_watermark(q) >= 1
+
+
+def _run_twice(spark, tmp_path, batches, start, split):
+    """Run a job over all batches at once, and again stopped after ``split``
+    batches and resumed from its checkpoint; return both outputs."""
+    whole_src, whole_out = str(tmp_path / "w_src"), str(tmp_path / "w_out")
+    stage(spark, whole_src, batches)
+    start(sources.topic_files_stream(spark, whole_src, 1), whole_out, str(tmp_path / "w_ckpt")).awaitTermination()
+    part_src, part_out, part_ckpt = str(tmp_path / "p_src"), str(tmp_path / "p_out"), str(tmp_path / "p_ckpt")
+    stage(spark, part_src, batches[:split])
+    start(sources.topic_files_stream(spark, part_src, 1), part_out, part_ckpt).awaitTermination()
+    offset = sum(len(b) for b in batches[:split])
+    for values in batches[split:]:
+        topic(spark, values, offset).coalesce(1).write.mode("append").parquet(part_src)
+        offset += len(values)
+    start(sources.topic_files_stream(spark, part_src, 1), part_out, part_ckpt).awaitTermination()
+    return spark.read.parquet(whole_out), spark.read.parquet(part_out)
+
+
+def test_keyword_windows_resume_without_loss_or_duplicates(spark, tmp_path):
+    configure(spark)
+    search = dict(last_page_id="search", item_type="keyword")
+    batches = [[page_line("a", BASE + i * 7000, item=f"w{i % 3} glow", **search)] for i in range(12)]
+    batches.append([page_line("z", BASE + 500_000, item="closer", **search)])
+
+    def start(src, out, ckpt):
+        return jobs.start_keyword_windows(src, [], out, ckpt)
+
+    whole, resumed = _run_twice(spark, tmp_path, batches, start, 5)
+    cols = ["stt", "keyword", "keyword_count"]
+    assert sorted(whole.select(*cols).collect()) == sorted(resumed.select(*cols).collect())
+    assert whole.count() > 0
+
+
+def test_visitor_repair_resume_keeps_flags(spark, tmp_path):
+    configure(spark)
+    batches = [[page_line("A", BASE + DAY + 5, is_new="1")], [page_line("A", BASE + 5, is_new="1")],
+               [page_line("B", BASE + 1, is_new="0")], [page_line("A", BASE + DAY + 9, is_new="1")],
+               [page_line("B", BASE + DAY, is_new="1")]]
+
+    def start(src, out, ckpt):
+        return jobs.start_visitor_repair(src, out, ckpt)
+
+    whole, resumed = _run_twice(spark, tmp_path, batches, start, 2)
+    assert sorted(whole.collect()) == sorted(resumed.collect())
+    assert resumed.count() == 5
