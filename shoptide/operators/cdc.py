@@ -46,8 +46,3 @@ def row_images(changes: DataFrame, fields: dict[str, str]) -> DataFrame:
     readers = {"text": V.as_text, "integer": V.as_int, "long": V.as_long, "money": V.as_money}
     cols = [readers[kind](V.field(img, name)).alias(name) for name, kind in fields.items()]
     return changes.select("*", *cols)
-
-
-def key_of_image(changes: DataFrame, key_field: str = "id") -> DataFrame:
-    """Add ``row_id``: the text of the image's key field (after, or before on a delete)."""
-    return changes.withColumn("row_id", V.as_text(V.field(image(), key_field)))

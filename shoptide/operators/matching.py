@@ -129,7 +129,3 @@ def segment_with_automaton(df: DataFrame, text_col: str, terms: list[str], keep:
             yield pd.DataFrame(out, columns=[*keep, "pos", "keyword"])
 
     return df.select(*keep, text_col).mapInPandas(run, schema)
-
-
-def matches_joined(col: str) -> F.Column:
-    return F.array_join(F.col(col), ", ")

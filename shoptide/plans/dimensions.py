@@ -9,7 +9,7 @@ from shoptide.functions import values as V
 from shoptide.operators import dimensions as D
 from shoptide.plans import common
 from shoptide.session import reuse
-from shoptide.sources import envelope, lexicons, topics
+from shoptide.sources import envelope, lexicons
 
 LANDING_COLUMNS = ["route", "log_offset", "db", "tbl", "op", "ts_ms", "source_ts_ms", "row_id"]
 CELL_COLUMNS = ["sink_table", "row_key", "col", "val"]

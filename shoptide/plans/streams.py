@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions.time import utc_day_number, window_start_ms
-from shoptide.operators import cart, ordering, orders, reviews, search, traffic
+from shoptide.operators import ordering, orders, reviews, search, traffic
 from shoptide.plans import common, sales, trade
 from shoptide.session import reuse
 from shoptide.plans import search as search_plans

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.functions.time import HOUR_FORMAT, ms_to_text, utc_date, window_labels
+from shoptide.functions.time import HOUR_FORMAT, utc_date, window_labels
 from shoptide.operators import ordering, traffic
 from shoptide.plans import common
 from shoptide.session import reuse

@@ -52,15 +52,6 @@ def read_topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 TOPICS_WITH_COPIES = {BINLOG}
 
 
-def one_per_offset(df: DataFrame) -> DataFrame:
-    """Collapse re-landed copies of a message (same ``log_offset``).
-
-    Apply it after the filters that select the wanted messages, so the shuffle
-    only moves rows that are kept.
-    """
-    return df.dropDuplicates(["log_offset"])
-
-
 def distinct_messages(raw: DataFrame) -> DataFrame:
     """Collapse copies on the raw message columns.
 

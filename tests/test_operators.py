@@ -327,3 +327,16 @@ def test_large_dictionary_tokenizer_agrees_with_pattern(spark):
     via_automaton = sorted(tuple(r) for r in segment_with_automaton(df, "item", han, ["log_offset"]).collect())
     assert via_pattern == via_automaton
     assert ("log_offset", "pos", "keyword") == tuple(segment_with_automaton(df, "item", han, ["log_offset"]).columns)
+
+
+def test_facts_publish_as_json_without_nulls(spark, tmp_path):
+    import json
+
+    from shoptide.sinks.serving import write_json_lines
+
+    df = spark.createDataFrame([("1", None, Decimal("1.50"))], "id string, coupon_id string, amount decimal(16,2)")
+    value = orders.to_json_value(df).first()["value"]
+    assert json.loads(value) == {"id": "1", "amount": 1.5}
+    write_json_lines(df, str(tmp_path / "topic"))
+    back = [json.loads(r["value"]) for r in spark.read.text(str(tmp_path / "topic")).collect()]
+    assert back == [{"id": "1", "amount": 1.5}]
