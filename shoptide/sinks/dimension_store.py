@@ -92,3 +92,19 @@ def merge_into(spark: SparkSession, store_path: str | None, routed_batch: DataFr
 def live(spark: SparkSession, path: str) -> DataFrame:
     cells, markers = read_version(spark, path)
     return D.live_cells(cells, markers)
+
+
+def write_tables(cells: DataFrame, path: str) -> None:
+    """Write live dimension cells as one folder per sink table
+    (``<path>/sink_table=<name>``): a sink table appears on its first write,
+    and a rerun replaces only the tables it carries."""
+    (cells.select("sink_table", "row_key", "col", "val").write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("sink_table").parquet(path))
+
+
+def read_table(spark: SparkSession, path: str, sink_table: str, key_name: str, columns: list[str]) -> DataFrame:
+    """One dimension table's current rows, pivoted to ``columns`` (partition pruning on the sink table)."""
+    from pyspark.sql import functions as F
+
+    cells = spark.read.parquet(path).filter(F.col("sink_table") == sink_table)
+    return D.table_rows(cells, sink_table, key_name, columns)

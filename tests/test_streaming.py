@@ -369,3 +369,19 @@ def test_visitor_repair_resume_keeps_flags(spark, tmp_path):
     whole, resumed = _run_twice(spark, tmp_path, batches, start, 2)
     assert sorted(whole.collect()) == sorted(resumed.collect())
     assert resumed.count() == 5
+
+
+def test_dimension_tables_written_per_sink(spark, tmp_path):
+    from shoptide.operators import dimensions as D
+
+    configure(spark)
+    values = [change("t", "c", None, {"id": 1, "a": "x"}, ts=1, pos=1),
+              change("t", "c", None, {"id": 2, "a": "y"}, ts=2, pos=2)]
+    rules = spark.createDataFrame([("t", "dim_t", "info", "id,a", "id")],
+                                  "source_table string, sink_table string, sink_family string, sink_columns string, "
+                                  "sink_row_key string")
+    cells = D.patch_fold(D.route_changes(envelope.parse_changes(topic(spark, values)), rules))
+    dimension_store.write_tables(cells, str(tmp_path / "dims"))
+    assert (tmp_path / "dims" / "sink_table=dim_t").is_dir()
+    rows = sorted(tuple(r) for r in dimension_store.read_table(spark, str(tmp_path / "dims"), "dim_t", "id", ["a"]).collect())
+    assert rows == [("1", "x"), ("2", "y")]
