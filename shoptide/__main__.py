@@ -2,6 +2,7 @@
 
     python -m shoptide list
     python -m shoptide run province_order_summary --tables /data/landing --out /data/serving/province
+    python -m shoptide show traffic_summary --tables /data/landing --rows 20
 
 Results with a ``cur_date`` column are written as serving tables partitioned by
 it (dynamic overwrite); others are written whole.  ``--format`` picks the file
@@ -44,6 +45,10 @@ def main(argv: list[str] | None = None) -> None:
     run.add_argument("--tables", required=True)
     run.add_argument("--out", required=True)
     run.add_argument("--format", default="parquet")
+    show = sub.add_parser("show")
+    show.add_argument("job")
+    show.add_argument("--tables", required=True)
+    show.add_argument("--rows", type=int, default=20)
     args = parser.parse_args(argv)
     registry = jobs()
     if args.command == "list":
@@ -52,6 +57,9 @@ def main(argv: list[str] | None = None) -> None:
         return
     spark = SparkSession.builder.appName(f"shoptide-{args.job}").getOrCreate()
     df = registry[args.job](spark, args.tables)
+    if args.command == "show":
+        df.show(args.rows, truncate=False)
+        return
     if "cur_date" in df.columns:
         serving.write_serving(df, args.out, fmt=args.format)
     else:

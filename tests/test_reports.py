@@ -55,3 +55,10 @@ def test_command_line_writes_serving_table(spark, tmp_path):
     main(["run", "province_order_summary", "--tables", data_dir("sf0.001"), "--out", out])
     back = spark.read.parquet(out)
     assert back.count() > 0 and "cur_date" in back.columns
+
+
+def test_command_line_show_prints_rows(spark, capsys):
+    from shoptide.__main__ import main
+
+    main(["show", "dictionary_current", "--tables", data_dir("sf0.001"), "--rows", "3"])
+    assert "dic_code" in capsys.readouterr().out
