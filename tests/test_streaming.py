@@ -385,3 +385,45 @@ def test_dimension_tables_written_per_sink(spark, tmp_path):
     assert (tmp_path / "dims" / "sink_table=dim_t").is_dir()
     rows = sorted(tuple(r) for r in dimension_store.read_table(spark, str(tmp_path / "dims"), "dim_t", "id", ["a"]).collect())
     assert rows == [("1", "x"), ("2", "y")]
+
+
+def test_keyed_table_compaction_keeps_latest(spark, tmp_path):
+    from shoptide.sinks import keyed
+
+    configure(spark)
+    schema = "id string, v int, corder long"
+    keyed.write_batch(spark.createDataFrame([("a", 1, 1), ("b", 1, 1)], schema), str(tmp_path / "t"), 0)
+    keyed.write_batch(spark.createDataFrame([("a", 2, 5)], schema), str(tmp_path / "t"), 1)
+    keyed.write_batch(spark.createDataFrame([("a", 9, 3)], schema), str(tmp_path / "t"), 2)
+    before = sorted(tuple(r) for r in keyed.read_latest(spark, str(tmp_path / "t"), ["id"], "corder", ["v"]).collect())
+    out = keyed.compact(spark, str(tmp_path / "t"), str(tmp_path / "t2"), ["id"], "corder", ["v"])
+    after = sorted(tuple(r) for r in keyed.read_latest(spark, out, ["id"], "corder", ["v"]).collect())
+    assert before == after == [("a", 2), ("b", 1)]
+
+
+def test_store_fallback_merge_equals_keyed_merge(spark, tmp_path, monkeypatch):
+    configure(spark)
+    rules = spark.createDataFrame([("t", "dim_t", "info", "id,a,b", "id")],
+                                  "source_table string, sink_table string, sink_family string, sink_columns string, "
+                                  "sink_row_key string")
+
+    def routed(values, first):
+        return dimensions.route_changes(envelope.parse_changes(topic(spark, values, first)), rules)
+
+    b1 = routed([change("t", "c", None, {"id": 1, "a": "x", "b": "y"}, ts=1, pos=1),
+                 change("t", "c", None, {"id": 2, "a": "p"}, ts=2, pos=2)], 0)
+    b2 = routed([change("t", "d", {"id": 1}, None, ts=3, pos=3),
+                 change("t", "u", {"id": 2}, {"id": 2, "b": "q"}, ts=4, pos=4)], 10)
+    b3 = routed([change("t", "c", None, {"id": 1, "a": "z"}, ts=5, pos=5)], 20)
+
+    def run(tag):
+        v = None
+        for i, b in enumerate([b1, b2, b3]):
+            v = dimension_store.merge_into(spark, v, b, str(tmp_path / f"{tag}{i}"))
+        return sorted(tuple(r) for r in dimension_store.live(spark, v).collect())
+
+    keyed_result = run("k")
+    monkeypatch.setattr(dimension_store, "MAX_TOUCHED_ROWS", 0)
+    assert run("f") == keyed_result == [
+        ("dim_t", "1", "a", "z"), ("dim_t", "1", "id", "1"), ("dim_t", "2", "a", "p"), ("dim_t", "2", "b", "q"),
+        ("dim_t", "2", "id", "2")]
