@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from shoptide.session import scratch_dir
 
-# White space between words: space, tab, line feed, vertical tab, form feed, carriage return.
-SPACES = " \t\n\x0b\f\r"
+# Words are what stands between spaces, tabs, line feeds, vertical tabs, form feeds and carriage returns.
 SPACE_RUN = r"[\x20\x09-\x0D]+"
+WORD = r"[^\x20\x09-\x0D]+"
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -44,9 +44,8 @@ def words(text: Column) -> Column:
 
 
 def word_count(text: Column) -> Column:
-    """The number of words of a text, as a long."""
-    trimmed = F.trim(F.translate(F.coalesce(text, F.lit("")), SPACES, " " * len(SPACES)))
-    return F.when(trimmed == "", F.lit(0)).otherwise(F.size(F.split(trimmed, " +"))).cast("long")
+    """The number of words of a text, as a long; none for a null text."""
+    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:

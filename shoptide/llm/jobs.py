@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.llm import byte_bpe, sharding, simhash, token_files
-from shoptide.llm.common import stage, tokenizer_file, work_folder
+from shoptide.llm import byte_bpe, mixing, nearest, ngram_lm, pii, quality, sharding, simhash, token_files
+from shoptide.llm.common import stage, tokenizer_file, word_count, work_folder
 
 SHARDS = 40
 END_ID = 1
@@ -47,3 +47,46 @@ def token_store(spark: SparkSession, folder: str) -> DataFrame:
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose SimHash fingerprints over three-word shingles differ in at most 3 bits."""
     return simhash.near_duplicates(_table(spark, folder, "documents"), shingle=3, distance=3)
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Quality counts of every document and whether the weighed rules keep it."""
+    return quality.judge(_table(spark, folder, "documents"), carry=["doc_id"])
+
+
+def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with personal data replaced by keyed pseudonyms of the same format.
+
+    The key comes from the session setting ``spark.shoptide.pseudonymKey``; keep it
+    secret, and the same for all tables whose values are to stay linked.
+    """
+    key = spark.conf.get("spark.shoptide.pseudonymKey", "unset")
+    return pii.pseudonymise(_table(spark, folder, "documents").select("doc_id", "text"), key)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The five nearest vectors by cosine of every fiftieth one."""
+    vectors = _table(spark, folder, "embeddings").select("vec_id", "embedding")
+    return nearest.search(vectors, vectors.where("vec_id % 50 = 0"), k=5)
+
+
+# The web crawl is one source; all others are curated collections.
+CRAWL = "src0"
+MIX_LEVELS = ["domain", "lang", "source"]
+MIX_WEIGHTS = {"domain": {"crawl": 0.4, "collections": 0.6}, "lang": {"en": 0.5, "de": 0.2, "fr": 0.15, "es": 0.15}}
+
+
+def with_domain(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("domain", F.when(F.col("source") == CRAWL, "crawl").otherwise("collections"))
+
+
+def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A training mix as large as the corpus, by domain, language and source, with at most four epochs of any."""
+    docs = with_domain(_table(spark, folder, "documents")).select(
+        "doc_id", *MIX_LEVELS, word_count(F.col("text")).alias("n_words"))
+    return mixing.mix(docs, MIX_LEVELS, "n_words", MIX_WEIGHTS, total=F.col("tokens"), max_epochs=4, seed=7)
+
+
+def document_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probability of every document under a word-pair model learned from nine tenths of them."""
+    return ngram_lm.score(_table(spark, folder, "documents"))
