@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.llm import byte_bpe, mixing, nearest, ngram_lm, pii, quality, sharding, simhash, token_files
+from shoptide.llm import (byte_bpe, line_dedup, mixing, nearest, ngram_lm, pii, quality, sharding, simhash,
+                          token_files)
 from shoptide.llm.common import stage, tokenizer_file, word_count, work_folder
 
 SHARDS = 40
@@ -90,3 +91,8 @@ def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
 def document_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probability of every document under a word-pair model learned from nine tenths of them."""
     return ngram_lm.score(_table(spark, folder, "documents"))
+
+
+def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every line of the documents with the first of its near copies; only that one is kept."""
+    return line_dedup.line_groups(_table(spark, folder, "documents").select("doc_id", "text"))
