@@ -1,14 +1,13 @@
 """Fuzzy deduplication of lines by MinHash, with column expressions only.
 
 A line is the set of its character shingles: the windows of 12 characters that begin at
-each word, or at each character in scripts written without spaces.  Each of eight
-permutations gives a band key from the three smallest shingles; lines as similar as 0.8
-share at least one key in 99 of 100 cases.  Lines that share a key are compared by the
+each word, or at each character in scripts written without spaces.  The smallest
+hashes in each eighth of their range are the line's signature, three for each of eight
+band keys; lines as similar as 0.8 share at least one key in 99 of 100 cases.  Lines that share a key are compared by the
 exact Jaccard similarity of their sets, and distributed union-find joins the links.
 
-Within a key all lines are first compared with one of them.  Only lines which that leaves
-in different components are then compared with each other, so that a large group of
-copies never makes all its pairs.
+Lines with the same key are all compared with the same four of them, chosen by different
+orders, and not each with each: the work grows with the lines however large a group is.
 """
 
 from __future__ import annotations
@@ -21,13 +20,12 @@ from shoptide.llm.components import connected_components
 
 SIMILARITY = 0.8
 WINDOW = 12
-# Scripts without spaces between words: every character begins a shingle.
-_DENSE = r"\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}"
-SHINGLE = rf"(?<![^\s{_DENSE}])(?=(\S.{{0,{WINDOW - 1}}}))"
+# Thai, Japanese and Chinese are written without spaces: every character begins a shingle.
+_DENSE = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}"
+SHINGLE = rf"(?<![^ \t{_DENSE}])(?=([^ \t].{{0,{WINDOW - 1}}}))"
+# The range of hashes is cut into eight bands; a band's key is its first three hashes.
+BAND_STARTS = [(i - 4) << 61 for i in range(8)]
 SMALLEST = 3
-# One permutation for each band: flipping these bits reorders the hashed shingles.  The
-# leading bits differ, so each looks for its smallest shingles in another range.
-PERMUTATIONS = [((i << 61) ^ 0x1B873593CC9E2D51) - (((i << 61) ^ 0x1B873593CC9E2D51) >> 63 << 64) for i in range(8)]
 
 
 def shingles(line: Column) -> Column:
@@ -36,11 +34,11 @@ def shingles(line: Column) -> Column:
 
 
 def _bands(line: Column) -> Column:
-    def keys(s):
-        smallest = lambda flip: F.slice(F.sort_array(F.transform(s, lambda x: x.bitwiseXOR(F.lit(flip)))), 1, SMALLEST)
-        return F.array(*[F.xxhash64(F.lit(i), smallest(flip)) for i, flip in enumerate(PERMUTATIONS)])
-
-    return F.transform(F.array(shingles(line)), keys)[0]
+    """Band keys, from one sorted array in which the starts of the bands stand as marks."""
+    marked = F.sort_array(F.concat(shingles(line), F.array(*[F.lit(b) for b in BAND_STARTS])))
+    keys = lambda s: F.array(*[F.xxhash64(F.lit(i), F.slice(s, F.array_position(s, F.lit(b)).cast("int") + 1, SMALLEST))
+                               for i, b in enumerate(BAND_STARTS)])
+    return F.transform(F.array(marked), keys)[0]
 
 
 def _lines(df: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -51,7 +49,7 @@ def _lines(df: DataFrame, doc_id: str, text: str) -> DataFrame:
 
 def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """The pairs ``a``, ``b`` whose sets are similar enough."""
-    both = (pairs.distinct().join(sets.select(F.col("id").alias("a"), F.col("s").alias("x")), "a")
+    both = (pairs.join(sets.select(F.col("id").alias("a"), F.col("s").alias("x")), "a")
             .join(sets.select(F.col("id").alias("b"), F.col("s").alias("y")), "b"))
     shared = F.size(F.array_intersect("x", "y"))
     return both.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
@@ -67,24 +65,19 @@ def line_groups(df: DataFrame, similarity: float = SIMILARITY, doc_id: str = "do
     """
     lines = stage(_lines(df, doc_id, text).select("doc_id", "line_no", "id", _bands(F.col("line")).alias("bands")), "lines")
     keys = lines.select("id", F.explode("bands").alias("band")).distinct()
-    bands = keys.groupBy("band").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    keys = stage(keys.join(bands.select("band", "low"), "band"), "line-bands")  # of two lines or more
+    orders = [F.col("id"), -F.shiftright("id", 1), F.xxhash64("id"), F.xxhash64("id", F.lit(1))]
+    leaders = keys.groupBy("band").agg(F.count("*").alias("n"), F.array_distinct(F.array(
+        *[F.min_by("id", o) for o in orders])).alias("leaders")).where("n > 1")
+    pairs = stage(keys.join(leaders, "band").select(F.col("id").alias("a"), F.explode("leaders").alias("b")).where("a <> b")
+                  .select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct(), "line-pairs")
 
     place = F.struct("doc_id", "line_no")
-    one = lines.join(keys.select("id").distinct(), "id").groupBy("id").agg(F.min(place).alias("p")).select("id", "p.*")
+    one = lines.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id").groupBy("id").agg(F.min(place).alias("p")).select("id", "p.*")
     same = lambda c: F.col(f"l.{c}").eqNullSafe(F.col(f"o.{c}"))
     sets = stage(_lines(df, doc_id, text).alias("l").join(one.alias("o"), [F.expr("l.id = o.id"), same("doc_id"), same("line_no")])
                  .select("l.id", "l.line").dropDuplicates(["id"]).select("id", shingles(F.col("line")).alias("s")), "line-sets")
 
-    links = stage(_verified(keys.where("id <> low").select(F.col("id").alias("a"), F.col("low").alias("b")), sets, similarity), "line-links")
-    groups = connected_components(links)
-    grouped = keys.join(groups, F.col("id") == F.col("node"), "left").select("band", "id", F.coalesce("component", "id").alias("group"))
-    mixed = grouped.groupBy("band").agg(F.min("group").alias("g"), F.max("group").alias("h")).where("g < h").select("band")
-    rest = stage(grouped.join(mixed, "band"), "line-rest")
-    others = rest.select("band", F.col("id").alias("b"), F.col("group").alias("other"))
-    more = _verified(rest.join(others, "band").where("group < other").select(F.col("id").alias("a"), "b"), sets, similarity)
-    groups = connected_components(links.union(more))
-
+    groups = connected_components(_verified(pairs, sets, similarity))
     named = lines.select("doc_id", "line_no", "id").join(groups, F.col("id") == F.col("node"), "left").select(
         "doc_id", "line_no", F.coalesce("component", "id").alias("group"))
     first = named.groupBy("group").agg(F.min(place).alias("first"))
