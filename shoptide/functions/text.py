@@ -1,4 +1,4 @@
-"""Text helpers: segment patterns, last comma segment, term matching."""
+"""Text helpers: Han terms and the last comma segment."""
 
 from __future__ import annotations
 
@@ -7,38 +7,15 @@ import re
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Characters with a meaning in Java regular expressions; escaped one by one so
-# a term always matches itself literally.
-_REGEX_SPECIAL = set("\\^$.|?*+()[]{}-&#")
-
-HAN_CHAR = r"\p{IsHan}"
-NON_HAN_WORD = r"[\p{L}\p{N}&&[^\p{IsHan}]]+"
-_HAN_ONLY = re.compile(r"^[⺀-⿟々〇〡-〩〸-〻㐀-䶿一-鿿豈-﫿\U00020000-\U0003134f]+$")
-
-
-def escape_term(term: str) -> str:
-    return "".join("\\" + ch if ch in _REGEX_SPECIAL else ch for ch in term)
+# Code points of Han characters, as the inside of a character class.
+HAN = "⺀-⿟々〇〡-〩〸-〻㐀-䶿一-鿿豈-﫿\U00020000-\U000323af"
+_HAN_ONLY = re.compile(f"^[{HAN}]+$")
 
 
 def is_han_only(term: str) -> bool:
     return bool(_HAN_ONLY.match(term))
 
 
-def alternation(terms: list[str]) -> str:
-    """A regex alternation of literal terms, longest first, so the first
-    alternative that matches at a position is the longest term there."""
-    ordered = sorted(set(terms), key=lambda t: (-len(t), t))
-    return "|".join(escape_term(t) for t in ordered)
-
-
-def segment_pattern(han_terms: list[str]) -> str:
-    """Tokenizer pattern: dictionary Han terms (longest first), then one Han
-    character, then a run of non-Han letters and digits."""
-    parts = [alternation(han_terms)] if han_terms else []
-    parts += [HAN_CHAR, NON_HAN_WORD]
-    return "(" + "|".join(parts) + ")"
-
-
 def last_comma_segment(text: Column) -> Column:
     """Text after the last ASCII comma, trailing commas removed first; the
     whole text when there is no comma."""

@@ -44,9 +44,22 @@ def plain_text(v: Column) -> Column:
     kind = F.schema_of_variant(v)
     raw = v.try_cast("string")
     numeric = kind.startswith("DOUBLE") | kind.startswith("FLOAT") | kind.startswith("DECIMAL")
-    as_dec = raw.try_cast("decimal(38,10)").cast("string")
-    stripped = F.regexp_replace(F.regexp_replace(as_dec, "0+$", ""), r"\.$", "")
-    return F.when(numeric & as_dec.isNotNull(), stripped).otherwise(raw)
+    return F.when(numeric & raw.rlike(_NUMBER), plain_number(raw)).otherwise(raw)
+
+
+_NUMBER = r"^(-?)(\d+)(?:\.(\d+))?(?:E(-?\d+))?$"
+
+
+def plain_number(raw: Column) -> Column:
+    """A number's own digits with the point where its exponent puts it."""
+    part = lambda i: F.regexp_extract(raw, _NUMBER, i)
+    digits = F.concat(part(2), part(3))
+    point = F.length(part(2)) + F.coalesce(part(4).try_cast("int"), F.lit(0))
+    placed = (F.when(point <= 0, F.concat(F.lit("0."), F.repeat(F.lit("0"), -point), digits))
+              .when(point >= F.length(digits), F.concat(digits, F.repeat(F.lit("0"), point - F.length(digits)), F.lit(".0")))
+              .otherwise(F.concat(F.substr(digits, F.lit(1), point), F.lit("."), F.substr(digits, point + 1))))
+    short = F.regexp_replace(F.regexp_replace(placed, r"^0+(?=\d)", ""), r"\.?0+$", "")
+    return F.when(short.isin("", "0"), "0").otherwise(F.concat(part(1), short))
 
 
 def text(image, name: str) -> Column:

@@ -1,9 +1,8 @@
 """Finding word-list terms inside text.
 
-Small lists are compiled into one JVM regular expression (see
-``operators.reviews.moderate``).  Large lists use an Aho-Corasick automaton
-built once per task from a broadcast copy of the list, applied to Arrow
-batches, so matching stays linear in the text whatever the list's size.
+An Aho-Corasick automaton is built once per task from a broadcast copy of the
+list and applied to Arrow batches, so matching stays linear in the text whatever
+the list's size.
 """
 
 from __future__ import annotations
@@ -15,6 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from shoptide.functions.text import HAN
+
 
 def leftmost_longest(text: str, automaton) -> list[str]:
     """Non-overlapping matches in text order, the longest at each start.
@@ -107,8 +108,8 @@ def segment_with_automaton(df: DataFrame, text_col: str, terms: list[str], keep:
             automaton.add_word(t, t)
         if len(automaton):
             automaton.make_automaton()
-        han = regex.compile(r"\p{Han}")
-        word = regex.compile(r"(?!\p{Han})[\p{L}\p{N}]")
+        han = regex.compile(f"[{HAN}]")
+        word = regex.compile(rf"(?![{HAN}])[\p{{L}}\p{{N}}]")
         for pdf in batches:
             rows = {name: [] for name in keep}
             pos, words = [], []

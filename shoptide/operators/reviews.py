@@ -27,12 +27,6 @@ MODERATION_COLUMNS = [
     "user_id", "consignee", "ts_ms", "ds", "msg", "is_violation", "violation_grade", "violation_msg",
 ]
 
-# Sensitive-word lists up to this size are compiled into one JVM pattern;
-# larger ones are matched with a broadcast Aho-Corasick automaton.
-REGEX_TERMS = 2_000
-# Largest sensitive-word list broadcast to the tasks.
-MAX_SENSITIVE_TERMS = 2_000_000
-
 
 def review_changes(changes: DataFrame) -> DataFrame:
     """Every ``comment_info`` change with an after image, flattened.
@@ -93,13 +87,6 @@ def dedup_reviews(joined: DataFrame) -> DataFrame:
     return picked.select("order_id", "ts_ms", *[F.col(f"_r.{c}").alias(c) for c in cols]).select(*JOINED_COLUMNS)
 
 
-def bounded_terms(terms: DataFrame, limit: int) -> list[str]:
-    n = terms.limit(limit + 1).count()
-    if n > limit:
-        raise ValueError(f"word list exceeds {limit} terms")
-    return [r["term"] for r in terms.collect()]
-
-
 def moderate(reviews: DataFrame, blocked: DataFrame, sensitive_terms: list[str]) -> DataFrame:
     """Grade reviews.
 
@@ -110,9 +97,8 @@ def moderate(reviews: DataFrame, blocked: DataFrame, sensitive_terms: list[str])
       matches are listed lower-cased and joined by ``", "``.
     * else clean, with empty grade and message.  Null text is clean.
 
-    The blocked list is joined (a lookup on the segment), so it can be of any
-    size.  A small sensitive list is compiled into one pattern; a large one
-    is matched with a broadcast Aho-Corasick automaton on Arrow batches.
+    The blocked list is joined (a lookup on the segment).  The sensitive terms
+    are matched with a broadcast Aho-Corasick automaton on Arrow batches.
     """
     from shoptide.operators.enrich import mark_members
     from shoptide.operators.matching import find_terms
@@ -120,16 +106,7 @@ def moderate(reviews: DataFrame, blocked: DataFrame, sensitive_terms: list[str])
     msg = F.col("msg")
     staged = reviews.withColumn("_seg", F.when(msg.isNotNull(), T.last_comma_segment(msg)))
     staged = mark_members(staged, "_seg", blocked, "_blocked")
-    lowered = sorted({t.lower() for t in sensitive_terms if t})
-    empty = F.array().cast("array<string>")
-    if len(lowered) > REGEX_TERMS:
-        staged = find_terms(staged, "msg", lowered, "_m")
-    elif lowered:
-        pattern = "(" + T.alternation(lowered) + ")"
-        staged = staged.withColumn("_m", F.when(msg.isNotNull(), F.regexp_extract_all(F.lower(msg), F.lit(pattern), 1))
-                                   .otherwise(empty))
-    else:
-        staged = staged.withColumn("_m", empty)
+    staged = find_terms(staged, "msg", sensitive_terms, "_m")
     is_p0 = F.col("_blocked")
     is_p1 = ~is_p0 & (F.size("_m") > 0)
     return staged.select(

@@ -11,6 +11,8 @@ from shoptide.sources import envelope, topics
 
 LINE_TABLES = ["order_detail", "order_info"]
 REFUND_TABLES = ["order_refund_info", "order_info", "base_dic"]
+# Largest code dictionary sent to every task; it has a row for each code in use.
+MAX_BROADCAST_CODES = 100_000
 SUCCESS_TABLES = ["order_refund_info", "order_info", "refund_payment", "base_dic"]
 
 
@@ -61,7 +63,9 @@ class JobInput:
         """The code dictionary at the end of the change history, kept once:
         the refund jobs look it up twice (type and reason)."""
         if self._dictionary is None:
-            self._dictionary = reuse_small(dimensions.dictionary(self.reference_cells({"base_dic": "dic_code"})))
+            codes = reuse_small(dimensions.dictionary(self.reference_cells({"base_dic": "dic_code"})))
+            # Facts crowd on a few codes, so they should not be dealt out by them.
+            self._dictionary = dimensions.bounded_broadcast(codes, MAX_BROADCAST_CODES)
         return self._dictionary
 
     def province_names(self) -> DataFrame:

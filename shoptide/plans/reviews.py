@@ -51,7 +51,7 @@ def review_dedup_bloom(spark: SparkSession, tables_dir: str) -> DataFrame:
 def graded_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     terms = lexicons.read_lexicon_terms(spark, tables_dir)
     blocked = lexicons.terms_of(terms, lexicons.BLOCKED)
-    sensitive = reviews.bounded_terms(lexicons.terms_of(terms, lexicons.SENSITIVE), reviews.MAX_SENSITIVE_TERMS)
+    sensitive = [r["term"] for r in lexicons.terms_of(terms, lexicons.SENSITIVE).collect()]
     deduped = reviews.dedup_reviews(joined_reviews(spark, tables_dir))
     staged = deduped.select(
         "user_id", F.col("info_consignee").alias("consignee"), "ts_ms", "ds",

@@ -39,7 +39,7 @@ def keyword_window_stream(spark: SparkSession, tables_dir: str, delay_ms: int =
     """Keyword counts per 10-second window as a stream with ``delay_ms`` allowed
     delay: tokens whose window had closed on arrival are not counted."""
     common.start(spark)
-    events = traffic_plans.page_events_of(spark, tables_dir)
+    events = traffic_plans.page_events_of(spark, tables_dir, read_again=True)
     scanned = ordering.running_max_before(events, "log_offset", "ts", "_m")
     on_time = scanned.filter(~window_closed(F.col("ts"), 10_000, F.col("_m"), delay_ms)).drop("_m")
     return search.keyword_windows(search_plans.tokens_of(spark, tables_dir, on_time), 10_000)
@@ -50,7 +50,7 @@ def traffic_window_stream(spark: SparkSession, tables_dir: str, delay_ms: int =
     device's first event of a day (by arrival) counts for uv only when on time."""
     common.start(spark)
     groups = traffic_plans.TRAFFIC_GROUPS
-    events = traffic_plans.page_events_of(spark, tables_dir)
+    events = traffic_plans.page_events_of(spark, tables_dir, read_again=True)
     scanned = ordering.running_max_before(events, "log_offset", "ts", "_m")
     flagged = scanned.withColumn("_late", window_closed(F.col("ts"), 10_000, F.col("_m"), delay_ms))
     # Both the measures and the daily first events read the flagged events.

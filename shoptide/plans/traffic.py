@@ -20,10 +20,10 @@ def cleaned_log(spark: SparkSession, tables_dir: str) -> DataFrame:
     return traffic.clean_log(lines)
 
 
-def page_events_of(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Typed page events (the page log), written once per job: traffic and
-    search jobs read them in several branches."""
-    return reuse(traffic.page_events(cleaned_log(spark, tables_dir)))
+def page_events_of(spark: SparkSession, tables_dir: str, read_again: bool = False) -> DataFrame:
+    """Typed page events (the page log), written once for jobs that read them in several branches."""
+    events = traffic.page_events(cleaned_log(spark, tables_dir))
+    return reuse(events) if read_again else events
 
 
 def log_cleaning(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -96,7 +96,7 @@ def daily_visitors_approx(spark: SparkSession, tables_dir: str, rsd: float = 0.0
     The recount only touches the rows of small groups.
     """
     common.start(spark)
-    ev = page_events_of(spark, tables_dir).select(utc_date("ts").alias("dt"), "ar", "mid")
+    ev = page_events_of(spark, tables_dir, read_again=True).select(utc_date("ts").alias("dt"), "ar", "mid")
     est = ev.groupBy("dt", "ar").agg(F.approx_count_distinct("mid", rsd).alias("approx_devices"))
     small = est.filter(F.col("approx_devices") <= EXACT_BELOW).select("dt", "ar")
     keys = ["dt", "ar"]

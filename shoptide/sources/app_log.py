@@ -32,7 +32,10 @@ def parse_log_lines(topic: DataFrame) -> DataFrame:
     fields (``mid`` included), ``ts``, ``has_page`` and the page fields.
     Fields of bad lines are null.
     """
-    parsed = topic.select("log_offset", "received_at", "value", F.from_json("value", LOG_SCHEMA).alias("j"))
+    # Read as the first of exactly two elements, an object with text after it does not pass.
+    only = F.from_json(F.concat(F.lit("["), "value", F.lit(",null]")), f"ARRAY<STRUCT<{LOG_SCHEMA}>>")
+    parsed = topic.select("log_offset", "received_at", "value", only.alias("a")).select(
+        "log_offset", "received_at", "value", F.when(F.size("a") == 2, F.get("a", F.lit(0))).alias("j"))
     mid_v, ts_v = F.col("j.common.mid"), F.col("j.ts")
     mid = mid_v.try_cast("string")
     ts_kind = F.schema_of_variant(ts_v)

@@ -29,21 +29,8 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """A topic table, spread over the cluster's cores when its files give fewer
-    splits than cores (parsing JSON is the costly step).
-
-    A plain repartition would not help: the JSON filters that select
-    messages are pushed below it into the scan.  The spread copy of such a
-    small topic is therefore written once to the checkpoint folder.  Large
-    inputs already have more splits than cores and are read as they are.
-    """
-    from shoptide.session import reuse
-
-    df = read_table(spark, tables_dir, name).select(*TOPIC_COLUMNS)
-    cores = spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        df = reuse(df.repartition(cores))
-    return df
+    """A topic table as it was landed."""
+    return read_table(spark, tables_dir, name).select(*TOPIC_COLUMNS)
 
 
 # Topics that may hold re-landed copies of a message.  Copies share their

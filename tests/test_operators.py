@@ -212,6 +212,20 @@ def test_plain_number_text(spark):
     assert money == Decimal("12345678.90")
 
 
+def test_number_text_keeps_every_digit_without_exponent(spark):
+    numbers = {"a": 1.234567890123, "b": 1e-12, "c": 1e30, "d": -0.5, "e": 0.0, "f": 1200.0}
+    row = changes_of(spark, [change("t", "c", None, {"id": 1, **numbers})]).select(
+        *[V.plain_text(F.col("after")[k]).alias(k) for k in numbers]).first()
+    assert tuple(row) == ("1.234567890123", "0.000000000001", "1" + "0" * 30, "-0.5", "0", "1200")
+
+
+def test_text_after_the_json_object_makes_a_line_bad(spark):
+    # Made-up log lines; all but the first are deliberately broken.
+    line = page_line("m1", BASE)
+    lines = app_log.parse_log_lines(topic(spark, [line, line + " trailing", line + "," + line, f"[{line}]", line + "]"]))
+    assert [r["good"] for r in lines.orderBy("log_offset").collect()] == [True, False, False, False, False]
+
+
 def test_tokenizer_longest_han_terms(spark):
     df = spark.createDataFrame([(1, "Red red 小米手机壳"), (2, "ＡＢ　c-d 手机")], "log_offset long, item string")
     han = [t for t in ["小米", "手机", "手机壳", "brand小米"] if T.is_han_only(t)]
@@ -263,13 +277,13 @@ def test_local_time_to_epoch(spark):
     assert got == [BASE, BASE - 8 * 3_600_000, None]
 
 
-def test_large_lexicon_matcher_agrees_with_pattern(spark):
+def test_lexicon_matcher_agrees_with_pattern(spark):
     from shoptide.operators.matching import find_terms
 
     msgs = ["Junky junk, fine", "abcabc", None, "xJUNKYjunk", "", "ab ab abc"]
     terms = ["junk", "junky", "abc", "ab", "b"]
     df = spark.createDataFrame([(m,) for m in msgs], "msg string")
-    pattern = "(" + T.alternation(sorted({t.lower() for t in terms})) + ")"
+    pattern = "(" + "|".join(sorted(terms, key=len, reverse=True)) + ")"
     via_regex = [r[0] for r in df.select(F.when(F.col("msg").isNotNull(), F.regexp_extract_all(
         F.lower("msg"), F.lit(pattern), 1)).otherwise(F.array().cast("array<string>"))).collect()]
     via_automaton = [r["m"] for r in find_terms(df, "msg", terms, "m").collect()]
@@ -317,16 +331,24 @@ def test_landing_round_trip(spark, tmp_path):
     assert cart_row["p"] == Decimal("12345678.90")
 
 
-def test_large_dictionary_tokenizer_agrees_with_pattern(spark):
-    from shoptide.operators.matching import segment_with_automaton
-
+def test_dictionary_tokenizer_agrees_with_pattern(spark):
     phrases = ["Red red 小米手机壳", "ＡＢ　c-d 手机", "abc小米x9", "", "手机手机壳壳", "ÉCOLE 42"]
     df = spark.createDataFrame([(i, p) for i, p in enumerate(phrases)] + [(99, None)], "log_offset long, item string")
-    han = ["小米", "手机", "手机壳"]
-    via_pattern = sorted(tuple(r) for r in search.tokenize(df.filter("item IS NOT NULL"), han, ["log_offset"]).collect())
-    via_automaton = sorted(tuple(r) for r in segment_with_automaton(df, "item", han, ["log_offset"]).collect())
-    assert via_pattern == via_automaton
-    assert ("log_offset", "pos", "keyword") == tuple(segment_with_automaton(df, "item", han, ["log_offset"]).columns)
+    han = ["小米", "手机"]
+    pattern = r"(手机|小米|\p{IsHan}|[\p{L}\p{N}&&[^\p{IsHan}]]+)"
+    tokens = df.select("log_offset", F.posexplode(F.regexp_extract_all(F.lower("item"), F.lit(pattern), F.lit(1))))
+    expected = sorted((r[0], r[1] + 1, r[2]) for r in tokens.collect())
+    found = search.tokenize(df, han, ["log_offset"])
+    assert sorted(tuple(r) for r in found.collect()) == expected
+    assert found.columns == ["log_offset", "pos", "keyword"]
+
+
+def test_tokens_do_not_depend_on_the_dictionary_size(spark):
+    df = spark.createDataFrame([(1, "\U00031350 red 小米x")], "log_offset long, item string")
+    many = ["小米"] + [chr(0x5000 + i) + chr(0x6000 + i) for i in range(3000)]
+    for han in (["小米"], many):
+        assert [r["keyword"] for r in search.tokenize(df, han, ["log_offset"]).orderBy("pos").collect()] == [
+            "\U00031350", "red", "小米", "x"]
 
 
 def test_facts_publish_as_json_without_nulls(spark, tmp_path):
