@@ -28,6 +28,20 @@ def write_rules(rule_changes: DataFrame, path: str) -> None:
     typed_records(rule_changes).write.mode("overwrite").parquet(path)
 
 
+def not_landed(changes: DataFrame, path: str, batch_id: int) -> DataFrame:
+    """One row per offset of a micro-batch, without those that batches before it wrote to ``path``.
+
+    Only the offset column is read back, and of it only the row groups that overlap
+    the range of the batch."""
+    once = changes.dropDuplicates(["log_offset"])
+    low, high = changes.agg(F.min("log_offset"), F.max("log_offset")).first()
+    if batch_id == 0 or low is None:
+        return once
+    landed = changes.sparkSession.read.schema("log_offset BIGINT, batch BIGINT").parquet(path).filter(
+        (F.col("batch") < batch_id) & F.col("log_offset").between(low, high))
+    return once.join(landed.select("log_offset"), "log_offset", "left_anti")
+
+
 def read_landed(spark, path: str, tables: list[str] | None = None) -> DataFrame:
     """Landed changes of the given tables (partition pruning on ``tbl``), with
     the row images parsed back to ``MAP<STRING, VARIANT>``."""

@@ -55,11 +55,17 @@ def cart_add_table_at(spark: SparkSession, table_path: str) -> DataFrame:
 
 def keyword_window_counts(source: DataFrame, han_terms: list[str], delay: str = "0 seconds") -> DataFrame:
     """Keyword counts per 10-second event-time window with a watermark of
-    ``delay``; a window is emitted once, when the watermark passes its end."""
+    ``delay``; a window is emitted once, when the watermark passes its end.
+
+    Every page event moves the watermark, so events without a search take part
+    as rows that count nothing."""
     lines = app_log.parse_log_lines(source).filter(F.col("good") & F.col("has_page"))
     tokens = search.tokenize(search.search_phrases(lines), han_terms, ["ts"])
-    timed = tokens.withColumn("et", F.timestamp_millis("ts")).withWatermark("et", delay)
-    counts = timed.groupBy(F.window("et", "10 seconds"), "keyword").agg(F.count(F.lit(1)).alias("keyword_count"))
+    marks = tokens.select("ts", "keyword", F.lit(1).alias("n")).unionByName(
+        lines.select("ts", F.lit(None).cast("string").alias("keyword"), F.lit(0).alias("n")))
+    timed = marks.withColumn("et", F.timestamp_millis("ts")).withWatermark("et", delay)
+    counts = timed.groupBy(F.window("et", "10 seconds"), "keyword").agg(
+        F.sum("n").alias("keyword_count")).filter(F.col("keyword_count") > 0)
     start = F.unix_millis(F.col("window.start"))
     return counts.select(
         utc_datetime(start).alias("stt"), utc_datetime(start + F.lit(10_000)).alias("edt"),
@@ -186,17 +192,48 @@ def start_review_dedup(source: DataFrame, dictionary: DataFrame, out_path: str,
     return _trigger(writer, available_now, processing_time).start()
 
 
+def _new_days(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Per user or device: the first row, by offset, of each day not seen before."""
+    seen = list(state.get[0]) if state.exists else []
+    found = None
+    for batch in batches:
+        rows = batch.assign(_day=batch["ts"] // MS_PER_DAY)
+        rows = rows if found is None else pd.concat([found, rows])
+        found = rows.sort_values("log_offset").drop_duplicates("_day")
+    if found is None:
+        return
+    oldest = max(seen) - 1 if seen else found["_day"].min()
+    new = found[(found["_day"] >= oldest) & ~found["_day"].isin(seen)]
+    days = {*seen, *new["_day"].tolist()}
+    state.update(([int(d) for d in sorted(days) if d >= max(days) - 1],))
+    yield new.drop(columns="_day")
+
+
+def daily_firsts(events: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """``ts`` and ``columns`` of the first event, by offset, of each ``key`` and UTC day.
+
+    Late events take part, so set the watermark on the result and not before.  The
+    state of a key is the last two days it was seen on: an event of an earlier day is
+    late under any watermark delay below a day, and is not returned.
+    """
+    rows = events.filter(F.col("ts").isNotNull()).select(
+        F.col(key).alias("_key"), "log_offset", F.col("ts").cast("long").alias("ts"), *columns)
+    return rows.groupBy("_key").applyInPandasWithState(
+        _new_days, rows.schema, "days ARRAY<BIGINT>", "append", GroupStateTimeout.NoTimeout).select("ts", *columns)
+
+
 def first_cart_add_windows(source: DataFrame, delay: str = "5 seconds") -> DataFrame:
     """Users' first cart add of each UTC day counted per 10-second window.
 
-    The first add per (user, day) is kept by a streaming dedup (its state is
-    one key per active user and day); the window count then emits each window
-    once, when the watermark passes its end.
+    A user whose first add comes after its window has closed is not counted that
+    day.  All adds move the watermark; a window is emitted once, when it closes.
     """
     adds = cart.cart_adds(_shop_stream(source, [cart.CART_TABLE]))
-    timed = adds.withColumn("et", F.timestamp_millis("ts")).withWatermark("et", delay)
-    firsts = timed.withColumn("_day", F.floor(F.col("ts") / F.lit(MS_PER_DAY))).dropDuplicates(["user_id", "_day"])
-    counts = firsts.groupBy(F.window("et", "10 seconds")).agg(F.count(F.lit(1)).alias("cart_add_uu_ct"))
+    marks = adds.select(F.col("ts").cast("long").alias("ts"), F.lit(0).alias("first")).unionByName(
+        daily_firsts(adds, "user_id", []).withColumn("first", F.lit(1)))
+    timed = marks.withColumn("et", F.timestamp_millis("ts")).withWatermark("et", delay)
+    counts = timed.groupBy(F.window("et", "10 seconds")).agg(
+        F.sum("first").alias("cart_add_uu_ct")).filter(F.col("cart_add_uu_ct") > 0)
     start = F.unix_millis(F.col("window.start"))
     return counts.select(
         utc_datetime(start).alias("stt"), utc_datetime(start + F.lit(10_000)).alias("edt"),
@@ -307,8 +344,8 @@ def start_change_landing(source: DataFrame, changes_path: str, rules_path: str,
     routing-rule changes to their own table, other databases dropped.
 
     Each micro-batch is written under its batch id, so a redone batch
-    replaces its own files and re-landed copies in later batches carry the
-    same offset (readers keep one row per offset).
+    replaces its own files.  Messages whose offset an earlier batch has landed
+    are left out.
     """
     from shoptide.sinks import landing
 
@@ -316,11 +353,12 @@ def start_change_landing(source: DataFrame, changes_path: str, rules_path: str,
     parsed = envelope.parse_changes(source)
 
     def land(batch: DataFrame, batch_id: int) -> None:
-        shop = batch.filter(F.col("db") == envelope.SHOP_DB).dropDuplicates(["log_offset"])
-        rules = batch.filter((F.col("db") == envelope.CONFIG_DB) & (F.col("tbl") == envelope.RULE_TABLE))
+        shop = landing.not_landed(batch.filter(F.col("db") == envelope.SHOP_DB), changes_path, batch_id)
+        rules = landing.not_landed(
+            batch.filter((F.col("db") == envelope.CONFIG_DB) & (F.col("tbl") == envelope.RULE_TABLE)), rules_path, batch_id)
         (landing.typed_records(shop).withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
          .partitionBy("tbl").parquet(f"{changes_path}/batch={batch_id}"))
-        landing.typed_records(rules.dropDuplicates(["log_offset"])).write.mode("overwrite").parquet(
+        landing.typed_records(rules).write.mode("overwrite").parquet(
             f"{rules_path}/batch={batch_id}")
 
     writer = parsed.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint_path)
@@ -338,20 +376,18 @@ def traffic_windows(events: DataFrame, delay: str = "5 seconds", groups: list[st
     """pv, uv, sv and dwell per 10-second window and group from a page-event stream.
 
     Every event contributes pv, sv and dwell; a device's first event of each
-    UTC day (kept by a streaming dedup) contributes uv.  Both kinds of rows
-    are unioned into one windowed aggregation, emitted once per window.
+    UTC day contributes uv, unless its window has closed by then.  Both kinds of
+    rows are unioned into one windowed aggregation, emitted once per window.
     """
     from shoptide.operators.traffic import session_start
 
     groups = groups or ["ar", "ch", "vc", "is_new"]
-    timed = events.withColumn("et", F.timestamp_millis("ts")).withWatermark("et", delay)
-    views = timed.select("et", *groups, F.lit(1).alias("pv"), F.lit(0).alias("uv"),
+    views = events.select("ts", *groups, F.lit(1).alias("pv"), F.lit(0).alias("uv"),
                          session_start("last_page_id").alias("sv"),
                          F.coalesce(F.col("during_time"), F.lit(0)).alias("dur"))
-    firsts = timed.withColumn("_day", F.floor(F.col("ts") / F.lit(MS_PER_DAY))).dropDuplicates(["mid", "_day"])
-    visitors = firsts.select("et", *groups, F.lit(0).alias("pv"), F.lit(1).alias("uv"), F.lit(0).alias("sv"),
+    visitors = daily_firsts(events, "mid", groups).select("ts", *groups, F.lit(0).alias("pv"), F.lit(1).alias("uv"), F.lit(0).alias("sv"),
                              F.lit(0).cast("bigint").alias("dur"))
-    both = views.unionByName(visitors)
+    both = views.unionByName(visitors).withColumn("et", F.timestamp_millis("ts")).withWatermark("et", delay)
     agg = both.groupBy(F.window("et", "10 seconds"), *groups).agg(
         F.sum("pv").cast("bigint").alias("pv_ct"), F.sum("uv").cast("bigint").alias("uv_ct"),
         F.sum("sv").cast("bigint").alias("sv_ct"), F.sum("dur").cast("bigint").alias("dur_sum"))

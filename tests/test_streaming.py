@@ -155,6 +155,35 @@ def test_first_cart_add_window_stream(spark, tmp_path):
     assert got == [("2026-03-02 00:00:00", 2)]
 
 
+def test_late_first_cart_adds(spark, tmp_path):
+    configure(spark)
+
+    def add(user, t, cid):
+        return change("cart_info", "c", None, {"id": cid, "user_id": user, "sku_id": 1, "sku_num": 1}, ts=BASE + t)
+
+    def counted(name, batches):
+        src, out, ckpt = (str(tmp_path / name / n) for n in ("src", "out", "ckpt"))
+        stage(spark, src, batches)
+        jobs.start_cart_user_windows(sources.topic_files_stream(spark, src, 1), out, ckpt).awaitTermination()
+        return {r["stt"][11:]: r["cart_add_uu_ct"] for r in spark.read.parquet(out).collect()}
+
+    # User 2 comes behind the watermark of 4 s, but the window up to 10 s is still open.
+    assert counted("open", [[add(1, 9000, 1)], [add(1, 9500, 2)], [add(2, 1000, 3)], [add(1, 99_000, 4)], [add(1, 99_000, 5)]]) == {"00:00:00": 2}
+    # User 2's first add is too late; the next one, in time, is not the first of the day.
+    assert counted("late", [[add(1, 31_000, 1)], [add(1, 31_500, 2)], [add(2, 1000, 3)], [add(2, 32_000, 4)],
+                            [add(1, 99_000, 5)], [add(1, 99_000, 6)]]) == {"00:00:30": 1}
+
+
+def test_late_first_page_event_leaves_device_uncounted(spark, tmp_path):
+    configure(spark)
+    src, out, ckpt = (str(tmp_path / n) for n in ("src", "out", "ckpt"))
+    stage(spark, src, [[page_line("a", BASE + 31_000)], [page_line("a", BASE + 31_500)], [page_line("b", BASE + 1000)],
+                       [page_line("b", BASE + 32_000)], [page_line("a", BASE + 99_000)], [page_line("a", BASE + 99_000)]])
+    events = jobs.page_events_stream(sources.topic_files_stream(spark, src, 1))
+    jobs.start_traffic_windows(events, out, ckpt).awaitTermination()
+    assert [(r["stt"][11:], r["pv_ct"], r["uv_ct"]) for r in spark.read.parquet(out).collect()] == [("00:00:30", 3, 1)]
+
+
 def test_order_line_stream_joins(spark, tmp_path):
     configure(spark)
     src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
@@ -235,6 +264,18 @@ def test_change_landing_stream(spark, tmp_path):
     assert spark.read.parquet(rules_out).count() == 1
 
 
+def test_landing_writes_a_message_once_across_batches(spark, tmp_path):
+    configure(spark)
+    src, changes_out, rules_out, ckpt = (str(tmp_path / n) for n in ("src", "changes", "rules", "ckpt"))
+    first, second = (change("cart_info", "c", None, {"id": i, "sku_num": 2}, ts=5) for i in (1, 2))
+    rule = change("table_process", "c", None, {"source_table": "t", "sink_table": "dim_t"}, db="retail_config")
+    for values in ([first, rule], [first, rule, second]):  # the second file repeats the offsets 0 and 1
+        topic(spark, values).coalesce(1).write.mode("append").parquet(src)
+    jobs.start_change_landing(sources.topic_files_stream(spark, src, 1), changes_out, rules_out, ckpt).awaitTermination()
+    assert sorted(r["log_offset"] for r in spark.read.parquet(changes_out).collect()) == [0, 2]
+    assert [r["log_offset"] for r in spark.read.parquet(rules_out).collect()] == [1]
+
+
 def test_traffic_window_stream(spark, tmp_path):
     configure(spark)
     src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
