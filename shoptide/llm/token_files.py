@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 MAX_BITS = 16      # longest code; the decoding table has 2**MAX_BITS entries
 STRIDE = 256       # ids between two checkpoints
 BLOCK_IDS = 1 << 20  # a block is closed once it has this many ids
+LINE_WORDS = 200   # words encoded in one call
 REMEMBERED_WORDS = 400_000  # encoded words a worker remembers; bounds memory only
 
 
@@ -44,6 +45,19 @@ def _tokenizer(path: str):
     return tokenizer, {}
 
 
+def _encode(tokenizer, words: list[str]) -> list[bytes]:
+    """Packed ids of each word.  Words are encoded as lines of many, which is faster, and cut apart by their places."""
+    groups = [words[i:i + LINE_WORDS] for i in range(0, len(words), LINE_WORDS)]
+    out = []
+    for group, line in zip(groups, tokenizer.encode_batch([" ".join(g) for g in groups], add_special_tokens=False)):
+        ends = np.cumsum(np.fromiter(map(len, group), np.int64, len(group)) + 1)
+        starts = np.fromiter((start for start, _ in line.offsets), np.int64, len(line))
+        cuts = [0, *(np.searchsorted(starts, ends) * 4).tolist()]
+        packed = np.array(line.ids, "<u4").tobytes()
+        out += [packed[a:b] for a, b in zip(cuts, cuts[1:])]
+    return out
+
+
 def encode_words(df: DataFrame, tokenizer_path: str, end_id: int | None = None,
                  doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Token ids of each text as ``doc_id`` and ``ids`` (little-endian unsigned 32-bit).
@@ -63,8 +77,7 @@ def encode_words(df: DataFrame, tokenizer_path: str, end_id: int | None = None,
             new = list({w for words in lines for w in words}.difference(known))
             for i in range(0, len(new), 10_000):
                 block = new[i:i + 10_000]
-                found = tokenizer.encode_batch_fast([w.decode() for w in block], add_special_tokens=False)
-                known.update((w, np.array(x.ids, "<u4").tobytes()) for w, x in zip(block, found))
+                known.update(zip(block, _encode(tokenizer, [w.decode() for w in block])))
             ids = [b"".join(map(known.__getitem__, words)) + end for words in lines]
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(ids, pa.binary())], names=["doc_id", "ids"])
 

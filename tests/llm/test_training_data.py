@@ -264,3 +264,12 @@ def test_language_model_equals_its_formula_and_beats_single_words(docs, empty):
         assert exact - len(own) * ngram_lm.STEP - 1e-6 <= r.score <= exact + 1e-6
         gain += (r.score - r.base_score) * r.held_out
     assert gain > 0 and ngram_lm.score(empty).count() == 0
+
+
+def test_words_encoded_in_lines_equal_single_words():
+    tokenizer, _ = token_files._tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    # Made-up words: combining marks at either end, characters that grow or shrink in normal form, lone controls.
+    words = ["a", "́e", "é", "Å", "ẛ̣", "ﬁn", "İ", "don't", "'s", "x1.5", "\x00", "​", "\U0001f600", "กำ",
+             "<|endoftext|>", "</w>", "각", "z" * 3000] * 30
+    assert token_files._encode(tokenizer, words) == [
+        np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words]
