@@ -1,10 +1,10 @@
 """Fuzzy deduplication of lines by MinHash, with column expressions only.
 
-A line is the set of its character shingles: the windows of 12 characters that begin at
-each word, or at each character in scripts written without spaces.  The smallest
-hashes in each eighth of their range are the line's signature, three for each of eight
-band keys; lines as similar as 0.8 share at least one key in 99 of 100 cases.  Lines that share a key are compared by the
-exact Jaccard similarity of their sets, and distributed union-find joins the links.
+A line is the set of its character shingles: the windows of 5 characters that begin at
+each of its characters.  Eight keys, each of the three next hashes from an eighth of their
+range on, are the line's signature; lines as similar as 0.8 share at least one key in 99 of
+100 cases.  Lines that share a key are compared by the exact Jaccard similarity of their
+sets, and distributed union-find joins the links.
 
 Lines with the same key are all compared with the same four of them, chosen by different
 orders, and not each with each: the work grows with the lines however large a group is.
@@ -19,26 +19,29 @@ from shoptide.llm.common import WORD, stage
 from shoptide.llm.components import connected_components
 
 SIMILARITY = 0.8
-WINDOW = 12
-# Thai, Japanese and Chinese are written without spaces: every character begins a shingle.
-_DENSE = r"\u0E00-\u0E7F\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}"
-SHINGLE = rf"(?<![^ \t{_DENSE}])(?=([^ \t].{{0,{WINDOW - 1}}}))"
-# The range of hashes is cut into eight bands; a band's key is its first three hashes.
-BAND_STARTS = [(i - 4) << 61 for i in range(8)]
+WINDOW = 5
+# A shorter line is one shingle.
+SHINGLE = rf"(?s)(?=(.{{{WINDOW}}}|\A.{{1,{WINDOW - 1}}}\z))"
+# The range of hashes is cut into eight bands; a band's key is the first three hashes from its start on.
+BAND_STARTS = [(i - 4) << 29 for i in range(8)]
 SMALLEST = 3
 
 
 def shingles(line: Column) -> Column:
     """The distinct hashed shingles of a line."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(F.lower(line), F.lit(SHINGLE), F.lit(1)), lambda x: F.xxhash64(x)))
+    return F.array_distinct(F.transform(F.regexp_extract_all(F.lower(line), F.lit(SHINGLE), F.lit(1)), lambda x: F.hash(x)))
 
 
 def _bands(line: Column) -> Column:
-    """Band keys, from one sorted array in which the starts of the bands stand as marks."""
-    marked = F.sort_array(F.concat(shingles(line), F.array(*[F.lit(b) for b in BAND_STARTS])))
-    keys = lambda s: F.array(*[F.xxhash64(F.lit(i), F.slice(s, F.array_position(s, F.lit(b)).cast("int") + 1, SMALLEST))
-                               for i, b in enumerate(BAND_STARTS)])
-    return F.transform(F.array(marked), keys)[0]
+    """Band keys, from one sorted array in which the starts of the bands stand as marks.
+
+    After the largest hash comes the smallest again, so that short lines have full keys too.
+    """
+    marks, reach = F.array(*[F.lit(b) for b in BAND_STARTS]), SMALLEST + len(BAND_STARTS)
+    marked = F.sort_array(F.concat(shingles(line), marks))
+    key = lambda s, b: F.xxhash64(F.slice(F.array_except(F.slice(s, F.array_position(s, F.lit(b)).cast("int") + 1, reach), marks), 1, SMALLEST))
+    keys = lambda s: F.array_distinct(F.array(*[key(s, b) for b in BAND_STARTS]))
+    return F.transform(F.transform(F.array(marked), lambda s: F.concat(s, F.slice(s, 1, reach))), keys)[0]
 
 
 def _lines(df: DataFrame, doc_id: str, text: str) -> DataFrame:

@@ -197,6 +197,14 @@ def test_line_groups_find_near_copies_and_keep_the_first(spark, empty):
     assert line_dedup.line_groups(empty).count() == 0
 
 
+def test_lines_that_differ_only_within_a_long_word_are_kept(spark):
+    # Invented addresses, code and Lao text: each pair has the same first 12 characters.
+    lines = ["https://www.alpha.org/news/1", "https://www.beta-shop.com/cart", "self.assertEqual(1,a)", "self.assertEqual(99,zz)",
+             "ສະບາຍດີຕອນເຊົ້າທຸກຄົນ", "ສະບາຍດີຕອນເຊິ່ງບໍ່ມີໃຜຮູ້ຈັກ"]
+    df = spark.createDataFrame([(i, x, None, 1) for i, x in enumerate(lines)], DOCS)
+    assert all(r.kept for r in line_dedup.line_groups(df).collect())
+
+
 def test_mix_redistributes_among_siblings_first(spark):
     leaves = [("a", "x", 100), ("a", "y", 1000), ("b", "z", 1000), ("b", None, 1000)]
     found = {(r.d, r.s): r.budget for r in mixing.leaf_budgets(
