@@ -13,6 +13,7 @@ from shoptide.session import scratch_dir
 # Words are what stands between spaces, tabs, line feeds, vertical tabs, form feeds and carriage returns.
 SPACE_RUN = r"[\x20\x09-\x0D]+"
 WORD = r"[^\x20\x09-\x0D]+"
+ROW = "_row"  # tells rows apart that are equal or share a doc_id
 
 
 def stage(df: DataFrame, name: str) -> DataFrame:
@@ -28,6 +29,11 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def numbered(df: DataFrame) -> DataFrame:
+    """A staged copy of the rows with a number of its own for each, in the column ``ROW``."""
+    return stage(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
+
+
 def work_folder(spark: SparkSession, name: str) -> str:
     """A new path under the shared checkpoint folder."""
     sc = spark.sparkContext

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.llm.common import WORD, stage
+from shoptide.llm.common import ROW, WORD, numbered, stage
 from shoptide.llm.components import connected_components
 
 SIMILARITY = 0.8
@@ -45,8 +45,9 @@ def _bands(line: Column) -> Column:
 
 
 def _lines(df: DataFrame, doc_id: str, text: str) -> DataFrame:
-    """Lines with a word: ``doc_id``, ``line_no`` from 0, ``line`` and its hash ``id``."""
-    return (df.select(F.col(f"`{doc_id}`").alias("doc_id"), F.posexplode(F.split(F.col(f"`{text}`"), "\n")).alias("line_no", "line"))
+    """Lines with a word: ``row``, ``doc_id``, ``line_no`` from 0, ``line`` and its hash ``id``."""
+    row = F.col(ROW) if ROW in df.columns else F.monotonically_increasing_id()
+    return (df.select(row.alias("row"), F.col(f"`{doc_id}`").alias("doc_id"), F.posexplode(F.split(F.col(f"`{text}`"), "\n")).alias("line_no", "line"))
             .where(F.col("line").rlike(WORD)).withColumn("id", F.xxhash64("line")))
 
 
@@ -64,9 +65,14 @@ def line_groups(df: DataFrame, similarity: float = SIMILARITY, doc_id: str = "do
     Columns: ``doc_id``, ``line_no`` (from 0), ``first_doc_id``, ``first_line_no`` and
     ``kept``, which is true for the first line by (doc_id, line_no) only; a null doc_id
     comes before all others.  Null, empty and blank texts have no such lines.  Rows that
-    share a doc_id are treated as one document.
+    share a doc_id are documents of their own, in any order.
     """
-    lines = stage(_lines(df, doc_id, text).select("doc_id", "line_no", "id", _bands(F.col("line")).alias("bands")), "lines")
+    return _grouped(df, similarity, doc_id, text).drop("row")
+
+
+def _grouped(df: DataFrame, similarity: float, doc_id: str, text: str) -> DataFrame:
+    """``line_groups`` with each line's ``row``."""
+    lines = stage(_lines(df, doc_id, text).select("row", "doc_id", "line_no", "id", _bands(F.col("line")).alias("bands")), "lines")
     keys = lines.select("id", F.explode("bands").alias("band")).distinct()
     orders = [F.col("id"), -F.shiftright("id", 1), F.xxhash64("id"), F.xxhash64("id", F.lit(1))]
     leaders = keys.groupBy("band").agg(F.count("*").alias("n"), F.array_distinct(F.array(
@@ -81,12 +87,13 @@ def line_groups(df: DataFrame, similarity: float = SIMILARITY, doc_id: str = "do
                  .select("l.id", "l.line").dropDuplicates(["id"]).select("id", shingles(F.col("line")).alias("s")), "line-sets")
 
     groups = connected_components(_verified(pairs, sets, similarity))
-    named = lines.select("doc_id", "line_no", "id").join(groups, F.col("id") == F.col("node"), "left").select(
-        "doc_id", "line_no", F.coalesce("component", "id").alias("group"))
-    first = named.groupBy("group").agg(F.min(place).alias("first"))
+    named = lines.select("row", "doc_id", "line_no", "id").join(groups, F.col("id") == F.col("node"), "left").select(
+        "row", "doc_id", "line_no", F.coalesce("component", "id").alias("group"))
+    order = F.struct("doc_id", "row", "line_no")
+    first = named.groupBy("group").agg(F.min(order).alias("first"))
     return named.join(first, "group").select(
-        "doc_id", "line_no", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"),
-        F.struct("doc_id", "line_no").eqNullSafe(F.col("first")).alias("kept"))
+        "row", "doc_id", "line_no", F.col("first.doc_id").alias("first_doc_id"), F.col("first.line_no").alias("first_line_no"),
+        order.eqNullSafe(F.col("first")).alias("kept"))
 
 
 def drop_repeated_lines(df: DataFrame, similarity: float = SIMILARITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
@@ -94,8 +101,9 @@ def drop_repeated_lines(df: DataFrame, similarity: float = SIMILARITY, doc_id: s
 
     Blank lines stay.  Every row and all other columns are kept, also where no line is left.
     """
-    gone = (line_groups(df, similarity, doc_id, text).where("not kept").groupBy("doc_id")
-            .agg(F.collect_set("line_no").alias("_gone")).withColumnRenamed("doc_id", "_doc"))
+    rows = numbered(df)
+    gone = (_grouped(rows, similarity, doc_id, text).where("not kept").groupBy("row")
+            .agg(F.collect_set("line_no").alias("_gone")))
     lines = F.split(F.col(f"`{text}`"), "\n")
 
     def left(x):
@@ -103,5 +111,5 @@ def drop_repeated_lines(df: DataFrame, similarity: float = SIMILARITY, doc_id: s
         return F.array_join(F.transform(places, lambda i: F.get(x, i)), "\n")
 
     cut = F.when(F.col("_gone").isNull(), F.col(f"`{text}`")).otherwise(F.transform(F.array(lines), left)[0])
-    return df.join(gone, F.col(f"`{doc_id}`").eqNullSafe(F.col("_doc")), "left").select(
+    return rows.join(gone, F.col(ROW) == F.col("row"), "left").select(
         *[cut.alias(c) if c == text else F.col(f"`{c}`") for c in df.columns])

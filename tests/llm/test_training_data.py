@@ -205,6 +205,16 @@ def test_lines_that_differ_only_within_a_long_word_are_kept(spark):
     assert all(r.kept for r in line_dedup.line_groups(df).collect())
 
 
+def test_lines_are_removed_only_from_the_row_that_repeats_them(spark):
+    a, b, c, d = (sentence(i, 30) for i in range(50, 54))
+    texts = [f"{a}\n{b}", f"{c}\n{b}", f"{d}\n{sentence(54, 30)}", f"{a}\n{b}"]
+    for doc_id in (None, 7):
+        df = spark.createDataFrame([(doc_id, t, None, 1) for t in texts], DOCS)
+        left = [r.text for r in line_dedup.drop_repeated_lines(df).collect()]
+        assert sorted(x for t in left for x in t.split("\n") if x) == sorted({x for t in texts for x in t.split("\n")})
+        assert len(left) == 4
+
+
 def test_mix_redistributes_among_siblings_first(spark):
     leaves = [("a", "x", 100), ("a", "y", 1000), ("b", "z", 1000), ("b", None, 1000)]
     found = {(r.d, r.s): r.budget for r in mixing.leaf_budgets(
