@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.llm.common import stage
+from shoptide.llm.common import ROW, numbered, stage
 from shoptide.llm.components import connected_components
 
 SEED = 42
@@ -95,6 +95,28 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
+def _classes(distinct: DataFrame, distance: int) -> DataFrame:
+    """``bits`` and ``first`` of the distinct fingerprints with the ``class`` that links join them to."""
+    linked = connected_components(near_pairs(distinct.select("bits"), distance))
+    return distinct.join(linked, F.col("bits") == F.col("node"), "left").select(
+        "bits", "first", F.coalesce("component", "bits").alias("class"))
+
+
+def drop_near_duplicates(df: DataFrame, shingle: int = 3, distance: int = 3,
+                         doc_id: str = "doc_id", text: str = "text") -> DataFrame:
+    """``df`` with exactly one row of each group of near duplicates: that of the smallest doc_id.
+
+    A null doc_id comes after all others; of rows that share a doc_id any one may stay.
+    """
+    rows = numbered(df)
+    marks = fingerprints(rows, shingle, ROW, text).select(F.col("doc_id").alias(ROW), "bits")
+    named = marks.join(rows.select(ROW, F.col(f"`{doc_id}`").alias("doc_id")), ROW)
+    place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
+    distinct = stage(named.groupBy("bits").agg(F.min(place).alias("first")), "fingerprints")
+    kept = _classes(distinct, distance).groupBy("class").agg(F.min("first").alias("first")).select(f"first.{ROW}")
+    return rows.join(kept, ROW, "left_semi").select(*[F.col(f"`{c}`") for c in df.columns])
+
+
 def near_duplicates(df: DataFrame, shingle: int = 3, distance: int = 3,
                     doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Each document's ``fingerprint`` (16 hex digits) and ``component_id``.
@@ -106,10 +128,7 @@ def near_duplicates(df: DataFrame, shingle: int = 3, distance: int = 3,
     it has no other.  Repeated rows come back repeated.
     """
     marks = stage(fingerprints(df, shingle, doc_id, text), "fingerprints")
-    distinct = marks.groupBy("bits").agg(F.min("doc_id").alias("first"))
-    linked = connected_components(near_pairs(distinct.select("bits"), distance))
-    classes = distinct.join(linked, F.col("bits") == F.col("node"), "left").select(
-        "bits", "first", F.coalesce("component", "bits").alias("class"))
+    classes = _classes(marks.groupBy("bits").agg(F.min("doc_id").alias("first")), distance)
     smallest = classes.groupBy("class").agg(F.min("first").alias("component_id"))
     named = classes.select("bits", "class").join(smallest, "class").select("bits", "component_id")
     return marks.join(named, "bits").select("doc_id", F.lower(F.lpad(F.hex("bits"), 16, "0")).alias("fingerprint"),

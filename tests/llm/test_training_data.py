@@ -215,6 +215,14 @@ def test_lines_are_removed_only_from_the_row_that_repeats_them(spark):
         assert len(left) == 4
 
 
+def test_one_row_of_each_group_of_near_duplicates_stays(spark, empty):
+    a, b, c = (sentence(i, 60) for i in range(60, 63))
+    rows = [(None, a, None, 1), (None, b, None, 1), (None, b, None, 2), (3, c, None, 1), (3, c, None, 2), (2, c, None, 3), (None, c, None, 4)]
+    left = simhash.drop_near_duplicates(spark.createDataFrame(rows, DOCS)).collect()
+    assert Counter((r.doc_id, r.text) for r in left) == Counter([(None, a), (None, b), (2, c)])
+    assert simhash.drop_near_duplicates(empty).count() == 0
+
+
 def test_mix_redistributes_among_siblings_first(spark):
     leaves = [("a", "x", 100), ("a", "y", 1000), ("b", "z", 1000), ("b", None, 1000)]
     found = {(r.d, r.s): r.budget for r in mixing.leaf_budgets(
