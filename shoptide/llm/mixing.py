@@ -18,28 +18,33 @@ BUCKETS = 4096  # slices of a leaf's seeded order; only one of them is sorted ro
 MAX_BROADCAST_LEAVES = 100_000
 
 
-def share_out(nodes: DataFrame, parent: list[str], budget: str, weight: str, room: str, into: str) -> DataFrame:
-    """Adds ``into``: each node's part of its parent's ``budget``, by ``weight``, at most its ``room``.
+def share_out(nodes: DataFrame, parent: list[str], budget: str, weight: str, least: str, room: str, into: str) -> DataFrame:
+    """Adds ``into``: each node's part of its parent's ``budget``, by ``weight``, at least ``least`` and at most ``room``.
 
-    Nodes whose room is used up for their weight fill first; the others share what is
-    left.  Nodes without weight get nothing.
+    All siblings get the same amount for each unit of weight, but for those that reach a
+    bound.  Nodes without weight get only their ``least``.
     """
-    ratio = F.when(F.col(weight) > 0, F.col(room) / F.col(weight))
+    # As the amount for a unit of weight rises, a node leaves its lower bound at one amount and
+    # reaches its upper bound at another; in between, its part grows by its weight.
+    w = F.when(F.col(weight) > 0, F.col(weight))
+    turn = lambda bound, sign: F.struct(F.coalesce(F.col(bound) / w, F.lit(0.0)).alias("at"), F.coalesce(w * sign, F.lit(0.0)).alias("slope"),
+                                        F.when(w.isNull(), 0.0).otherwise(F.col(bound) * -sign).alias("fixed"))
     siblings = Window.partitionBy(*parent)
-    fuller = siblings.orderBy(F.col("_ratio").asc_nulls_last())
-    full = F.col("_room_below") + F.col("_ratio") * (F.col("_weight_all") - F.col("_weight_below")) <= F.col(budget)
-    given = F.when(F.col("_full"), F.col(room)).otherwise(
-        (F.col(budget) - F.coalesce(F.sum(F.when(F.col("_full"), F.col(room))).over(siblings), F.lit(0)))
-        * F.col(weight) / F.sum(F.when(~F.col("_full"), F.col(weight))).over(siblings))
-    before = fuller.rangeBetween(Window.unboundedPreceding, Window.currentRow)
-    return (nodes.withColumn("_ratio", ratio)
-            .withColumn("_weight_all", F.sum(weight).over(siblings))
-            # Nodes of the same ratio fill together: all of them count as below, and add nothing above.
-            .withColumn("_weight_below", F.sum(weight).over(before))
-            .withColumn("_room_below", F.sum(F.when(F.col(weight) > 0, F.col(room)).otherwise(0)).over(before))
-            .withColumn("_full", F.coalesce(full, F.lit(False)))
-            .withColumn(into, F.when(F.col(weight) > 0, given).otherwise(F.lit(0.0)))
-            .drop("_ratio", "_weight_all", "_weight_below", "_room_below", "_full"))
+    upto = siblings.orderBy("_turn.at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    spent = F.col("_least_all") + F.col("_fixed") + F.col("_slope") * F.col("_turn.at")
+    amount = (F.when(F.col("_last").isNull(), 0.0)
+              .when(F.col("_last.slope") > 1e-9 * F.col("_weight_all"),
+                    (F.col(budget) - F.col("_least_all") - F.col("_last.fixed")) / F.col("_last.slope"))
+              .otherwise(F.col("_last.at")))
+    given = F.greatest(F.col(least), F.least(F.col(room), amount * w))
+    return (nodes.select("*", F.posexplode(F.array(turn(least, 1.0), turn(room, -1.0))).alias("_side", "_turn"))
+            .withColumn("_least_all", F.sum(F.when(F.col("_side") == 0, F.col(least))).over(siblings))
+            .withColumn("_weight_all", F.sum(F.when(F.col("_side") == 0, F.col(weight))).over(siblings))
+            .withColumn("_slope", F.sum("_turn.slope").over(upto)).withColumn("_fixed", F.sum("_turn.fixed").over(upto))
+            .withColumn("_last", F.max(F.when(spent <= F.col(budget), F.struct(
+                F.col("_turn.at").alias("at"), F.col("_slope").alias("slope"), F.col("_fixed").alias("fixed")))).over(siblings))
+            .where("_side = 0").withColumn(into, F.when(w.isNull(), F.col(least)).otherwise(given))
+            .drop("_side", "_turn", "_least_all", "_weight_all", "_slope", "_fixed", "_last"))
 
 
 def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[str, float]], total: Column,
@@ -47,12 +52,12 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
     """Adds ``budget`` to ``leaves`` (the levels and ``tokens``).
 
     ``weights`` has, by level, the weight of a category among its siblings; others weigh
-    1.  ``total`` may use ``tokens``, the size of the corpus.  Every leaf first gets
-    ``min_epochs`` of its own tokens, and the rest is shared out.
+    1.  ``total`` may use ``tokens``, the size of the corpus.  All of it is shared out by
+    weight, but every leaf gets ``min_epochs`` of its own tokens at least.
     """
     corpus = leaves.agg(F.coalesce(F.sum("tokens"), F.lit(0)).alias("tokens")).select(
-        (total - F.col("tokens") * min_epochs).cast("double").alias("total")).first()["total"]
-    table = leaves.withColumn("_b0", F.lit(max(0.0, corpus)))
+        F.greatest(total.cast("double"), (F.col("tokens") * min_epochs).cast("double")).alias("total")).first()["total"]
+    table = leaves.withColumn("_b0", F.lit(corpus))
     for depth, level in enumerate(levels):
         path = levels[:depth + 1]
         given = weights.get(level) or {}
@@ -60,11 +65,11 @@ def leaf_budgets(leaves: DataFrame, levels: list[str], weights: dict[str, dict[s
         for value, weight in given.items():
             chosen = F.when(F.col(level) == value, F.lit(float(weight))).otherwise(chosen)
         nodes = table.groupBy(*path, f"_b{depth}").agg(
-            (F.sum("tokens") * float(max_epochs - min_epochs)).cast("double").alias("_room")).withColumn("_w", chosen)
-        shared = share_out(nodes, [*path[:-1], f"_b{depth}"], f"_b{depth}", "_w", "_room", f"_b{depth + 1}")
+            (F.sum("tokens") * float(min_epochs)).alias("_least"), (F.sum("tokens") * float(max_epochs)).alias("_room")).withColumn("_w", chosen)
+        shared = share_out(nodes, [*path[:-1], f"_b{depth}"], f"_b{depth}", "_w", "_least", "_room", f"_b{depth + 1}")
         same = [F.col(f"l.{c}").eqNullSafe(F.col(f"r.{c}")) for c in path]
         table = table.alias("l").join(shared.alias("r"), same).select("l.*", f"r._b{depth + 1}")
-    return table.select(*levels, "tokens", (F.col(f"_b{len(levels)}") + F.col("tokens") * min_epochs).alias("budget"))
+    return table.select(*levels, "tokens", F.col(f"_b{len(levels)}").alias("budget"))
 
 
 def mix(df: DataFrame, levels: list[str], tokens: str, weights: dict[str, dict[str, float]], total: Column,
@@ -90,7 +95,7 @@ def mix(df: DataFrame, levels: list[str], tokens: str, weights: dict[str, dict[s
     plan = leaf_budgets(leaves, own, by_level, total, max_epochs, min_epochs).select(
         *own, F.floor(F.coalesce(F.col("budget") / F.nullif(F.col("tokens"), F.lit(0)), F.lit(0)) + 1e-9).alias("_whole"),
         "budget", "tokens")
-    plan = stage(plan.select(*own, "_whole", (F.col("budget") - F.col("_whole") * F.col("tokens")).alias("_rest")),
+    plan = stage(plan.select(*own, "_whole", F.greatest(F.col("budget") - F.col("_whole") * F.col("tokens"), F.lit(0.0)).alias("_rest")),
                  "mix-plan")
 
     def same(left, right):

@@ -231,6 +231,15 @@ def test_mix_redistributes_among_siblings_first(spark):
     assert found == pytest.approx({("a", "x"): 100, ("a", "y"): 500, ("b", "z"): 300, ("b", None): 300})
 
 
+def test_mix_counts_what_every_leaf_has_already(spark):
+    leaves = spark.createDataFrame([("crawl", 700), ("books", 200), ("news", 100)], "d string, tokens long")
+    weights = {"d": {"crawl": 0.4, "books": 0.3, "news": 0.3}}
+    budgets = lambda total: {r.d: r.budget for r in mixing.leaf_budgets(leaves, ["d"], weights, F.lit(total), max_epochs=4, min_epochs=1).collect()}
+    assert budgets(1250) == pytest.approx({"crawl": 700, "books": 275, "news": 275})
+    assert budgets(500) == pytest.approx({"crawl": 700, "books": 200, "news": 100})
+    assert budgets(9000) == pytest.approx({"crawl": 2800, "books": 800, "news": 400})
+
+
 def test_mix_repeats_small_leaves_and_takes_a_prefix_of_large_ones(spark, empty):
     rows = [(i, "t", "en" if i < 900 else None, 10) for i in range(1000)]
     df = spark.createDataFrame(rows, DOCS)
