@@ -13,13 +13,20 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 ROUNDS = 8  # even, so that the halves end where they began
+# Digits after the country code, where all numbers of a country have as many.
+NATIONAL_DIGITS = {"1": 10, "7": 10, "31": 9, "33": 9, "34": 9, "41": 9, "44": 10, "48": 9, "61": 9, "91": 10}
 PATTERNS = {
     "email": r"(?<![\p{L}\d._%+-])[\p{L}\d._%+-]++@[\p{L}\d-]+(?:\.[\p{L}\d-]+)*\.\p{L}{2,}",
     "secret": r"(?<![\p{L}\d])[0-9a-fA-F]{32,64}(?![\p{L}\d])",
-    "phone": r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)",
+    "phone": "|".join([*[rf"\+{code}(?: ?\(0\))?(?:[ .()-]{{0,2}}\d){{{n}}}(?!\d)" for code, n in NATIONAL_DIGITS.items()],
+                       r"\+\d{1,3}[ .-]?\(?\d{2,4}\)?(?:[ .-]?\d{2,4}){2,3}(?!\d)"]),
     "ip": r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)",
     "date": r"(?<![\d./-])(?:\d{4}-\d{2}-\d{2}|\d{2}\.\d{2}\.\d{4}|\d{2}/\d{2}/\d{4})(?![\d/-])",
-    "card": r"(?<![\d.-])\d(?:[ -]?\d){12,18}(?!\d)",
+    # Unbroken, or in the groups printed on cards, so that a number beside it stays outside.
+    "card": r"(?<!\d)(?<!\d[.-])(?:\d{13,19}|\d{4}(?: \d{4}){3}|\d{4}(?:-\d{4}){3}|\d{4} \d{6} \d{4,5}|\d{4}-\d{6}-\d{4,5})(?!\d)",
+    # (706) 555-3138, 706-555-3138; 01 23 45 67 89; 020 7946 0958, 030/1234567
+    "national phone": r"(?<!\d)(?<!\d[./-])(?:\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}"
+                      r"|0\d(?:[ .-]\d{2}){4}|\(?0\d{2,4}\)?[ /-]\d{3,4}[ -]?\d{3,4})(?![./-]?\d)",
 }
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 DATE_FORMATS = ["yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy"]
@@ -120,6 +127,7 @@ def pseudonym(value: Column, key: Column) -> Column:
             .when(whole("ip"), _ip(value, key))
             .when(whole("date"), _date(value, key))
             .when(whole("card"), _card(value, key))
+            .when(whole("national phone"), _tail_kept(value, r"^\(?\d", key, at_start=True))
             .when(whole("secret"), _permute_text(value, key, letters=6)))
 
 

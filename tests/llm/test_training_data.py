@@ -179,6 +179,18 @@ def test_pseudonyms_keep_format_and_link_equal_values(spark, empty):
     assert pii.pseudonymise(empty, "k").count() == 0
 
 
+def test_numbers_beside_cards_and_phones_stay_outside(spark):
+    # Invented card and phone numbers.
+    card, phone = "4539578763621486", "+1 706 555 3138"
+    texts = [f"card {card} 12/27", f"no 12 {card}", "4539 5787 6362 1486 123", f"call {phone} 2024", f"call {phone}", "call (706) 555-3138 now",
+             "706-555-3138", "01 23 45 67 89", "020 7946 0958"]
+    df = spark.createDataFrame([(i, t, None, 1) for i, t in enumerate(texts)], DOCS)
+    new = [r.text for r in sorted(pii.pseudonymise(df, "k").collect())]
+    assert all(re.sub(r"\d", "9", a) == re.sub(r"\d", "9", b) and a != b for a, b in zip(new, texts))
+    assert new[0].endswith(" 12/27") and new[1].startswith("no 12 ") and new[2].endswith(" 123")
+    assert new[0][5:21] == new[1][6:] and new[3] == f"{new[4]} 2024"
+
+
 def test_pseudonyms_are_a_permutation(spark):
     values = spark.range(1000).select(F.format_string("10.0.%d.%d", (F.col("id") / 256).cast("int"), F.col("id") % 256).alias("v"))
     assert values.select(pii.pseudonym(F.col("v"), F.lit("k")).alias("p")).distinct().count() == 1000
