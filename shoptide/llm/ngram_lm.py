@@ -1,14 +1,16 @@
 """Scoring documents with a word-pair language model held in Elias-Fano tries.
 
 The corpus is cut into blocks of about a million words.  A block sends each of its
-distinct words and word pairs once, with its count in the training documents, to the
-shard that keeps the pair's first word.  A shard merges the counts of all blocks into a
-trie: sorted words, sorted contexts and, for each context, its successors, all as
-Elias-Fano coded monotone sequences in one memory-mapped file, with a quantised smoothed
-probability for each pair.  It answers every block's pairs by searching among the
-successors of their context, and the blocks add up the scores of their documents.
-
-However common a word or pair is, each block sends it once.
+distinct words and word pairs once, with its count in the training documents, to a shard
+chosen by the hash of the word or of both words.  A shard merges the counts of all blocks
+into a trie: sorted words, sorted contexts and, for each context, its successors, all as
+Elias-Fano coded monotone sequences in one memory-mapped file, with a quantised count for
+each pair.  It answers every block's pairs by searching among the successors of their
+context.  The successors of a context are spread over all shards, so each shard also sends
+how many it has to the shard of the context's word, which adds them up.  The blocks turn
+counts into probabilities and add up the scores of their documents.
+
+However common a word or pair is, each block sends it once, and no shard holds all pairs of a word.
 """
 
 from __future__ import annotations
@@ -31,7 +33,7 @@ BLOCK_WORDS = 1 << 20
 SHARD_WORDS = 1 << 21   # words of the corpus for each shard
 END = b"\n"             # closes a document and opens the next; no word can equal it
 DISCOUNT = 0.75         # taken from each pair's count and given to unseen pairs
-STEP = 1 / 32           # of a quantised log10 probability
+STEP = 1 / 32           # of a quantised log10 count
 ADDED = 0.1             # added to each word's count
 
 
@@ -88,7 +90,7 @@ class EliasFano:
 
 
 class Trie:
-    """Successors of contexts with quantised probabilities, in one memory-mapped file."""
+    """Successors of contexts with quantised counts, in one memory-mapped file."""
 
     def __init__(self, contexts: np.ndarray, words: np.ndarray, counts: np.ndarray, file):
         def keep(array):
@@ -104,33 +106,32 @@ class Trie:
         keys, pair = np.unique(context.astype(np.uint64) * self.width + word.astype(np.uint64), return_inverse=True)
         count = np.bincount(pair, weights=counts, minlength=len(keys))
         owner = (keys // self.width).astype(np.int64)
-        total = np.bincount(owner, weights=count, minlength=len(known))
         self.words, self.contexts, self.pairs = (EliasFano(x, keep) for x in (vocabulary, known, keys))
-        self.codes = keep(quantise((count - DISCOUNT) / total[owner]))
-        self.unseen = keep(quantise(DISCOUNT * np.bincount(owner, minlength=len(known)) / total))
+        self.codes = keep(quantise(count - DISCOUNT))
+        self.successors = known, np.bincount(owner, minlength=len(known))
 
-    def look_up(self, contexts: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Codes of each pair's own probability and of its context's share for unseen pairs."""
+    def look_up(self, contexts: np.ndarray, words: np.ndarray) -> np.ndarray:
+        """Codes of each pair's discounted count."""
         context, word = self.contexts.find(contexts), self.words.find(words)
         both = (context >= 0) & (word >= 0)
         pair = np.full(len(words), -1, np.int64)
         pair[both] = self.pairs.find(context[both].astype(np.uint64) * self.width + word[both].astype(np.uint64))
-        own, unseen = np.full(len(words), 255, np.uint8), np.zeros(len(words), np.uint8)
+        own = np.full(len(words), 255, np.uint8)
         own[pair >= 0] = self.codes[pair[pair >= 0]]
-        unseen[context >= 0] = self.unseen[context[context >= 0]]
-        return own, unseen
+        return own
 
 
-def quantise(share: np.ndarray) -> np.ndarray:
-    """One byte for a probability, rounded down so that sums stay below one; 255 is none."""
-    return np.minimum(np.ceil(-np.log10(share) / STEP - 1e-9), 254).astype(np.uint8)
+def quantise(count: np.ndarray) -> np.ndarray:
+    """One byte for a discounted count, rounded down so that sums of shares stay below one; 255 is none."""
+    return np.minimum(np.floor(np.log10(count / (1 - DISCOUNT)) / STEP + 1e-9), 254).astype(np.uint8)
 
 
-_PROBABILITY = np.append(10.0 ** (-STEP * np.arange(255)), 0.0)
+_COUNT = np.append((1 - DISCOUNT) * 10.0 ** (STEP * np.arange(255)), 0.0)
 
 _STREAM = "block long, doc_ids array<long>, sizes array<int>, held_out array<boolean>, ids binary, words binary"
 _COUNTS = "shard int, block long, kind int, contexts binary, words binary, counts binary"
-_ANSWERS = "shard int, block long, kind int, own binary, unseen binary, total long, different long"
+# Rows of kind 3 have no block: they carry a shard's numbers of successors (``own``) of the words in ``words``.
+_ANSWERS = "shard int, block long, kind int, words binary, own binary, successors binary, total long, different long"
 
 
 def _streams(df: DataFrame, doc_id: str, text: str) -> DataFrame:
@@ -178,39 +179,48 @@ def _pairs(ids: np.ndarray, sizes: np.ndarray, n_words: int, end: int) -> tuple[
     return np.unique(previous * n_words + ids, return_inverse=True)
 
 
-def _open(row: dict) -> tuple:
+def _open(row: dict, paired: bool = True) -> tuple:
     ids, words = np.frombuffer(row["ids"], np.uint32).astype(np.int64), np.frombuffer(row["words"], np.uint64)
     sizes = np.array(row["sizes"], np.int64)
     end = int(ids[sizes[0] - 1])
-    return ids, words, sizes, np.array(row["held_out"], bool), _pairs(ids, sizes, len(words), end)
+    return ids, words, sizes, np.array(row["held_out"], bool), _pairs(ids, sizes, len(words), end) if paired else None
 
 
 def _shard_of(hashes: np.ndarray, shards: int) -> np.ndarray:
     return ((hashes >> np.uint64(32)) * np.uint64(shards) >> np.uint64(32)).astype(np.int32)
 
 
-def _requests(streams: DataFrame, shards: int) -> DataFrame:
-    """Distinct words (kind 1) and pairs (kind 2) of each block by shard, with their training counts."""
+def _pair_shard(first: np.ndarray, second: np.ndarray, shards: int) -> np.ndarray:
+    return _shard_of((first * np.uint64(0x9E3779B97F4A7C15) ^ second) * np.uint64(0xC2B2AE3D27D4EB4F), shards)
+
+
+def _by_shard(shard: np.ndarray, shards: int):
+    """Each shard that has elements, with their places."""
+    order = np.argsort(shard, kind="stable")
+    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
+    return [(s, order[cuts[s]:cuts[s + 1]]) for s in np.flatnonzero(np.diff(cuts)).tolist()]
+
+
+def _requests(streams: DataFrame, shards: int, kind: int) -> DataFrame:
+    """Distinct words (kind 1) or pairs (kind 2) of each block by shard, with their training counts."""
     def rows(it):
         for batch in it:
             for row in batch.to_pylist():
-                ids, words, sizes, held_out, (pairs, which) = _open(row)
+                ids, words, sizes, held_out, paired = _open(row, kind == 2)
                 learn = np.repeat(~held_out, sizes).astype(np.float64)
-                single = np.bincount(ids, weights=learn, minlength=len(words))
-                double = np.bincount(which, weights=learn, minlength=len(pairs))
-                first, second = words[pairs // len(words)], words[pairs % len(words)]
-                for kind, key, parts in ((1, words, (words[:0], words, single)), (2, first, (first, second, double))):
-                    shard = _shard_of(key, shards)
-                    order = np.argsort(shard, kind="stable")
-                    cuts = np.searchsorted(shard[order], np.arange(shards + 1))
-                    for s in np.flatnonzero(np.diff(cuts)).tolist():
-                        take = order[cuts[s]:cuts[s + 1]]
-                        context, word, count = parts
-                        yield pa.RecordBatch.from_pylist([{
-                            "shard": s, "block": row["block"], "kind": kind,
-                            "contexts": context[take].tobytes() if kind == 2 else b"",
-                            "words": word[take].tobytes(), "counts": count[take].astype(np.uint32).tobytes()}],
-                            schema=_COUNTS_ARROW)
+                if kind == 1:
+                    home, context, word = _shard_of(words, shards), words[:0], words
+                    count = np.bincount(ids, weights=learn, minlength=len(words))
+                else:
+                    pairs, which = paired
+                    context, word = words[pairs // len(words)], words[pairs % len(words)]
+                    home, count = _pair_shard(context, word, shards), np.bincount(which, weights=learn, minlength=len(pairs))
+                for s, take in _by_shard(home, shards):
+                    yield pa.RecordBatch.from_pylist([{
+                        "shard": s, "block": row["block"], "kind": kind,
+                        "contexts": context[take].tobytes() if kind == 2 else b"",
+                        "words": word[take].tobytes(), "counts": count[take].astype(np.uint32).tobytes()}],
+                        schema=_COUNTS_ARROW)
 
     return streams.mapInArrow(rows, _COUNTS)
 
@@ -219,25 +229,41 @@ _COUNTS_ARROW = pa.schema([("shard", pa.int32()), ("block", pa.int64()), ("kind"
                            ("contexts", pa.binary()), ("words", pa.binary()), ("counts", pa.binary())])
 
 
-def _answer(found: pd.DataFrame) -> pd.DataFrame:
-    """Merges the counts of one shard and kind and answers every block in the order it asked."""
-    read = lambda column, kind: [np.frombuffer(x, kind) for x in found[column]]
-    words, counts = read("words", np.uint64), read("counts", np.uint32)
-    every, n = np.concatenate(words), np.concatenate(counts)
-    seen = n > 0
-    out = found[["shard", "block", "kind"]].assign(unseen=b"", total=0, different=0)
-    if found["kind"].iloc[0] == 1:
-        known, which = np.unique(every, return_inverse=True)
-        total = np.bincount(which, weights=n, minlength=len(known)).astype(np.int64)
-        out["own"] = [total[x].tobytes() for x in np.split(which, np.cumsum([len(w) for w in words])[:-1])]
-        out.loc[out.index[0], ["total", "different"]] = int(total.sum()), int(np.count_nonzero(total))
-        return out
-    contexts = read("contexts", np.uint64)
-    with tempfile.TemporaryFile() as file:
-        trie = Trie(np.concatenate(contexts)[seen], every[seen], n[seen], file)
-        answers = [trie.look_up(c, w) for c, w in zip(contexts, words)]
-    out["own"] = [own.tobytes() for own, _ in answers]
-    out["unseen"] = [unseen.tobytes() for _, unseen in answers]
+def _merge_pairs(shards: int):
+    def answer(found: pd.DataFrame) -> pd.DataFrame:
+        """Merges the pair counts of one shard, answers every block in the order it asked, and counts successors."""
+        contexts, words, counts = ([np.frombuffer(x, kind) for x in found[column]] for column, kind in (
+            ("contexts", np.uint64), ("words", np.uint64), ("counts", np.uint32)))
+        n = np.concatenate(counts)
+        seen = n > 0
+        with tempfile.TemporaryFile() as file:
+            trie = Trie(np.concatenate(contexts)[seen], np.concatenate(words)[seen], n[seen], file)
+            own = [trie.look_up(c, w).tobytes() for c, w in zip(contexts, words)]
+        known, successors = trie.successors
+        parts = [(s, None, 3, known[at].tobytes(), successors[at].astype(np.uint32).tobytes())
+                 for s, at in _by_shard(_shard_of(known, shards), shards)]
+        rows = [(s, b, 2, b"", o) for s, b, o in zip(found["shard"], found["block"], own)] + parts
+        out = pd.DataFrame(rows, columns=["shard", "block", "kind", "words", "own"]).astype({"block": "Int64"})
+        return out.assign(successors=b"", total=0, different=0)
+
+    return answer
+
+
+def _merge_words(found: pd.DataFrame, parts: pd.DataFrame) -> pd.DataFrame:
+    """Merges the word counts of one shard and the numbers of successors, and answers every block."""
+    if not len(found):
+        return pd.DataFrame(columns=["shard", "block", "kind", "words", "own", "successors", "total", "different"])
+    words = [np.frombuffer(x, np.uint64) for x in found["words"]]
+    known, which = np.unique(np.concatenate(words), return_inverse=True)
+    total = np.bincount(which, weights=np.concatenate([np.frombuffer(x, np.uint32) for x in found["counts"]]),
+                        minlength=len(known)).astype(np.int64)
+    successors = np.zeros(len(known), np.uint32)
+    for context, n in zip(parts["words"], parts["own"]):
+        successors[np.searchsorted(known, np.frombuffer(context, np.uint64))] += np.frombuffer(n, np.uint32)
+    asked = np.split(which, np.cumsum([len(w) for w in words])[:-1])
+    out = found[["shard", "block", "kind"]].assign(words=b"", total=0, different=0)
+    out["own"], out["successors"] = [total[x].tobytes() for x in asked], [successors[x].tobytes() for x in asked]
+    out.loc[out.index[0], ["total", "different"]] = int(total.sum()), int(np.count_nonzero(total))
     return out
 
 
@@ -254,8 +280,11 @@ def score(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFram
     streams = stage(_streams(df, doc_id, text), "word-streams")
     size = streams.select(F.aggregate("sizes", F.lit(0).cast("long"), lambda a, x: a + x).alias("n")).agg(F.sum("n")).first()[0]
     shards = (size or 0) // SHARD_WORDS + 1
-    answers = stage(_requests(streams, shards).groupBy("shard", "kind").applyInPandas(_answer, _ANSWERS), "answers")
-    totals = answers.agg(F.sum("total").alias("n"), F.sum("different").alias("v")).first()
+    of_pairs = stage(_requests(streams, shards, 2).groupBy("shard").applyInPandas(_merge_pairs(shards), _ANSWERS), "pair-answers")
+    of_words = stage(_requests(streams, shards, 1).groupBy("shard").cogroup(of_pairs.where("kind = 3").groupBy("shard"))
+                     .applyInPandas(_merge_words, _ANSWERS), "word-answers")
+    answers = of_words.union(of_pairs.where("kind = 2")).select("block", "shard", "kind", "own", "successors")
+    totals = of_words.agg(F.sum("total").alias("n"), F.sum("different").alias("v")).first()
     n, v = totals["n"] or 0, totals["v"] or 0
 
     def add_up(stream: pd.DataFrame, answers: pd.DataFrame) -> pd.DataFrame:
@@ -263,18 +292,20 @@ def score(df: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFram
             return pd.DataFrame(columns=["doc_id"])
         row = stream.iloc[0]
         ids, words, sizes, held_out, (pairs, which) = _open(row)
-        singles, own, unseen = np.zeros(len(words), np.int64), np.zeros(len(pairs), np.uint8), np.zeros(len(pairs), np.uint8)
-        homes = {1: _shard_of(words, shards), 2: _shard_of(words[pairs // len(words)], shards)}
-        places = {kind: np.split(order := np.argsort(home, kind="stable"), np.searchsorted(home[order], np.arange(1, shards)))
-                  for kind, home in homes.items()}
-        for shard, kind, a, b in zip(answers["shard"], answers["kind"], answers["own"], answers["unseen"]):
+        singles, successors, own = np.zeros(len(words), np.int64), np.zeros(len(words), np.uint32), np.zeros(len(pairs), np.uint8)
+        first, second = pairs // len(words), pairs % len(words)
+        places = {1: dict(_by_shard(_shard_of(words, shards), shards)),
+                  2: dict(_by_shard(_pair_shard(words[first], words[second], shards), shards))}
+        for shard, kind, a, b in zip(answers["shard"], answers["kind"], answers["own"], answers["successors"]):
             at = places[kind][shard]
             if kind == 1:
-                singles[at] = np.frombuffer(a, np.int64)
+                singles[at], successors[at] = np.frombuffer(a, np.int64), np.frombuffer(b, np.uint32)
             else:
-                own[at], unseen[at] = np.frombuffer(a, np.uint8), np.frombuffer(b, np.uint8)
+                own[at] = np.frombuffer(a, np.uint8)
         base = (singles + ADDED) / (n + ADDED * (v + 1))
-        smooth = _PROBABILITY[own] + _PROBABILITY[unseen] * base[pairs % len(words)]
+        # A word is followed by another, or by the end mark, as often as it occurs.
+        total = np.maximum(singles, 1)[first]
+        smooth = np.where(singles[first] > 0, (_COUNT[own] + DISCOUNT * successors[first] * base[second]) / total, base[second])
         starts = np.cumsum(sizes) - sizes
         sums = lambda per_word: np.add.reduceat(per_word, starts)
         return pd.DataFrame({

@@ -313,6 +313,21 @@ def test_language_model_equals_its_formula_and_beats_single_words(docs, empty):
     assert gain > 0 and ngram_lm.score(empty).count() == 0
 
 
+def test_pairs_of_a_common_word_are_spread_over_the_shards(spark):
+    # A made-up text in which one word comes before every other.
+    text = " ".join(f"the w{i}" for i in range(4000))
+    streams = ngram_lm._streams(spark.createDataFrame([(1, text, None, 1)], DOCS), "doc_id", "text")
+    sizes = [len(r.words) // 8 for r in ngram_lm._requests(streams, 8, 2).collect()]
+    assert len(sizes) == 8 and max(sizes) < 1.3 * sum(sizes) / 8
+
+
+def test_language_model_is_the_same_in_many_shards(docs, monkeypatch):
+    one = {r.doc_id: r for r in ngram_lm.score(docs).collect()}
+    monkeypatch.setattr(ngram_lm, "SHARD_WORDS", 1000)
+    for r in ngram_lm.score(docs).collect():
+        assert r.score == pytest.approx(one[r.doc_id].score) and r.base_score == pytest.approx(one[r.doc_id].base_score)
+
+
 def test_words_encoded_in_lines_equal_single_words():
     tokenizer, _ = token_files._tokenizer(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
     # Made-up words: combining marks at either end, characters that grow or shrink in normal form, lone controls.
