@@ -1,13 +1,15 @@
 """Fuzzy deduplication of lines by MinHash, with column expressions only.
 
 A line is the set of its character shingles: the windows of 5 characters that begin at
-each of its characters.  Eight keys, each of the three next hashes from an eighth of their
+each of its characters.  Twelve keys, each of the five next hashes from a twelfth of their
 range on, are the line's signature; lines as similar as 0.8 share at least one key in 99 of
 100 cases.  Lines that share a key are compared by the exact Jaccard similarity of their
 sets, and distributed union-find joins the links.
 
-Lines with the same key are all compared with the same four of them, chosen by different
-orders, and not each with each: the work grows with the lines however large a group is.
+Lines with the same key are first compared with the same four of them, chosen by different
+orders, and not each with each.  Where that leaves the lines of a key in several groups,
+the links between the groups are found exactly: similar lines share one of their rarest
+shingles, and only lines that do are compared.
 """
 
 from __future__ import annotations
@@ -22,9 +24,11 @@ SIMILARITY = 0.8
 WINDOW = 5
 # A shorter line is one shingle.
 SHINGLE = rf"(?s)(?=(.{{{WINDOW}}}|\A.{{1,{WINDOW - 1}}}\z))"
-# The range of hashes is cut into eight bands; a band's key is the first three hashes from its start on.
-BAND_STARTS = [(i - 4) << 29 for i in range(8)]
-SMALLEST = 3
+# The range of hashes is cut into bands; a band's key is the first five hashes from its start on.
+BANDS = 12
+BAND_STARTS = [(i << 32) // BANDS - (1 << 31) for i in range(BANDS)]
+SMALLEST = 5
+RARITY_BITS = 18  # shingles are counted by so many bits of their hash
 
 
 def shingles(line: Column) -> Column:
@@ -59,6 +63,36 @@ def _verified(pairs: DataFrame, sets: DataFrame, similarity: float) -> DataFrame
     return both.where(shared >= similarity * (F.size("x") + F.size("y") - shared)).select("a", "b")
 
 
+def _between_groups(keys: DataFrame, groups: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Pairs ``a``, ``b`` that are similar, of lines whose band keys are spread over several groups.
+
+    With the shingles of both in one order, two similar sets share one of the first
+    (1 - similarity) of the larger and one of even fewer of the smaller, and have enough
+    shingles after it.  Rare shingles come first, so few lines meet.
+    """
+    spread = F.min("group") < F.max("group")
+    members = keys.join(groups, F.col("id") == F.col("node"), "left").select("band", "id", F.coalesce("component", "id").alias("group"))
+    open_ = members.groupBy("band").agg((spread & (F.count("*") > 2)).alias("open")).where("open").select("band")
+    lines = stage(members.join(open_, "band").select("id", "group").distinct().join(sets, "id"), "open-lines")
+
+    slot = F.col("x").bitwiseAND(F.lit((1 << RARITY_BITS) - 1)).alias("slot")
+    counts = lines.select(F.explode("s").alias("x")).groupBy(slot).count()
+    # Dealt by line before it is taken apart, a line's shingles stay in one task and are not shuffled.
+    each = lines.repartition("id").select("id", "group", F.size("s").alias("n"), F.explode("s").alias("x")).withColumn("slot", slot)
+    ordered = each.join(F.broadcast(counts), "slot").groupBy("id", "group", "n").agg(
+        F.sort_array(F.collect_list(F.struct("count", "x"))).alias("s"))
+    first = lambda share: (F.col("n") - F.ceil(F.col("n") * share - 1e-6) + 1).cast("int")
+    smaller = 2 * similarity / (1 + similarity)
+    rare = stage(ordered.select("id", "group", "n", first(smaller).alias("few"), F.posexplode(F.slice("s", F.lit(1), first(similarity))).alias("at", "x"))
+                 .select("id", "group", "n", "few", "at", "x.x"), "rare-shingles")
+    shared = rare.join(rare.groupBy("x").agg(spread.alias("spread")).where("spread").select("x"), "x", "left_semi")
+    pairs = (shared.where("at < few").alias("l").join(shared.alias("r"), F.expr("l.x = r.x and l.group <> r.group"))
+            .where(F.expr("l.n < r.n or (l.n = r.n and l.id < r.id)") & (F.col("l.n") >= similarity * F.col("r.n") - 1e-6)
+                   & (F.least(F.expr("l.n - l.at"), F.expr("r.n - r.at")) >= smaller / 2 * F.expr("l.n + r.n") - 1e-6))
+            .select(F.col("l.id").alias("a"), F.col("r.id").alias("b")).distinct())
+    return _verified(pairs, lines, similarity)
+
+
 def line_groups(df: DataFrame, similarity: float = SIMILARITY, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Every line that has a word, with the first line of its group and whether it is ``kept``.
 
@@ -87,6 +121,9 @@ def _grouped(df: DataFrame, similarity: float, doc_id: str, text: str) -> DataFr
                  .select("l.id", "l.line").dropDuplicates(["id"]).select("id", shingles(F.col("line")).alias("s")), "line-sets")
 
     groups = connected_components(_verified(pairs, sets, similarity))
+    more = stage(_between_groups(keys, groups, sets, similarity), "more-links")
+    if not more.isEmpty():
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more))
     named = lines.select("row", "doc_id", "line_no", "id").join(groups, F.col("id") == F.col("node"), "left").select(
         "row", "doc_id", "line_no", F.coalesce("component", "id").alias("group"))
     order = F.struct("doc_id", "row", "line_no")

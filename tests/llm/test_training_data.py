@@ -235,6 +235,24 @@ def test_one_row_of_each_group_of_near_duplicates_stays(spark, empty):
     assert simhash.drop_near_duplicates(empty).count() == 0
 
 
+def test_near_copies_among_many_lines_with_one_opening_are_all_found(spark):
+    # Made-up letters: all lines begin alike, and each two of them have half of the rest in common.
+    rng = np.random.default_rng(8)
+    letters = lambda n: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), n))
+    opening = letters(200)
+    lines = [opening + middle + letters(16) for middle in [letters(20) for _ in range(150)] for _ in range(2)]
+    found = {r.doc_id: r.first_doc_id for r in line_dedup.line_groups(
+        spark.createDataFrame([(i, x, None, 1) for i, x in enumerate(lines)], DOCS)).collect()}
+    sets = [{x[i:i + 5] for i in range(len(x) - 4)} for x in lines]
+    root = list(range(len(sets)))
+    for i, x in enumerate(sets):
+        for j in range(i):
+            if len(x & sets[j]) >= 0.8 * len(x | sets[j]):
+                root = [root[j] if k == root[i] else k for k in root]
+    assert len(set(root)) == 150 and len(set(found.values())) == 150
+    assert all(found[i] == found[i + 1] == i for i in range(0, 300, 2))
+
+
 def test_mix_redistributes_among_siblings_first(spark):
     leaves = [("a", "x", 100), ("a", "y", 1000), ("b", "z", 1000), ("b", None, 1000)]
     found = {(r.d, r.s): r.budget for r in mixing.leaf_budgets(
