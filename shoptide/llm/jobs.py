@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptide.llm import (byte_bpe, line_dedup, mixing, nearest, ngram_lm, pii, quality, sharding, simhash,
-                          token_files)
+from shoptide.llm import (byte_bpe, collocations, language, line_dedup, mixing, nearest, ngram_lm, pii, prefix_trie,
+                          quality, sharding, simhash, token_files)
 from shoptide.llm.common import stage, tokenizer_file, word_count, work_folder
 
 SHARDS = 40
@@ -96,3 +99,47 @@ def document_scores(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Every line of the documents with the first of its near copies; only that one is kept."""
     return line_dedup.line_groups(_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def _digests(batches):
+    """One SHA-256 per node over its pieces of text, which arrive in order."""
+    node, digest = None, None
+    for batch in batches:
+        for key, text in zip(*(column.to_pylist() for column in batch.columns)):
+            if key != node:
+                if digest:
+                    yield pa.RecordBatch.from_pydict({"node": [node], "ends_sha256": [digest.hexdigest()]})
+                node, digest = key, hashlib.sha256(text.encode())
+            else:
+                digest.update(b"," + text.encode())
+    if digest:
+        yield pa.RecordBatch.from_pydict({"node": [node], "ends_sha256": [digest.hexdigest()]})
+
+
+def conversation_trie(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """The nodes of the trie of conversations, each with a digest of those that end at it.
+
+    ``conversations`` names all conversations, as some may have no turn.
+    """
+    paths = stage(prefix_trie.paths(turns, conversations), "conversation-paths")
+    # Ids are joined in blocks first, so that a node where very many end is quick to digest.
+    ids = paths.groupBy(prefix_trie.last_node().alias("node"), F.floor(F.col("conv_id") / 65536).alias("block")).agg(
+        F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids"))
+    ends = ids.repartition("node").sortWithinPartitions("node", "block").select("node", "ids").mapInArrow(
+        _digests, "node binary, ends_sha256 string")
+    return prefix_trie.nodes(paths).join(ends, "node", "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens",
+        F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)).alias("ends_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 strongest phrases of two or three words in each language."""
+    return collocations.collocations(_table(spark, folder, "documents"), longest=3, least=10, absorbed=50, top=2000)
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by profiles learned from three quarters of them."""
+    docs = _table(spark, folder, "documents").withColumn(
+        "held_out", F.crc32(F.col("doc_id").cast("string")) % 4 == 2)
+    known = language.profiles(docs.where(~F.col("held_out")))
+    return language.identify(docs.select("doc_id", "held_out", "text"), known).drop("text")
