@@ -8,11 +8,12 @@ the non-empty cells of its image, a delete removes the row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptide.functions import values as V
 from shoptide.operators import ordering
+from shoptide.session import reuse
 from shoptide.sources.envelope import change_order
 
 RULE_FIELDS = ["source_table", "sink_table", "sink_family", "sink_columns", "sink_row_key"]
@@ -109,6 +110,31 @@ def patch_fold(routed: DataFrame) -> DataFrame:
     return live_cells(reduce_cells(cell_changes(routed)), delete_markers(routed))
 
 
+def history(routed: DataFrame) -> DataFrame:
+    """Every version of each dimension row with the time it was valid, one row per live cell.
+
+    A version lasts as long as the row's cells stay the same: several changes in one
+    millisecond count as one, and a change that alters nothing starts no version.
+    ``valid_to`` is exclusive, and null while the version is current.  A version is
+    made from its row's boundaries and columns, so the work grows with the result.
+    """
+    row = ["sink_table", "row_key"]
+    cells = cell_changes(routed)
+    deletes = routed.filter((F.col("route") == "dim") & (F.col("op") == "d")).select(*row, change_order().alias("corder"))
+    columns = reuse(cells.select(*row, "col").distinct())
+    ended = deletes.join(columns, row).select(*row, "col", F.lit(None).cast("string").alias("val"), "corder")
+    # The last state of each cell in a millisecond, kept where it differs from the one before.
+    states = cells.unionByName(ended).groupBy(*row, "col", F.col("corder.src_ts_ms").alias("valid_from")).agg(
+        F.max_by(F.struct("val"), "corder").alias("state"))
+    before = F.lag("state.val").over(Window.partitionBy(*row, "col").orderBy("valid_from"))
+    turns = reuse(states.withColumn("before", before).filter(~F.col("before").eqNullSafe(F.col("state.val"))).drop("before"))
+    versions = turns.select(*row, "valid_from").distinct().withColumn(
+        "valid_to", F.lead("valid_from").over(Window.partitionBy(*row).orderBy("valid_from")))
+    filled = F.last("state", ignorenulls=True).over(Window.partitionBy(*row, "col").orderBy("valid_from"))
+    full = versions.join(columns, row).join(turns, [*row, "col", "valid_from"], "left").withColumn("val", filled["val"])
+    return full.filter(F.col("val").isNotNull()).select(*row, "valid_from", "col", "val", "valid_to")
+
+
 def replace_fold(routed: DataFrame) -> DataFrame:
     """Replace mode: each live row is its latest image pruned to ``sink_columns``.
 

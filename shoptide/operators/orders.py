@@ -19,6 +19,9 @@ ORDER_DETAIL_COLUMNS = [
 AMOUNT_COLUMNS = [
     "split_original_amount", "split_activity_amount", "split_coupon_amount", "split_total_amount",
 ]
+REVISION_COLUMNS = ["id", "seq", "order_id", "sku_id", "province_id", "activity_id", "coupon_id", "ts_ms", *AMOUNT_COLUMNS]
+# The messages of a line's version, in the order that tells versions apart which arrived with one message.
+OFFSET_COLUMNS = ["line_offset", "order_offset", "act_offset", "cou_offset"]
 REFUND_COLUMNS = [
     "id", "user_id", "order_id", "sku_id", "province_id", "date_id", "create_time",
     "refund_type_code", "refund_type_name", "refund_reason_type_code", "refund_reason_type_name",
@@ -70,6 +73,7 @@ def new_orders(changes: DataFrame) -> DataFrame:
         V.text("after", "user_id").alias("user_id"),
         V.text("after", "province_id").alias("province_id"),
         F.col("src_ts_ms").alias("order_ts_ms"),
+        F.col("log_offset").alias("order_offset"),
     )
 
 
@@ -152,22 +156,23 @@ def retract_versions(facts: DataFrame, key: str, order: list[str], amounts: list
 
     A retraction repeats the previous version with its amounts negated.  The
     signed sum of the emitted rows is each key's latest version.  Adds
-    ``sign`` (1 or -1).
+    ``sign`` (1 or -1) and ``seq``, the row's place among those of its key.
     """
     w = Window.partitionBy(key).orderBy(*order)
     prev = F.lag(F.struct(*facts.columns)).over(w)
-    staged = facts.select(F.struct(*facts.columns).alias("cur"), prev.alias("prev"))
+    place = F.row_number().over(w).cast("bigint") * 2
+    staged = facts.select(F.struct(*facts.columns).alias("cur"), prev.alias("prev"), place.alias("place"))
     emitted = staged.select(
         F.explode(
             F.filter(
                 F.array(
-                    F.struct(F.lit(-1).alias("sign"), F.col("prev").alias("row")),
-                    F.struct(F.lit(1).alias("sign"), F.col("cur").alias("row")),
+                    F.struct(F.lit(-1).alias("sign"), (F.col("place") - 2).alias("seq"), F.col("prev").alias("row")),
+                    F.struct(F.lit(1).alias("sign"), (F.col("place") - 1).alias("seq"), F.col("cur").alias("row")),
                 ),
                 lambda e: e["row"].isNotNull(),
             )
         ).alias("e")
-    ).select("e.sign", "e.row.*")
+    ).select("e.sign", "e.seq", "e.row.*")
     for a in amounts:
         emitted = emitted.withColumn(a, (F.col(a) * F.col("sign")).cast(facts.schema[a].dataType))
     return emitted

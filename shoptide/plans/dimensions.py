@@ -69,6 +69,12 @@ def dimension_routing(spark: SparkSession, tables_dir: str) -> DataFrame:
     return D.patch_fold(routed(spark, tables_dir)).select(*CELL_COLUMNS)
 
 
+def dimension_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every version of each dimension row with the time it was valid, to join facts to dimensions as they were."""
+    common.start(spark)
+    return D.history(routed(spark, tables_dir))
+
+
 def dimension_replace_mode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Dimension rows in replace mode, one cell per column the rule lists."""
     common.start(spark)

@@ -20,26 +20,31 @@ PREFIXES = {
         "review_join_stream", "change_landing", "lexicon_terms", "cart_abandonment", "category_daily_sales",
         "trademark_daily_sales", "review_rating_by_sku", "order_row_images", "activity_coupon_effect",
         "review_violation_by_sku", "refund_facts_stream", "dimension_routing_stream", "retract_revisions",
-        "coupon_effect",
+        "coupon_effect", "dimension_history", "sku_bought_together",
     ],
     "app_log_lines": [
         "log_cleaning", "daily_visitor_flag", "device_daily_activity", "traffic_summary", "new_visitor_daily",
         "traffic_window_stream", "visitor_repair_stream", "late_row_audit", "page_log_scan", "log_redelivery_dedup",
-        "traffic_hourly_by_channel",
+        "traffic_hourly_by_channel", "session_page_paths", "sku_display_clicks", "visitor_retention",
     ],
 }
 # Jobs over the order-line stream: the change prefix, then the stream's lines.
-STREAM_LINES = ["order_detail_stream", "province_order_window_stream", "sku_order_window_stream"]
+STREAM_LINES = ["order_detail_stream", "province_order_window_stream", "sku_order_window_stream", "order_line_revisions_stream"]
 # Jobs over refund facts: the change prefix, then the two refund fact tables.
-REFUND_REPORTS = ["province_daily_net_sales", "sku_refund_rate", "refund_latency"]
+REFUND_REPORTS = ["province_daily_net_sales", "sku_refund_rate", "refund_latency", "refund_latency_daily"]
 # Jobs over both the change topic and the app log.
-BOTH_PREFIXES = ["search_cart_order_funnel", "sku_conversion_daily"]
+BOTH_PREFIXES = ["search_cart_order_funnel", "sku_conversion_daily", "order_attribution"]
 
 
 def _read(name: str) -> str:
     return resources.files("shoptide.plans").joinpath("sql", f"{name}.sql").read_text()
 
 
+def log_cleaning_records() -> str:
+    """The records of the log-cleaning outputs without their texts, whose spacing is open."""
+    return _read("app_log_lines") + "\n" + _read("log_cleaning_stream")
+
+
 def oracle_sql() -> dict[str, str]:
     """Job name -> complete DuckDB query."""
     out = {}

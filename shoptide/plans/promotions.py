@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptide.operators import orders
 from shoptide.operators.orders import AMOUNT_COLUMNS
 from shoptide.plans import common
 from shoptide.plans.sales import dsum
+from shoptide.session import reuse
 
 
 def coupon_effect(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -88,3 +89,49 @@ def sku_conversion_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.when(n("detail_views") > 0, n("ordered_lines").cast("double") / n("detail_views").cast("double"))
         .alias("view_to_order"),
     )
+
+
+def sku_bought_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SKUs bought in the same orders, and how much more often than by chance.
+
+    Pairs are formed within each order and counted from there on, so a SKU that is in
+    very many orders is only a key of partial sums.
+    """
+    common.start(spark)
+    baskets = reuse(common.line_facts(spark, tables_dir).filter(F.col("sku_id").isNotNull()).groupBy("order_id").agg(
+        F.sort_array(F.collect_set("sku_id")).alias("skus")))
+    sku_orders = baskets.select(F.explode("skus").alias("sku")).groupBy("sku").agg(F.count("*").alias("orders"))
+    pairs = baskets.select("skus", F.posexplode("skus").alias("i", "sku_a")).select(
+        "sku_a", F.explode(F.slice("skus", F.col("i") + 2, F.size("skus"))).alias("sku_b"))
+    counts = pairs.groupBy("sku_a", "sku_b").agg(F.count("*").alias("pair_orders"))
+    for side in ("a", "b"):
+        counts = counts.join(sku_orders.select(F.col("sku").alias(f"sku_{side}"), F.col("orders").alias(f"{side}_orders")), f"sku_{side}")
+    lift = F.col("pair_orders").cast("double") * baskets.count() / (F.col("a_orders").cast("double") * F.col("b_orders"))
+    return counts.select("sku_a", "sku_b", "pair_orders", "a_orders", "b_orders", lift.alias("lift"))
+
+
+def nearest_ranks(values: DataFrame, groups: list[str], value: str, percents: list[int]) -> DataFrame:
+    """Exact nearest-rank percentiles of each group, with its number of values as ``n``.
+
+    Values are first counted, so a group is only ever read as its distinct values in order.
+    """
+    counts = values.groupBy(*groups, value).agg(F.count("*").alias("same"))
+    group = Window.partitionBy(*groups)
+    ranked = counts.withColumn("n", F.sum("same").over(group)).withColumn("up_to", F.sum("same").over(group.orderBy(value)))
+    picks = [F.min(F.when(100 * F.col("up_to") >= p * F.col("n"), F.col(value))).alias(f"p{p}") for p in percents]
+    return ranked.groupBy(*groups).agg(F.max("n").alias("n"), *picks)
+
+
+def refund_latency_daily(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunds paid per day and province, with percentiles of the hours since they were requested.
+
+    A payment answers the latest request of its order and SKU that was made before it.
+    """
+    ji = common.job_input(spark, tables_dir, common.SUCCESS_TABLES, snapshot=True)
+    paid = ji.refund_success_facts().select("id", "order_id", "sku_id", "date_id", "province_id", "callback_time")
+    requests = orders.refund_requests(ji.of(["order_refund_info"])).select("order_id", "sku_id", "create_time")
+    waits = paid.join(requests, ["order_id", "sku_id"]).filter("create_time <= callback_time").groupBy(
+        "id", "date_id", "province_id").agg(F.min(F.col("callback_time") - F.col("create_time")).alias("ms"))
+    found = nearest_ranks(waits, ["date_id", "province_id"], "ms", [50, 90, 99])
+    return found.select("date_id", "province_id", F.col("n").alias("refund_count"),
+                        *((F.col(f"p{p}") / 3_600_000).alias(f"p{p}_hours") for p in (50, 90, 99)))

@@ -13,7 +13,8 @@
   QUALIFY row_number() OVER (PARTITION BY r.a->>'$.id' ORDER BY (r.src_ts_ms, r.file, r.pos, r.log_offset) DESC) = 1
 ),
 success_facts AS (
-  SELECT p.a->>'$.id' AS id, u.province_id,
+  SELECT p.a->>'$.id' AS id, u.province_id, p.a->>'$.order_id' AS order_id, p.a->>'$.sku_id' AS sku_id,
+         CAST(p.a->>'$.callback_time' AS BIGINT) AS callback_time,
          strftime(make_timestamp(CAST(p.a->>'$.callback_time' AS BIGINT) * 1000), '%Y-%m-%d') AS date_id,
          CAST(CAST(p.a->>'$.total_amount' AS DOUBLE) AS DECIMAL(16,2)) AS refund_amount
   FROM binlog_shop p

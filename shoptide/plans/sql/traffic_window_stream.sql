@@ -1,5 +1,13 @@
-, seen AS (
-  SELECT *, max(ts) OVER (ORDER BY log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx FROM pages
+, arrival_anchor AS (
+  SELECT mid, arg_min(CASE WHEN is_new = '1' THEN ts // 86400000 ELSE ts // 86400000 - 1 END, log_offset) AS anchor
+  FROM good GROUP BY mid
+),
+arrived AS (
+  SELECT p.* REPLACE (CASE WHEN g.is_new = '1' AND g.ts // 86400000 <> x.anchor THEN '0' ELSE g.is_new END AS is_new)
+  FROM pages p JOIN good g USING (log_offset) JOIN arrival_anchor x ON x.mid = p.mid
+),
+seen AS (
+  SELECT *, max(ts) OVER (ORDER BY log_offset ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx FROM arrived
 ),
 flagged AS (
   SELECT *, COALESCE(ts - ts % 10000 + 10000 <= mx - 5000, false) AS late,

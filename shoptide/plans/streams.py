@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from shoptide.functions.time import utc_day_number, window_start_ms
 from shoptide.operators import ordering, orders, reviews, search, traffic
 from shoptide.plans import common, sales, trade
-from shoptide.session import reuse
+from shoptide.session import reuse, scratch_dir
 from shoptide.plans import search as search_plans
 from shoptide.plans import traffic as traffic_plans
 from shoptide.sources import envelope, topics
+from shoptide.streaming import cleaning, sources
 
 
 def window_closed(event_ms: Column, size_ms: int, max_before: Column, delay_ms: int) -> Column:
@@ -47,10 +48,11 @@ def keyword_window_stream(spark: SparkSession, tables_dir: str, delay_ms: int =
 
 def traffic_window_stream(spark: SparkSession, tables_dir: str, delay_ms: int = 5_000) -> DataFrame:
     """Traffic per 10-second window as a stream: late events add nothing, and a
-    device's first event of a day (by arrival) counts for uv only when on time."""
+    device's first event of a day (by arrival) counts for uv only when on time.
+    New-visitor flags are repaired in arrival order, too."""
     common.start(spark)
     groups = traffic_plans.TRAFFIC_GROUPS
-    events = traffic_plans.page_events_of(spark, tables_dir, read_again=True)
+    events = traffic_plans.page_events_of(spark, tables_dir, read_again=True, order_cols=["log_offset"])
     scanned = ordering.running_max_before(events, "log_offset", "ts", "_m")
     flagged = scanned.withColumn("_late", window_closed(F.col("ts"), 10_000, F.col("_m"), delay_ms))
     # Both the measures and the daily first events read the flagged events.
@@ -84,16 +86,19 @@ def shop_messages_with_watermark_base(spark: SparkSession, tables_dir: str, time
     return ordering.running_max_before(ch, "log_offset", time_col, "_m", bounds_from=offsets)
 
 
-def order_detail_stream_rows(spark: SparkSession, tables_dir: str, bound_ms: int = 10_000,
-                             delay_ms: int = 10_000) -> DataFrame:
-    """Order-line facts as the time-bounded stream joins give them, with each
-    line's ``_m`` kept for window lateness downstream."""
+def on_time_order_messages(spark: SparkSession, tables_dir: str, delay_ms: int = 10_000) -> DataFrame:
+    """The inserts that the order-line joins read, without late ones, each with its
+    ``_m``; written once, as every join reads them."""
     scanned = shop_messages_with_watermark_base(spark, tables_dir, "src_ts_ms")
     on_time = scanned.filter(~too_old(F.col("src_ts_ms"), F.col("_m"), delay_ms))
     on_time = on_time.filter(F.col("tbl").isin(
         "order_detail", "order_info", "order_detail_activity", "order_detail_coupon") & (F.col("op") == "c"))
-    # Four branches read the on-time messages; scan and prefix-scan them once.
-    on_time = reuse(on_time.select("log_offset", "tbl", "op", "src_ts_ms", "after", "_m"))
+    return reuse(on_time.select("log_offset", "tbl", "op", "src_ts_ms", "after", "_m"))
+
+
+def order_detail_stream_rows(on_time: DataFrame, bound_ms: int = 10_000) -> DataFrame:
+    """Order-line facts as the time-bounded stream joins give them, with each
+    line's ``_m`` kept for window lateness downstream."""
     lines = orders.order_lines(on_time).join(
         on_time.select(F.col("log_offset").alias("line_offset"), "_m"), "line_offset")
     ords = orders.new_orders(on_time)
@@ -105,18 +110,35 @@ def order_detail_stream_rows(spark: SparkSession, tables_dir: str, bound_ms: int
     with_act = lo.join(acts, (lo["id"] == acts["act_line_id"]) & (F.abs(lo["ts_ms"] - acts["act_ts_ms"]) <= bound_ms), "left")
     full = with_act.join(cous, (with_act["id"] == cous["cou_line_id"])
                          & (F.abs(with_act["ts_ms"] - cous["cou_ts_ms"]) <= bound_ms), "left")
-    return full.select(*orders.fact_columns(), "_m", "act_offset", "cou_offset")
+    return full.select(*orders.fact_columns(), "_m", *orders.OFFSET_COLUMNS)
 
 
 def order_detail_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Order-line facts with partners joined only within 10 s and late
     messages (more than 10 s behind) matching nothing."""
     common.start(spark)
-    return order_detail_stream_rows(spark, tables_dir).select(*orders.ORDER_DETAIL_COLUMNS)
+    on_time = on_time_order_messages(spark, tables_dir)
+    return order_detail_stream_rows(on_time).select(*orders.ORDER_DETAIL_COLUMNS)
+
+
+def order_line_revisions_stream(spark: SparkSession, tables_dir: str, delay_ms: int = 5_000) -> DataFrame:
+    """Order lines as signed revisions: each version of a line takes back the one before.
+
+    A version arrives with the last of its messages.  When its 5-second window had
+    closed by then, its line is forgotten and the version is left out.
+    """
+    common.start(spark)
+    on_time = on_time_order_messages(spark, tables_dir)
+    rows = order_detail_stream_rows(on_time).drop("_m").withColumn("arrival", F.greatest(*orders.OFFSET_COLUMNS))
+    bases = on_time.select(F.col("log_offset").alias("arrival"), "_m")
+    versions = rows.join(bases, "arrival").filter(~window_closed(F.col("ts_ms"), 5_000, F.col("_m"), delay_ms))
+    versions = versions.fillna(0, orders.AMOUNT_COLUMNS)
+    order = ["arrival", *orders.OFFSET_COLUMNS]
+    return orders.retract_versions(versions, "id", order, orders.AMOUNT_COLUMNS).select(*orders.REVISION_COLUMNS)
 
 
 def _stream_lines(spark: SparkSession, tables_dir: str, size_ms: int, delay_ms: int) -> DataFrame:
-    rows = order_detail_stream_rows(spark, tables_dir)
+    rows = order_detail_stream_rows(on_time_order_messages(spark, tables_dir))
     one = rows.dropDuplicates(["order_id", "id"])
     return one.filter(~window_closed(F.col("ts_ms"), size_ms, F.col("_m"), delay_ms))
 
@@ -166,3 +188,13 @@ def visitor_repair_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = app_log.parse_log_lines(topics.read_topic(spark, tables_dir, topics.APP_LOG))
     good = lines.filter("good")
     return traffic.repair_new_flags(good, ["log_offset"]).select("log_offset", "mid", "is_new")
+
+
+def log_cleaning_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the live log-cleaning job has written to its three outputs after reading the whole log."""
+    common.start(spark)
+    folder = scratch_dir(spark, "log-cleaning")
+    log = sources.topic_table_stream(spark, tables_dir, topics.APP_LOG)
+    query = cleaning.start_log_cleaning(log, f"{folder}/tables", f"{folder}/checkpoint")
+    query.awaitTermination()
+    return cleaning.outputs(spark, f"{folder}/tables")

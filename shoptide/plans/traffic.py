@@ -15,14 +15,15 @@ TRAFFIC_GROUPS = ["ar", "ch", "vc", "is_new"]
 TRAFFIC_MEASURES = ["pv_ct", "uv_ct", "sv_ct", "dur_sum"]
 
 
-def cleaned_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+def cleaned_log(spark: SparkSession, tables_dir: str, order_cols: list[str] | None = None) -> DataFrame:
     lines = app_log.parse_log_lines(topics.read_topic(spark, tables_dir, topics.APP_LOG))
-    return traffic.clean_log(lines)
+    return traffic.clean_log(lines, order_cols)
 
 
-def page_events_of(spark: SparkSession, tables_dir: str, read_again: bool = False) -> DataFrame:
+def page_events_of(spark: SparkSession, tables_dir: str, read_again: bool = False,
+                   order_cols: list[str] | None = None) -> DataFrame:
     """Typed page events (the page log), written once for jobs that read them in several branches."""
-    events = traffic.page_events(cleaned_log(spark, tables_dir))
+    events = traffic.page_events(cleaned_log(spark, tables_dir, order_cols))
     return reuse(events) if read_again else events
 
 

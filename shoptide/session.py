@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -30,16 +31,17 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Jobs keep lineage cuts, staged tables and stream checkpoints under it, so
-    they survive the loss of an executor.  The setting belongs to the cluster;
-    this function only reads it.
+    they survive the loss of an executor.  The setting belongs to the cluster; where
+    it is unset, which a single machine allows, a new temporary folder takes its place.
     """
-    root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
     if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder every executor can reach")
+        root = tempfile.mkdtemp(prefix="checkpoints-")
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
@@ -55,12 +57,10 @@ def reuse(df):
     to produce identical exchanges; column pruning below a window or an
     aggregate usually prevents that.  The intermediate is written once to the
     shared checkpoint folder and read by every branch, which also cuts its
-    lineage, so a lost executor recomputes from the written copy.  Without a
-    checkpoint folder the plan is returned unchanged and simply recomputed.
+    lineage, so a lost executor recomputes from the written copy.
     """
-    if df.sparkSession.sparkContext.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
 
 
 def reuse_small(df):

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 COMMON_TEXT_FIELDS = ["ar", "ba", "ch", "is_new", "md", "os", "sid", "uid", "vc"]
 PAGE_TEXT_FIELDS = ["page_id", "last_page_id", "item", "item_type"]
+DISPLAYS = "displays ARRAY<STRUCT<item: STRING, item_type: STRING, pos_id: INT>>"
 LOG_SCHEMA = (
     "common STRUCT<" + ", ".join(f"{f}: STRING" for f in COMMON_TEXT_FIELDS) + ", mid: VARIANT>, "
     "page STRUCT<page_id: STRING, last_page_id: STRING, during_time: BIGINT, item: STRING, item_type: STRING>, "
@@ -25,15 +26,16 @@ LOG_SCHEMA = (
 INTEGRAL_KINDS = ["BIGINT", "INT", "SMALLINT", "TINYINT"]
 
 
-def parse_log_lines(topic: DataFrame) -> DataFrame:
+def parse_log_lines(topic: DataFrame, displays: bool = False) -> DataFrame:
     """One row per landed line with its validity and typed fields.
 
     Columns: ``log_offset, received_at, value, good`` (boolean), the common
     fields (``mid`` included), ``ts``, ``has_page`` and the page fields.
-    Fields of bad lines are null.
+    Fields of bad lines are null.  ``displays`` adds the list of what the page showed.
     """
+    schema = f"{LOG_SCHEMA}, {DISPLAYS}" if displays else LOG_SCHEMA
     # Read as the first of exactly two elements, an object with text after it does not pass.
-    only = F.from_json(F.concat(F.lit("["), "value", F.lit(",null]")), f"ARRAY<STRUCT<{LOG_SCHEMA}>>")
+    only = F.from_json(F.concat(F.lit("["), "value", F.lit(",null]")), f"ARRAY<STRUCT<{schema}>>")
     parsed = topic.select("log_offset", "received_at", "value", only.alias("a")).select(
         "log_offset", "received_at", "value", F.when(F.size("a") == 2, F.get("a", F.lit(0))).alias("j"))
     mid_v, ts_v = F.col("j.common.mid"), F.col("j.ts")
@@ -50,4 +52,6 @@ def parse_log_lines(topic: DataFrame) -> DataFrame:
     cols += [F.when(good, mid).alias("mid"), F.when(good, ts_v.try_cast("bigint")).alias("ts"), has_page.alias("has_page")]
     cols += [F.when(has_page, F.col(f"j.page.{f}")).alias(f) for f in PAGE_TEXT_FIELDS]
     cols.append(F.when(has_page, F.col("j.page.during_time")).alias("during_time"))
+    if displays:
+        cols.append(F.when(has_page, F.col("j.displays")).alias("displays"))
     return parsed.select(*cols)

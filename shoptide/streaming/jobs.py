@@ -8,7 +8,8 @@ from collections.abc import Callable, Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import types as T
+from pyspark.sql.streaming import StatefulProcessor, StatefulProcessorHandle, StreamingQuery
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from shoptide.functions.time import utc_date, utc_datetime
@@ -19,6 +20,8 @@ from shoptide.sinks import dimension_store, keyed
 from shoptide.sources import app_log, envelope
 
 MS_PER_DAY = 86_400_000
+# The state store that jobs with timers need.
+ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 def _trigger(writer, available_now: bool, processing_time: str | None):
@@ -275,7 +278,7 @@ def order_line_facts(source: DataFrame, bound_seconds: int = 10, delay: str = "1
     lo = keyed.join(ords, (keyed["order_id"] == ords["oid"]) & within(keyed["l_et"], ords["o_et"]), "inner").drop("o_et")
     la = lo.join(acts, (lo["id"] == acts["act_line_id"]) & within(lo["l_et"], acts["a_et"]), "leftOuter").drop("a_et")
     full = la.join(cous, (la["id"] == cous["cou_line_id"]) & within(la["l_et"], cous["c_et"]), "leftOuter")
-    extra = [F.col("l_et").alias("et")] if keep_event_time else []
+    extra = [F.col("l_et").alias("et"), *orders.OFFSET_COLUMNS] if keep_event_time else []
     return full.select(*orders.fact_columns(), *extra)
 
 
@@ -291,6 +294,74 @@ def start_order_line_facts(source: DataFrame, out_path: str, checkpoint_path: st
     return _trigger(writer, available_now, processing_time).start()
 
 
+class LineRevisions(StatefulProcessor):
+    """Keeps each line's last version while its window is open, to take it back when a new one comes.
+
+    Spark drops what comes behind the watermark, so no version reaches a line that was forgotten.
+    """
+
+    def __init__(self, columns: list[str], schema: T.StructType, window_ms: int):
+        self.columns, self.schema, self.window_ms = columns, schema, window_ms
+
+    def init(self, handle: StatefulProcessorHandle) -> None:
+        self.handle = handle
+        self.last = handle.getValueState("last", self.schema)
+
+    def handleInputRows(self, key, rows: Iterator[pd.DataFrame], timerValues) -> Iterator[pd.DataFrame]:
+        from shoptide.operators.orders import AMOUNT_COLUMNS, OFFSET_COLUMNS
+
+        versions = pd.concat(rows)
+        offsets = versions[OFFSET_COLUMNS].fillna(-1)
+        versions = versions.loc[:, self.columns].assign(_arrival=offsets.max(axis=1), **offsets).sort_values(
+            ["_arrival", *OFFSET_COLUMNS])
+        last = self.last.get() if self.last.exists() else None
+        revisions = []
+        for version in versions[self.columns].astype(object).where(lambda v: v.notna(), None).itertuples(index=False):
+            seq = 1
+            if last is not None:
+                before = dict(zip(["seq", *self.columns], last))
+                seq = before["seq"] + 2
+                revisions.append(before | {c: -before[c] for c in AMOUNT_COLUMNS} | {"seq": seq - 1})
+            last = (seq, *version)
+            revisions.append({"seq": seq, **version._asdict()})
+            self.handle.registerTimer((version.ts_ms // self.window_ms + 1) * self.window_ms)
+        self.last.update(last)
+        yield pd.DataFrame(revisions)[["seq", *self.columns]]
+
+    def handleExpiredTimer(self, key, timerValues, expiredTimerInfo) -> Iterator[pd.DataFrame]:
+        if not list(t for t in self.handle.listTimers() if t > expiredTimerInfo.getExpiryTimeInMs()):
+            self.last.clear()
+        return iter([])
+
+    def close(self) -> None:
+        pass
+
+
+def order_line_revisions(source: DataFrame, window_ms: int = 5_000) -> DataFrame:
+    """Order lines as signed revisions, so that running sums stay right when a line comes again.
+
+    A line's last version stays in state until the watermark that reaches this point,
+    behind the joins, passes the end of its window; versions after that are left out.
+    """
+    from shoptide.operators.orders import AMOUNT_COLUMNS, REVISION_COLUMNS
+
+    lines = order_line_facts(source, keep_event_time=True).fillna(0, AMOUNT_COLUMNS)
+    columns = [c for c in REVISION_COLUMNS if c != "seq"]
+    schema = T.StructType([T.StructField("seq", T.LongType()), *(lines.schema[c] for c in columns)])
+    return lines.groupBy("id").transformWithStateInPandas(
+        LineRevisions(columns, schema, window_ms), schema, "Append", "EventTime").select(*REVISION_COLUMNS)
+
+
+def start_order_line_revisions(source: DataFrame, out_path: str, checkpoint_path: str, available_now: bool = True,
+                               processing_time: str | None = None) -> StreamingQuery:
+    """Publish order lines as signed revisions (Parquet, append)."""
+    spark = configure(source.sparkSession)
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    writer = (order_line_revisions(source).writeStream.outputMode("append").format("parquet")
+              .option("path", out_path).option("checkpointLocation", checkpoint_path))
+    return _trigger(writer, available_now, processing_time).start()
+
+
 def dropped_by_watermark(query: StreamingQuery) -> int:
     """Rows the query's stateful operators dropped as late, over its recent progress."""
     total = 0

@@ -17,6 +17,12 @@ def topic_files_stream(spark: SparkSession, folder: str, files_per_trigger: int
     return reader.parquet(folder)
 
 
+def topic_table_stream(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A landed topic table read as a stream, whether it is one file or a folder of them."""
+    # Spark streams a single file only where a pattern finds it.
+    return topic_files_stream(spark, f"{tables_dir.rstrip('/')}/{name}.parque[t]")
+
+
 def kafka_topic_stream(spark: SparkSession, bootstrap_servers: str, topic: str) -> DataFrame:
     """A Kafka topic from its earliest offset, in the landed-topic columns.
 

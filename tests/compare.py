@@ -14,6 +14,8 @@ def norm(v):
         return v
     if isinstance(v, Decimal):
         return format(v.quantize(Decimal("0.0001")), "f")
+    if isinstance(v, list):
+        return tuple(norm(x) for x in v)
     if isinstance(v, float):
         return round(v, 9)
     if isinstance(v, dt.datetime):

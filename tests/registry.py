@@ -1,6 +1,6 @@
 """Job name -> job function, for tests."""
 
-from shoptide.plans import conversions, dimensions, promotions, reviews, sales, search, streams, trade, traffic
+from shoptide.plans import conversions, dimensions, promotions, reviews, sales, search, streams, trade, traffic, visits
 
 JOBS = {
     "change_landing": dimensions.change_landing,
@@ -62,6 +62,15 @@ JOBS = {
     "review_join_stream": streams.review_join_stream,
     "refund_facts_stream": streams.refund_facts_stream,
     "visitor_repair_stream": streams.visitor_repair_stream,
+    "order_line_revisions_stream": streams.order_line_revisions_stream,
+    "log_cleaning_stream": streams.log_cleaning_stream,
+    "dimension_history": dimensions.dimension_history,
+    "order_attribution": visits.order_attribution,
+    "session_page_paths": visits.session_page_paths,
+    "sku_display_clicks": visits.sku_display_clicks,
+    "sku_bought_together": promotions.sku_bought_together,
+    "refund_latency_daily": promotions.refund_latency_daily,
+    "visitor_retention": visits.visitor_retention,
     "local_time_to_epoch": conversions.local_time_to_epoch,
     "coupon_effect": promotions.coupon_effect,
     "refund_latency": promotions.refund_latency,

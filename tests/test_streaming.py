@@ -7,7 +7,7 @@ from shoptide.plans import streams
 from shoptide.session import configure
 from shoptide.sinks import dimension_store
 from shoptide.sources import envelope
-from shoptide.streaming import jobs, sources
+from shoptide.streaming import cleaning, jobs, sources
 from tests.helpers import change, page_line, topic
 
 BASE = 1_772_409_600_000
@@ -468,3 +468,72 @@ def test_store_fallback_merge_equals_keyed_merge(spark, tmp_path, monkeypatch):
     assert run("f") == keyed_result == [
         ("dim_t", "1", "a", "z"), ("dim_t", "1", "id", "1"), ("dim_t", "2", "a", "p"), ("dim_t", "2", "b", "q"),
         ("dim_t", "2", "id", "2")]
+
+
+def order_line(line_id, order_id, ts, amount, offset):
+    return change("order_detail", "c", None, {
+        "id": line_id, "order_id": order_id, "sku_id": 5, "sku_name": "s", "order_price": amount, "sku_num": 1,
+        "create_time": ts, "split_total_amount": amount}, ts=ts, pos=offset)
+
+
+def new_order(order_id, ts):
+    return change("order_info", "c", None, {"id": order_id, "user_id": 3, "province_id": 7}, ts=ts, pos=1)
+
+
+def line_partner(kind, line_id, ts):
+    return change(f"order_detail_{kind}", "c", None, {"id": 1, "order_detail_id": line_id, f"{kind}_id": 8}, ts=ts, pos=3)
+
+
+def later_order(order_id, ts):
+    """An order with a line and partners: the joins wait until each of the four tables has moved on."""
+    return [new_order(order_id, ts), order_line(order_id, order_id, ts, 1.0, 9), line_partner("activity", order_id, ts),
+            line_partner("coupon", order_id, ts)]
+
+
+# Made-up orders: line 1 is sent three times, the last one long after its window; line 2 has no partner.
+REVISED_LINES = [
+    [new_order(1, BASE), order_line(1, 1, BASE + 1000, 10.0, 2), line_partner("activity", 1, BASE + 1000),
+     line_partner("coupon", 1, BASE + 1000), order_line(2, 1, BASE + 1000, 5.0, 3)],
+    [order_line(1, 1, BASE + 2000, 12.0, 4)],
+    later_order(8, BASE + 40_000),
+    later_order(9, BASE + 80_000),
+    [order_line(1, 1, BASE + 2000, 99.0, 5)],
+    later_order(10, BASE + 120_000),
+]
+
+
+def test_line_revisions_take_back_the_version_before_and_resume(spark, tmp_path):
+    configure(spark)
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stage(spark, src, REVISED_LINES[:1])
+    jobs.start_order_line_revisions(sources.topic_files_stream(spark, src, 1), out, ckpt).awaitTermination()
+    offset = len(REVISED_LINES[0])
+    for values in REVISED_LINES[1:]:
+        topic(spark, values, offset).coalesce(1).write.mode("append").parquet(src)
+        offset += len(values)
+    jobs.start_order_line_revisions(sources.topic_files_stream(spark, src, 1), out, ckpt).awaitTermination()
+    got = sorted((r["id"], r["seq"], float(r["split_total_amount"])) for r in spark.read.parquet(out).collect())
+    assert got == [("1", 1, 10.0), ("1", 2, -10.0), ("1", 3, 12.0), ("10", 1, 1.0), ("2", 1, 5.0), ("8", 1, 1.0), ("9", 1, 1.0)]
+
+
+def test_log_cleaning_writes_each_line_once_after_a_redone_batch(spark, tmp_path):
+    configure(spark)
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    # Made-up lines; "not json" is deliberately broken.
+    batches = [
+        [page_line("A", BASE + DAY + 5, is_new="1"), page_line("B", BASE + 1, is_new="0"), None],
+        [page_line("A", BASE + 5, is_new="1"), page_line("B", BASE + 2, is_new="1"), "not json"],
+        [page_line("A", BASE + DAY + 9, is_new="1"), page_line("C", BASE + 3, is_new=None)],
+    ]
+    stage(spark, src, batches[:2])
+    cleaning.start_log_cleaning(sources.topic_files_stream(spark, src, 1), out, ckpt).awaitTermination()
+    # As if the job had died after it wrote its last batch and before it noted that.
+    (tmp_path / "ckpt" / "commits" / "1").unlink()
+    (tmp_path / "ckpt" / "commits" / ".1.crc").unlink(missing_ok=True)
+    topic(spark, batches[2], 6).coalesce(1).write.mode("append").parquet(src)
+    cleaning.start_log_cleaning(sources.topic_files_stream(spark, src, 1), out, ckpt).awaitTermination()
+    rows = cleaning.outputs(spark, out).collect()
+    clean = [(0, "A", "1"), (1, "B", "0"), (3, "A", "0"), (4, "B", "0"), (6, "A", "1"), (7, "C", None)]
+    for name in (cleaning.CLEAN, cleaning.PAGES):
+        assert sorted((r.log_offset, r.mid, r.is_new) for r in rows if r.output == name) == clean
+    assert sorted((r.log_offset, r.value) for r in rows if r.output == cleaning.BAD) == [(2, None), (5, "not json")]
