@@ -22,6 +22,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from shoptide.llm.common import slices
+
 # The vocabulary's split pattern.  White space is spelled out because libraries differ on \x1c-\x1f.
 _S = r"\t-\r\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SPLIT_PATTERN = rf"'s|'t|'re|'ve|'m|'ll|'d| ?\p{{L}}+| ?\p{{N}}+| ?[^{_S}\p{{L}}\p{{N}}]+|[{_S}]+(?![^{_S}])|[{_S}]+"
@@ -143,7 +145,7 @@ def _with_column(df: DataFrame, name: str, source: str, convert) -> DataFrame:
     at = df.columns.index(source)
 
     def batches(it):
-        for batch in it:
+        for batch in slices(it, at):
             made = pa.array(convert(batch.column(at).to_pylist()), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, made], names=[*batch.schema.names, name])
 

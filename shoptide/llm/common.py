@@ -5,6 +5,8 @@ from __future__ import annotations
 import os
 import tempfile
 
+import numpy as np
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,6 +46,20 @@ def work_folder(spark: SparkSession, name: str) -> str:
     return scratch_dir(spark, name)
 
 
+def slices(batches, column: int, size: int = 1 << 22):
+    """Arrow batches cut into runs of rows whose texts in ``column`` take about ``size`` bytes together.
+
+    A task then holds the words of one run as Python objects at a time, not those of a whole batch.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch.column(column)), 0).to_numpy(zero_copy_only=False))
+        at = 0
+        while at < batch.num_rows:
+            end = max(at + 1, int(np.searchsorted(ends, (ends[at - 1] if at else 0) + size, "right")))
+            yield batch.slice(at, end - at)
+            at = end
+
+
 def words(text: Column) -> Column:
     """The words of a text, in order; none for a null text."""
     return F.filter(F.split(F.coalesce(text, F.lit("")), SPACE_RUN), lambda w: w != "")

@@ -27,7 +27,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.llm.common import stage
+from shoptide.llm.common import slices, stage
 
 BLOCK_WORDS = 1 << 20
 SHARD_WORDS = 1 << 21   # words of the corpus for each shard
@@ -129,6 +129,7 @@ def quantise(count: np.ndarray) -> np.ndarray:
 _COUNT = np.append((1 - DISCOUNT) * 10.0 ** (STEP * np.arange(255)), 0.0)
 
 _STREAM = "block long, doc_ids array<long>, sizes array<int>, held_out array<boolean>, ids binary, words binary"
+_STREAM_IDS = 4  # place of ``ids``
 _COUNTS = "shard int, block long, kind int, contexts binary, words binary, counts binary"
 # Rows of kind 3 have no block: they carry a shard's numbers of successors (``own``) of the words in ``words``.
 _ANSWERS = "shard int, block long, kind int, words binary, own binary, successors binary, total long, different long"
@@ -153,7 +154,7 @@ def _streams(df: DataFrame, doc_id: str, text: str) -> DataFrame:
                                               names=["block", "doc_ids", "sizes", "held_out", "ids", "words"])
 
         held = 0
-        for batch in it:
+        for batch in slices(it, 1):
             for doc, value in zip(*(c.to_pylist() for c in batch.columns)):
                 words = (value or "").encode().lower().split()
                 words.append(END)
@@ -204,7 +205,7 @@ def _by_shard(shard: np.ndarray, shards: int):
 def _requests(streams: DataFrame, shards: int, kind: int) -> DataFrame:
     """Distinct words (kind 1) or pairs (kind 2) of each block by shard, with their training counts."""
     def rows(it):
-        for batch in it:
+        for batch in slices(it, _STREAM_IDS):  # a block at a time
             for row in batch.to_pylist():
                 ids, words, sizes, held_out, paired = _open(row, kind == 2)
                 learn = np.repeat(~held_out, sizes).astype(np.float64)

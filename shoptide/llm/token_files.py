@@ -28,6 +28,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from shoptide.llm.common import slices
+
 MAX_BITS = 16      # longest code; the decoding table has 2**MAX_BITS entries
 STRIDE = 256       # ids between two checkpoints
 BLOCK_IDS = 1 << 20  # a block is closed once it has this many ids
@@ -70,7 +72,7 @@ def encode_words(df: DataFrame, tokenizer_path: str, end_id: int | None = None,
 
     def batches(it):
         tokenizer, known = _tokenizer(tokenizer_path)
-        for batch in it:
+        for batch in slices(it, 1):
             lines = [t.encode().lower().split() if t else [] for t in batch.column(1).to_pylist()]
             if len(known) > REMEMBERED_WORDS:
                 known.clear()
