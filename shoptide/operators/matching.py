@@ -61,10 +61,11 @@ def find_terms(df: DataFrame, text_col: str, terms: list[str], out: str) -> Data
     return df.mapInPandas(run, schema)
 
 
-def segment(text: str, automaton, han, word) -> list[str]:
+def segment(text: str, automaton, token) -> list[str]:
     """Tokens of lower-cased ``text``: the longest dictionary term starting at
     a position, else one Han character, else a maximal run of non-Han
-    letters and digits; everything else separates."""
+    letters and digits; everything else separates.  ``token`` matches the last two,
+    and the dictionary holds Han terms only."""
     low = text.lower()
     best_at: dict[int, str] = {}
     if len(automaton):
@@ -72,23 +73,10 @@ def segment(text: str, automaton, han, word) -> list[str]:
             start = end - len(term) + 1
             if len(term) > len(best_at.get(start, "")):
                 best_at[start] = term
-    out, i, n = [], 0, len(low)
-    while i < n:
-        term = best_at.get(i)
-        if term:
-            out.append(term)
-            i += len(term)
-        elif han.match(low, i):
-            out.append(low[i])
-            i += 1
-        elif word.match(low, i):
-            j = i + 1
-            while j < n and word.match(low, j):
-                j += 1
-            out.append(low[i:j])
-            i = j
-        else:
-            i += 1
+    out, i = [], 0
+    while found := token.search(low, i):
+        out.append(best_at.get(found.start()) or found.group())
+        i = found.start() + len(out[-1])
     return out
 
 
@@ -108,8 +96,7 @@ def segment_with_automaton(df: DataFrame, text_col: str, terms: list[str], keep:
             automaton.add_word(t, t)
         if len(automaton):
             automaton.make_automaton()
-        han = regex.compile(f"[{HAN}]")
-        word = regex.compile(rf"(?![{HAN}])[\p{{L}}\p{{N}}]")
+        token = regex.compile(rf"[{HAN}]|(?:(?![{HAN}])[\p{{L}}\p{{N}}])+")
         for pdf in batches:
             rows = {name: [] for name in keep}
             pos, words = [], []
@@ -117,7 +104,7 @@ def segment_with_automaton(df: DataFrame, text_col: str, terms: list[str], keep:
                 text = getattr(rec, text_col)
                 if not isinstance(text, str):
                     continue
-                for k, tok in enumerate(segment(text, automaton, han, word), 1):
+                for k, tok in enumerate(segment(text, automaton, token), 1):
                     for name in keep:
                         rows[name].append(getattr(rec, name))
                     pos.append(k)

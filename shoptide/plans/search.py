@@ -13,7 +13,7 @@ from shoptide.sources import lexicons
 
 def tokens_of(spark: SparkSession, tables_dir: str, events: DataFrame | None = None) -> DataFrame:
     """Search tokens with the line's ``log_offset``, ``mid`` and ``ts``."""
-    events = events if events is not None else traffic.page_events_of(spark, tables_dir)
+    events = events if events is not None else traffic.page_lines_of(spark, tables_dir)
     terms = lexicons.terms_of(lexicons.read_lexicon_terms(spark, tables_dir), lexicons.SEGMENT)
     han = search.han_segment_terms(terms)
     return search.tokenize(search.search_phrases(events), han, ["log_offset", "mid", "ts"])

@@ -40,7 +40,8 @@ def keyword_window_stream(spark: SparkSession, tables_dir: str, delay_ms: int =
     """Keyword counts per 10-second window as a stream with ``delay_ms`` allowed
     delay: tokens whose window had closed on arrival are not counted."""
     common.start(spark)
-    events = traffic_plans.page_events_of(spark, tables_dir, read_again=True)
+    events = reuse(traffic_plans.page_lines_of(spark, tables_dir).select(
+        "log_offset", "mid", "ts", "last_page_id", "item_type", "item"))
     scanned = ordering.running_max_before(events, "log_offset", "ts", "_m")
     on_time = scanned.filter(~window_closed(F.col("ts"), 10_000, F.col("_m"), delay_ms)).drop("_m")
     return search.keyword_windows(search_plans.tokens_of(spark, tables_dir, on_time), 10_000)

@@ -16,8 +16,18 @@ TRAFFIC_MEASURES = ["pv_ct", "uv_ct", "sv_ct", "dur_sum"]
 
 
 def cleaned_log(spark: SparkSession, tables_dir: str, order_cols: list[str] | None = None) -> DataFrame:
+    """Every line with its status and repaired fields, without its text.
+
+    The parsed fields are written once, as the repair reads each line twice and most
+    jobs read the repaired lines again.
+    """
     lines = app_log.parse_log_lines(topics.read_topic(spark, tables_dir, topics.APP_LOG))
-    return traffic.clean_log(lines, order_cols)
+    return traffic.clean_log(reuse(lines.drop("value", "received_at")), order_cols)
+
+
+def page_lines_of(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Good lines with a page, for jobs that do not need repaired new-visitor flags."""
+    return app_log.parse_log_lines(topics.read_topic(spark, tables_dir, topics.APP_LOG)).filter("has_page")
 
 
 def page_events_of(spark: SparkSession, tables_dir: str, read_again: bool = False,

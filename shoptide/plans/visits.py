@@ -103,8 +103,7 @@ def order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
                              V.long("after", "create_time").alias("at"), V.money("after", "total_amount").alias("total_amount"),
                              change_order().alias("corder")).filter(F.col("order_id").isNotNull())
     orders = ordering.latest_by(created, ["order_id"], F.col("corder"), ["user_id", "at", "total_amount"])
-    lines = app_log.parse_log_lines(topics.read_topic(spark, tables_dir, topics.APP_LOG))
-    visits = lines.filter("has_page AND uid <> ''").select(
+    visits = traffic.page_lines_of(spark, tables_dir).filter("uid <> ''").select(
         F.col("uid").alias("user_id"), F.col("ts").alias("at"), "log_offset", "mid", "sid", "ch", F.col("ts").alias("visit_ts"))
     found = last_before(visits, orders, "user_id", ["mid", "sid", "ch", "visit_ts"])
     return found.select("order_id", "user_id", F.col("at").alias("create_time"), "total_amount", "mid", "sid", "ch", "visit_ts")

@@ -36,7 +36,8 @@ def parse_log_lines(topic: DataFrame, displays: bool = False) -> DataFrame:
     schema = f"{LOG_SCHEMA}, {DISPLAYS}" if displays else LOG_SCHEMA
     # Read as the first of exactly two elements, an object with text after it does not pass.
     only = F.from_json(F.concat(F.lit("["), "value", F.lit(",null]")), f"ARRAY<STRUCT<{schema}>>")
-    parsed = topic.select("log_offset", "received_at", "value", only.alias("a")).select(
+    # Filters are not pushed below an explode, so each line is parsed once however many fields they test.
+    parsed = topic.select("log_offset", "received_at", "value", F.explode(F.array(only)).alias("a")).select(
         "log_offset", "received_at", "value", F.when(F.size("a") == 2, F.get("a", F.lit(0))).alias("j"))
     mid_v, ts_v = F.col("j.common.mid"), F.col("j.ts")
     mid = mid_v.try_cast("string")

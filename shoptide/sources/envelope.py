@@ -43,6 +43,12 @@ CHANGE_COLUMNS = [
 ]
 
 
+def parsed_once(parsed: Column) -> Column:
+    """A parse whose fields may be filtered on: filters are not pushed below an
+    explode, where each tested field would parse the message anew."""
+    return F.explode(F.array(parsed))
+
+
 def parse_changes(topic: DataFrame, images: str = VARIANT) -> DataFrame:
     """Typed change rows from a topic of envelopes.
 
@@ -52,7 +58,7 @@ def parse_changes(topic: DataFrame, images: str = VARIANT) -> DataFrame:
     """
     env = F.from_json(F.col("value"), ENVELOPE_SCHEMA if images == VARIANT else TEXT_ENVELOPE_SCHEMA)
     return topic.select(
-        "log_offset", "received_at", env.alias("e")
+        "log_offset", "received_at", parsed_once(env).alias("e")
     ).select(
         "log_offset",
         "received_at",
@@ -90,13 +96,13 @@ def select_messages(topic: DataFrame, db: str, tables: list[str] | None = None,
                     ops: list[str] | None = None) -> DataFrame:
     """Raw messages of ``db`` (and the given tables and ops), read with a
     three-field schema so unwanted messages are dropped before the full parse."""
-    head = F.from_json(F.col("value"), ROUTING_SCHEMA)
+    head = F.col("_head")
     cond = head["source"]["db"] == F.lit(db)
     if tables is not None:
         cond = cond & head["source"]["table"].isin(list(tables))
     if ops is not None:
         cond = cond & head["op"].isin(list(ops))
-    return topic.filter(cond)
+    return topic.select("*", parsed_once(F.from_json("value", ROUTING_SCHEMA)).alias("_head")).filter(cond).drop("_head")
 
 
 def read_changes(
