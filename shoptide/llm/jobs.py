@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import secrets
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -62,9 +63,10 @@ def pseudonymised_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents with personal data replaced by keyed pseudonyms of the same format.
 
     The key comes from the session setting ``spark.shoptide.pseudonymKey``; keep it
-    secret, and the same for all tables whose values are to stay linked.
+    secret, and the same for all tables whose values are to stay linked.  Where it is
+    unset, each run draws a key of its own and forgets it.
     """
-    key = spark.conf.get("spark.shoptide.pseudonymKey", "unset")
+    key = spark.conf.get("spark.shoptide.pseudonymKey", None) or secrets.token_hex(16)
     return pii.pseudonymise(_table(spark, folder, "documents").select("doc_id", "text"), key)
 
 

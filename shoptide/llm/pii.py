@@ -28,6 +28,8 @@ PATTERNS = {
     "national phone": r"(?<!\d)(?<!\d[./-])(?:\(\d{3}\) ?\d{3}[ .-]\d{4}|\d{3}-\d{3}-\d{4}|\d{3}\.\d{3}\.\d{4}"
                       r"|0\d(?:[ .-]\d{2}){4}|\(?0\d{2,4}\)?[ /-]\d{3,4}[ -]?\d{3,4})(?![./-]?\d)",
 }
+# What a phone number keeps: the country code (one, two or three digits long) or the leading zero, and the next digit.
+PHONE_START = r"^(?:\+(?:[17]|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3})(?: ?\(0\))?|\(?0)?\D*\d"
 ANY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 DATE_FORMATS = ["yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy"]
 FIRST_DAY, DAY_SIDE = "1900-01-01", 272  # dates are permuted within 272 * 272 days from here, until 2102
@@ -85,11 +87,30 @@ def _luhn(digits: Column, doubled_first: bool) -> Column:
     return F.pmod(F.aggregate(F.sequence(F.lit(0), F.length(digits) - 1), F.lit(0), add), F.lit(10))
 
 
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, r"\D", "")
+
+
+def _written_like(value: Column, digits: Column) -> Column:
+    """``digits`` with the blanks and signs that stand between those of ``value``."""
+    return F.array_join(F.zip_with(F.split(value, r"\d", -1), F.split(digits, ""),
+                                   lambda sign, digit: F.concat(sign, F.coalesce(digit, F.lit("")))), "")
+
+
 def _card(value: Column, key: Column) -> Column:
-    digits = lambda v: F.regexp_replace(v, r"\D", "")
-    body = _permute_text(F.substr(value, F.lit(1), F.length(value) - 1), key)
-    renewed = _let(body, lambda b: F.concat(b, F.pmod(10 - _luhn(digits(b), True), F.lit(10)).cast("string")))
-    return F.when(_luhn(digits(value), False) == 0, renewed)
+    def renewed(digits):
+        body = _permute_text(F.substr(digits, F.lit(1), F.length(digits) - 1), key)
+        full = _let(body, lambda b: F.concat(b, F.pmod(10 - _luhn(b, True), F.lit(10)).cast("string")))
+        return F.when(_luhn(digits, False) == 0, _written_like(value, full))
+
+    return _let(_digits(value), renewed)
+
+
+def _phone(value: Column, key: Column) -> Column:
+    """Permutes the same digits however the number is written, with or without its country code."""
+    start = F.regexp_extract(value, PHONE_START, 0)
+    return _let(F.substr(value, F.length(start) + 1, F.length(value)),
+                lambda rest: F.concat(start, _written_like(rest, _permute_text(_digits(rest), key))))
 
 
 def _ip(value: Column, key: Column) -> Column:
@@ -111,11 +132,9 @@ def _date(value: Column, key: Column) -> Column:
     return F.coalesce(*[F.when(F.length(F.regexp_replace(value, r"\d", "")) == 2, moved(f)) for f in DATE_FORMATS])
 
 
-def _tail_kept(value: Column, kept: str, key: Column, at_start: bool = False) -> Column:
-    """Permutes a value but for the part that ``kept`` matches at its end or start."""
+def _tail_kept(value: Column, kept: str, key: Column) -> Column:
+    """Permutes a value but for the part that ``kept`` matches at its end."""
     part = F.regexp_extract(value, kept, 0)
-    if at_start:
-        return F.concat(part, _permute_text(F.substr(value, F.length(part) + 1, F.length(value)), key))
     return F.concat(_permute_text(F.substr(value, F.lit(1), F.length(value) - F.length(part)), key), part)
 
 
@@ -123,11 +142,11 @@ def pseudonym(value: Column, key: Column) -> Column:
     """Pseudonym of one found value; null if it is not valid."""
     whole = lambda kind: value.rlike(f"^(?:{PATTERNS[kind]})$")
     return (F.when(value.contains("@"), _tail_kept(value, r"\.\p{L}+$", key))
-            .when(value.startswith("+"), _tail_kept(value, r"^\+\d{1,3}", key, at_start=True))
+            .when(value.startswith("+"), _phone(value, key))
             .when(whole("ip"), _ip(value, key))
             .when(whole("date"), _date(value, key))
             .when(whole("card"), _card(value, key))
-            .when(whole("national phone"), _tail_kept(value, r"^\(?\d", key, at_start=True))
+            .when(whole("national phone"), _phone(value, key))
             .when(whole("secret"), _permute_text(value, key, letters=6)))
 
 

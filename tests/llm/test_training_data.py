@@ -191,6 +191,18 @@ def test_numbers_beside_cards_and_phones_stay_outside(spark):
     assert new[0][5:21] == new[1][6:] and new[3] == f"{new[4]} 2024"
 
 
+def test_a_number_stays_linked_however_it_is_written(spark):
+    # Invented card and phone numbers.
+    same = [["4539578763621486", "4539 5787 6362 1486", "4539-5787-6362-1486"],
+            ["+1 (706) 555-3138", "+17065553138", "+1 706 555 3138", "(706) 555-3138", "706-555-3138"],
+            ["+44 20 7946 0958", "+44 (0)20 7946 0958", "020 7946 0958"]]
+    for texts in same:
+        df = spark.createDataFrame([(i, t, None, 1) for i, t in enumerate(texts)], DOCS)
+        new = [r.text for r in sorted(pii.pseudonymise(df, "k").collect())]
+        assert all(re.sub(r"\d", "9", a) == re.sub(r"\d", "9", b) and a != b for a, b in zip(new, texts))
+        assert len({re.sub(r"\D", "", t)[-10:] for t in new}) == 1
+
+
 def test_pseudonyms_are_a_permutation(spark):
     values = spark.range(1000).select(F.format_string("10.0.%d.%d", (F.col("id") / 256).cast("int"), F.col("id") % 256).alias("v"))
     assert values.select(pii.pseudonym(F.col("v"), F.lit("k")).alias("p")).distinct().count() == 1000
