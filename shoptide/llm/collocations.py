@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptide.llm.common import stage
+from shoptide.llm.common import slices, stage
 
 # What a byte is: part of a word, a blank between words, or the end of a piece that no phrase crosses.
 IN_WORD, BLANK, PIECE_END = 0, 1, 2
@@ -27,7 +27,7 @@ BYTE_KINDS[list(b" \t")] = BLANK
 BYTE_KINDS[list(b".,;:!?\n\v\f\r")] = PIECE_END
 LOWER = bytes(range(256)).lower()
 
-SPAN_BYTES = 1 << 22  # text counted at once; bounds memory only
+SPAN_BYTES = 1 << 21  # text counted at once; bounds memory only
 # Marks of the phrases found frequent, as bits.  Phrases that share a mark are only
 # counted in vain, so the size bounds the broadcast and does not change results.
 MARKS = 1 << 26
@@ -79,7 +79,7 @@ def _phrases(text: bytes, size: int, marks: np.ndarray | None) -> tuple[pa.Array
 def _count(docs: DataFrame, size: int, least: int, marks) -> DataFrame:
     """Phrases of ``size`` words that occur ``least`` times or more in their group."""
     def batches(it):
-        for batch in it:
+        for batch in slices(it, 1):
             groups = batch.column(0)
             for group in pc.unique(groups):
                 texts = batch.column(1).filter(pc.equal(groups, group)).cast(pa.binary())
