@@ -68,3 +68,26 @@ def running_max_before(
     # The prefix table has at most `blocks` rows, a bound fixed above.
     joined = scanned.join(F.broadcast(prefix), "_blk", "left")
     return joined.withColumn(out, F.greatest(F.col("_prev"), F.col("_inner"))).drop("_blk", "_prev", "_inner")
+
+
+def last_before(events: DataFrame, marks: DataFrame, key: str, columns: list[str], slice_ms: int = 3_600_000) -> DataFrame:
+    """``marks`` with ``columns`` of the latest event of the same ``key`` before their ``place``.
+
+    Both sides have a time ``at`` in milliseconds and a ``place``, a struct that starts with
+    it and orders them all.  They are dealt out by key and time slice; the last event of
+    earlier slices is carried over from one row per slice, so a busy key is never sorted in
+    one task.  Marks without ``key`` or without an earlier event get nulls.
+    """
+    event = F.struct(*columns)
+    rest = [c for c in marks.columns if c not in (key, "at", "place")]
+    nothing = F.lit(None)
+    both = events.select(key, "at", "place", event.alias("event"), nothing.alias("mark")).unionByName(
+        marks.select(key, "at", "place", nothing.alias("event"), F.struct(*rest).alias("mark")))
+    both = both.withColumn("slice", F.floor(F.col("at") / slice_ms))
+    order = Window.partitionBy(key, "slice").orderBy("place")
+    here = both.withColumn("event", F.last("event", ignorenulls=True).over(order)).filter(F.col("mark").isNotNull())
+    slices = both.groupBy(key, "slice").agg(F.max_by("event", F.when(F.col("event").isNotNull(), F.col("place"))).alias("latest"))
+    earlier = Window.partitionBy(key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    carried = slices.select(key, "slice", F.last("latest", ignorenulls=True).over(earlier).alias("carried"))
+    found = here.join(carried, [key, "slice"], "left").withColumn("event", F.coalesce("event", "carried"))
+    return found.select(key, "at", "mark.*", *(F.col(f"event.{c}").alias(c) for c in columns))

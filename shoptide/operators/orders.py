@@ -198,15 +198,20 @@ def revision_summary(facts: DataFrame) -> DataFrame:
     )
 
 
-def order_updates_to(changes: DataFrame, code: str) -> DataFrame:
-    """Order updates to status ``code`` reduced to one per order (its latest)."""
-    ups = cdc.status_updates(changes, "order_info", "order_status", code).select(
+def all_order_updates_to(changes: DataFrame, code: str) -> DataFrame:
+    """Every order update to status ``code``."""
+    return cdc.status_updates(changes, "order_info", "order_status", code).select(
         V.text("after", "id").alias("oid"),
         V.text("after", "user_id").alias("o_user_id"),
         V.text("after", "province_id").alias("province_id"),
         change_order().alias("o_corder"),
     )
-    return ordering.latest_by(ups, ["oid"], F.col("o_corder"), ["o_user_id", "province_id"])
+
+
+def order_updates_to(changes: DataFrame, code: str) -> DataFrame:
+    """Order updates to status ``code`` reduced to one per order (its latest)."""
+    return ordering.latest_by(
+        all_order_updates_to(changes, code), ["oid"], F.col("o_corder"), ["o_user_id", "province_id", "o_corder"])
 
 
 def refund_requests(changes: DataFrame) -> DataFrame:
@@ -252,10 +257,9 @@ def order_refund_facts(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
     return ordering.latest_by(facts, ["id"], F.col("corder"), cols).select(*REFUND_COLUMNS)
 
 
-def refund_success_facts(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Refund payments updated to 1602, joined to their refund request, their
-    order's update to 1006 and the payment type name; one row per payment id."""
-    pays = cdc.status_updates(changes, "refund_payment", "refund_status", "1602").select(
+def paid_refunds(changes: DataFrame) -> DataFrame:
+    """Refund payments updated to 1602 (paid)."""
+    return cdc.status_updates(changes, "refund_payment", "refund_status", "1602").select(
         V.text("after", "id").alias("id"),
         V.text("after", "order_id").alias("order_id"),
         V.text("after", "sku_id").alias("sku_id"),
@@ -265,29 +269,41 @@ def refund_success_facts(changes: DataFrame, dictionary: DataFrame) -> DataFrame
         F.col("src_ts_ms").alias("ts_ms"),
         change_order().alias("corder"),
     )
-    refunds = ordering.latest_by(
-        refund_requests(changes).select(
-            F.col("order_id").alias("r_order_id"), F.col("sku_id").alias("r_sku_id"), "refund_num", "corder"
-        ),
-        ["r_order_id", "r_sku_id"],
-        F.col("corder"),
-        ["refund_num"],
-    )
-    orders = order_updates_to(changes, "1006")
-    joined = pays.join(
-        refunds,
-        (pays["order_id"] == refunds["r_order_id"]) & (pays["sku_id"] == refunds["r_sku_id"]),
-        "inner",
-    )
-    joined = joined.join(orders, joined["order_id"] == orders["oid"], "inner")
+
+
+def refund_success_versions(payments: DataFrame, requests: DataFrame, updates: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Paid refunds joined to their requests, their orders' updates and the payment type names.
+
+    ``version`` orders the rows of a payment: the greatest comes from its last
+    payment update, request and order update.
+    """
+    asked = requests.select(F.col("order_id").alias("r_order_id"), F.col("sku_id").alias("r_sku_id"), "refund_num",
+                            F.col("corder").alias("r_corder"))
+    joined = payments.join(
+        asked, (payments["order_id"] == asked["r_order_id"]) & (payments["sku_id"] == asked["r_sku_id"]), "inner")
+    joined = joined.join(updates, joined["order_id"] == updates["oid"], "inner")
     joined = joined.join(_dict_lookup(dictionary, "payment_type_code", "payment_type_name"), "payment_type_code", "inner")
-    facts = joined.select(
+    return joined.select(
         "id", F.col("o_user_id").alias("user_id"), "order_id", "sku_id", "province_id",
         "payment_type_code", "payment_type_name", utc_date("callback_time").alias("date_id"),
-        "callback_time", "refund_num", "refund_amount", "ts_ms", "corder",
+        "callback_time", "refund_num", "refund_amount", "ts_ms",
+        F.struct("corder", "r_corder", "o_corder").alias("version"),
     )
+
+
+def latest_refund_successes(versions: DataFrame) -> DataFrame:
+    """One row per payment id: its greatest version."""
     cols = [c for c in REFUND_SUCCESS_COLUMNS if c != "id"]
-    return ordering.latest_by(facts, ["id"], F.col("corder"), cols).select(*REFUND_SUCCESS_COLUMNS)
+    return ordering.latest_by(versions, ["id"], F.col("version"), cols).select(*REFUND_SUCCESS_COLUMNS)
+
+
+def refund_success_facts(changes: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Refund payments updated to 1602, joined to their refund request, their
+    order's update to 1006 and the payment type name; one row per payment id."""
+    requests = ordering.latest_by(
+        refund_requests(changes), ["order_id", "sku_id"], F.col("corder"), ["refund_num", "corder"])
+    updates = order_updates_to(changes, "1006")
+    return latest_refund_successes(refund_success_versions(paid_refunds(changes), requests, updates, dictionary))
 
 
 def order_lifecycle(changes: DataFrame) -> DataFrame:

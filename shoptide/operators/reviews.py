@@ -27,6 +27,8 @@ MODERATION_COLUMNS = [
     "user_id", "consignee", "ts_ms", "ds", "msg", "is_violation", "violation_grade", "violation_msg",
 ]
 
+GRADED_COLUMNS = ["order_id", "ts_ms", "user_id", "consignee", "ds", "msg", "is_violation", "violation_grade", "violation_msg"]
+
 
 def review_changes(changes: DataFrame) -> DataFrame:
     """Every ``comment_info`` change with an after image, flattened.
@@ -76,17 +78,28 @@ def join_reviews_to_orders(
     return pairs.join(dic, "appraise", "left").select(*JOINED_COLUMNS, "log_offset", "info_offset")
 
 
-def dedup_reviews(joined: DataFrame) -> DataFrame:
+def dedup_reviews(joined: DataFrame, event_time: str | None = None) -> DataFrame:
     """One row per (order_id, ts_ms): the earliest order change, then the
-    smallest review id (as a number), then the smallest order message offset."""
+    smallest review id (as a number), then the smallest order message offset.
+
+    On a stream, ``event_time`` names the watermarked column made from ``ts_ms``."""
     order = F.struct(
         F.col("info_tm_ms"), F.col("id").try_cast("decimal(38,0)"), F.col("id"), F.col("info_offset")
     )
     cols = [c for c in JOINED_COLUMNS if c not in ("order_id", "ts_ms")]
-    picked = joined.groupBy("order_id", "ts_ms").agg(F.min_by(F.struct(*cols), order).alias("_r"))
+    keys = ["order_id", "ts_ms", *([event_time] if event_time else [])]
+    picked = joined.groupBy(*keys).agg(F.min_by(F.struct(*cols), order).alias("_r"))
     return picked.select("order_id", "ts_ms", *[F.col(f"_r.{c}").alias(c) for c in cols]).select(*JOINED_COLUMNS)
 
 
+def to_moderate(deduped: DataFrame) -> DataFrame:
+    """The fields of joined reviews that moderation reads and hands on."""
+    return deduped.select(
+        "order_id", "user_id", F.col("info_consignee").alias("consignee"), "ts_ms", "ds",
+        F.col("comment_txt").alias("msg"), "sku_id",
+    )
+
+
 def moderate(reviews: DataFrame, blocked: DataFrame, sensitive_terms: list[str]) -> DataFrame:
     """Grade reviews.
 

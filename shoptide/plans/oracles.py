@@ -21,6 +21,7 @@ PREFIXES = {
         "trademark_daily_sales", "review_rating_by_sku", "order_row_images", "activity_coupon_effect",
         "review_violation_by_sku", "refund_facts_stream", "dimension_routing_stream", "retract_revisions",
         "coupon_effect", "dimension_history", "sku_bought_together",
+        "order_reconciliation", "order_price_check", "review_moderation_stream",
     ],
     "app_log_lines": [
         "log_cleaning", "daily_visitor_flag", "device_daily_activity", "traffic_summary", "new_visitor_daily",
@@ -59,4 +60,6 @@ def oracle_sql() -> dict[str, str]:
     log_ctes = ", " + _read("app_log_lines").strip()[len("WITH"):]
     for name in BOTH_PREFIXES:
         out[name] = _read("shop_changes").rstrip() + "\n" + log_ctes + "\n" + _read(name)
+    # The live table must hold what the batch facts are.
+    out["refund_success_stream"] = out["refund_success_facts"]
     return out

@@ -48,16 +48,16 @@ def review_dedup_bloom(spark: SparkSession, tables_dir: str) -> DataFrame:
     return joined.dropDuplicates(["order_id", "ts_ms"]).select(*reviews.JOINED_COLUMNS)
 
 
-def graded_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
+def moderation_terms(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[str]]:
+    """The blocked terms as rows and the sensitive ones as a list."""
     terms = lexicons.read_lexicon_terms(spark, tables_dir)
-    blocked = lexicons.terms_of(terms, lexicons.BLOCKED)
     sensitive = [r["term"] for r in lexicons.terms_of(terms, lexicons.SENSITIVE).collect()]
+    return lexicons.terms_of(terms, lexicons.BLOCKED), sensitive
+
+
+def graded_reviews(spark: SparkSession, tables_dir: str) -> DataFrame:
     deduped = reviews.dedup_reviews(joined_reviews(spark, tables_dir))
-    staged = deduped.select(
-        "user_id", F.col("info_consignee").alias("consignee"), "ts_ms", "ds",
-        F.col("comment_txt").alias("msg"), "sku_id",
-    )
-    return reviews.moderate(staged, blocked, sensitive)
+    return reviews.moderate(reviews.to_moderate(deduped), *moderation_terms(spark, tables_dir))
 
 
 def review_moderation(spark: SparkSession, tables_dir: str) -> DataFrame:

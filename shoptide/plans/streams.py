@@ -18,10 +18,11 @@ from shoptide.functions.time import utc_day_number, window_start_ms
 from shoptide.operators import ordering, orders, reviews, search, traffic
 from shoptide.plans import common, sales, trade
 from shoptide.session import reuse, scratch_dir
+from shoptide.plans import reviews as review_plans
 from shoptide.plans import search as search_plans
 from shoptide.plans import traffic as traffic_plans
 from shoptide.sources import envelope, topics
-from shoptide.streaming import cleaning, sources
+from shoptide.streaming import cleaning, jobs, sources
 
 
 def window_closed(event_ms: Column, size_ms: int, max_before: Column, delay_ms: int) -> Column:
@@ -159,18 +160,30 @@ def sku_order_window_stream(spark: SparkSession, tables_dir: str, delay_ms: int
     return sales.sku_window_totals(lines, common.sku_flat(spark, tables_dir), 5_000)
 
 
-def review_join_stream(spark: SparkSession, tables_dir: str, bound_ms: int = 60_000,
-                       delay_ms: int = 5_000) -> DataFrame:
-    """Reviews joined to order changes within one minute as a stream keyed on
-    envelope time with a 5-second delay: late messages join nothing."""
-    common.start(spark)
+def on_time_review_pairs(spark: SparkSession, tables_dir: str, bound_ms: int, delay_ms: int) -> DataFrame:
     scanned = shop_messages_with_watermark_base(spark, tables_dir, "ts_ms")
     on_time = scanned.filter(~too_old(F.col("ts_ms"), F.col("_m"), delay_ms)).drop("_m")
     on_time = reuse(on_time.filter(F.col("tbl").isin("comment_info", "order_info")))
-    joined = reviews.join_reviews_to_orders(
+    return reviews.join_reviews_to_orders(
         reviews.review_changes(on_time), reviews.order_row_images(on_time), common.dictionary(spark, tables_dir),
         bound_ms)
-    return joined.select(*reviews.JOINED_COLUMNS)
+
+
+def review_join_stream(spark: SparkSession, tables_dir: str, bound_ms: int = 60_000,
+                       delay_ms: int = 5_000) -> DataFrame:
+    """Reviews joined to order changes within one minute as a stream keyed on
+    envelope time with a 5-second delay: late messages join nothing."""
+    common.start(spark)
+    return on_time_review_pairs(spark, tables_dir, bound_ms, delay_ms).select(*reviews.JOINED_COLUMNS)
+
+
+def review_moderation_stream(spark: SparkSession, tables_dir: str, bound_ms: int = 60_000,
+                             delay_ms: int = 5_000) -> DataFrame:
+    """Each review of an order graded once, from the pairs that the live join finds in time."""
+    common.start(spark)
+    deduped = reviews.dedup_reviews(on_time_review_pairs(spark, tables_dir, bound_ms, delay_ms))
+    graded = reviews.moderate(reviews.to_moderate(deduped), *review_plans.moderation_terms(spark, tables_dir))
+    return graded.select(*reviews.GRADED_COLUMNS)
 
 
 def refund_facts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -180,6 +193,17 @@ def refund_facts_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return common.refund_facts(spark, tables_dir)
 
 
+def refund_success_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The refund-success table as the live job leaves it after reading the whole change topic."""
+    common.start(spark)
+    folder = scratch_dir(spark, "refund-success")
+    changes = sources.topic_table_stream(spark, tables_dir, topics.BINLOG)
+    query = jobs.start_refund_successes(
+        changes, common.dictionary(spark, tables_dir), f"{folder}/table", f"{folder}/checkpoint")
+    query.awaitTermination()
+    return jobs.refund_success_table_at(spark, f"{folder}/table")
+
+
 def visitor_repair_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """New-visitor flags repaired in arrival order: each device's anchor comes
     from its first good line by offset; nothing is dropped for lateness."""

@@ -13,7 +13,6 @@ from shoptide.sources import app_log, topics
 from shoptide.sources.envelope import change_order
 
 DETAIL_PAGE, SKU_ITEM = "good_detail", "sku_id"
-SLICE_MS = 3_600_000  # a busy user's events are dealt out by the hour
 
 
 def page_lines_once(spark: SparkSession, tables_dir: str, columns: list[str], displays: bool = False) -> DataFrame:
@@ -72,30 +71,6 @@ def visitor_retention(spark: SparkSession, tables_dir: str) -> DataFrame:
                         "active_devices", (F.col("active_devices") / F.col("cohort_devices")).alias("retention"))
 
 
-def last_before(events: DataFrame, marks: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """``marks`` with ``columns`` of the latest event of the same ``key`` at or before their ``at``.
-
-    Events have ``at`` and ``log_offset``, which decides between equal times.  Both sides
-    are dealt out by key and time slice; the last event of earlier slices is carried over
-    from one row per slice, so a busy key is never sorted in one task.  Marks without
-    ``key`` or without an earlier event get nulls.
-    """
-    event = F.struct(*columns)
-    rest = [c for c in marks.columns if c not in (key, "at")]
-    nothing = F.lit(None)
-    both = events.select(key, "at", "log_offset", event.alias("event"), nothing.alias("mark")).unionByName(
-        marks.select(key, "at", nothing.cast("bigint").alias("log_offset"), nothing.alias("event"), F.struct(*rest).alias("mark")))
-    both = both.withColumn("slice", F.floor(F.col("at") / SLICE_MS))
-    # Events come before marks of the same time.
-    order = Window.partitionBy(key, "slice").orderBy("at", F.col("mark").isNotNull(), "log_offset")
-    here = both.withColumn("event", F.last("event", ignorenulls=True).over(order)).filter(F.col("mark").isNotNull())
-    slices = both.groupBy(key, "slice").agg(F.max_by("event", F.when(F.col("event").isNotNull(), F.struct("at", "log_offset"))).alias("latest"))
-    earlier = Window.partitionBy(key).orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    carried = slices.select(key, "slice", F.last("latest", ignorenulls=True).over(earlier).alias("carried"))
-    found = here.join(carried, [key, "slice"], "left").withColumn("event", F.coalesce("event", "carried"))
-    return found.select(key, "at", "mark.*", *(F.col(f"event.{c}").alias(c) for c in columns))
-
-
 def order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each order with its buyer's last visit before it: device, session, channel and time."""
     changes = cdc.of_table(common.fact_changes(common.start(spark), tables_dir, ["order_info"], ["c"]), "order_info", ["c"])
@@ -104,6 +79,9 @@ def order_attribution(spark: SparkSession, tables_dir: str) -> DataFrame:
                              change_order().alias("corder")).filter(F.col("order_id").isNotNull())
     orders = ordering.latest_by(created, ["order_id"], F.col("corder"), ["user_id", "at", "total_amount"])
     visits = traffic.page_lines_of(spark, tables_dir).filter("uid <> ''").select(
-        F.col("uid").alias("user_id"), F.col("ts").alias("at"), "log_offset", "mid", "sid", "ch", F.col("ts").alias("visit_ts"))
-    found = last_before(visits, orders, "user_id", ["mid", "sid", "ch", "visit_ts"])
+        F.col("uid").alias("user_id"), F.col("ts").alias("at"), "mid", "sid", "ch", F.col("ts").alias("visit_ts"),
+        F.struct(F.col("ts").alias("at"), F.lit(0).alias("side"), "log_offset").alias("place"))
+    # A visit comes before an order of the same time.
+    orders = orders.withColumn("place", F.struct("at", F.lit(1).alias("side"), F.lit(0).cast("bigint").alias("log_offset")))
+    found = ordering.last_before(visits, orders, "user_id", ["mid", "sid", "ch", "visit_ts"])
     return found.select("order_id", "user_id", F.col("at").alias("create_time"), "total_amount", "mid", "sid", "ch", "visit_ts")

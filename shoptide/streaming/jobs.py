@@ -157,14 +157,12 @@ def _shop_stream(source: DataFrame, tables: list[str]) -> DataFrame:
         (F.col("db") == envelope.SHOP_DB) & F.col("tbl").isin(tables))
 
 
-def review_pairs_deduped(source: DataFrame, dictionary: DataFrame, delay: str = "5 seconds",
-                         bound_seconds: int = 60) -> DataFrame:
-    """Reviews joined to their order's changes within ``bound_seconds`` on
-    envelope time, then one row per (order_id, ts_ms).
+def review_pairs(source: DataFrame, dictionary: DataFrame, delay: str = "5 seconds",
+                 bound_seconds: int = 60) -> DataFrame:
+    """Reviews joined to their order's changes within ``bound_seconds`` on envelope time.
 
     Both sides carry a watermark of ``delay``, so the join state is dropped
-    once no partner can still arrive; the dedup keeps the first joined row of
-    a key within the watermark.  The dictionary is a static lookup.
+    once no partner can still arrive.  The dictionary is a static lookup.
     """
     from shoptide.operators import reviews
 
@@ -181,8 +179,16 @@ def review_pairs_deduped(source: DataFrame, dictionary: DataFrame, delay: str =
             & (od["o_et"] <= rv["r_et"] + bound))
     pairs = rv.join(od, cond, "inner").drop("o_et")
     dic = dictionary.select(F.col("dic_code").alias("appraise"), "dic_name")
-    named = pairs.join(dic, "appraise", "left")
-    return named.dropDuplicatesWithinWatermark(["order_id", "ts_ms"]).select(*reviews.JOINED_COLUMNS)
+    return pairs.join(dic, "appraise", "left")
+
+
+def review_pairs_deduped(source: DataFrame, dictionary: DataFrame, delay: str = "5 seconds",
+                         bound_seconds: int = 60) -> DataFrame:
+    """One joined row per (order_id, ts_ms): the first that is found within the watermark."""
+    from shoptide.operators import reviews
+
+    pairs = review_pairs(source, dictionary, delay, bound_seconds)
+    return pairs.dropDuplicatesWithinWatermark(["order_id", "ts_ms"]).select(*reviews.JOINED_COLUMNS)
 
 
 def start_review_dedup(source: DataFrame, dictionary: DataFrame, out_path: str, checkpoint_path: str,
@@ -558,3 +564,36 @@ def refund_table_at(spark: SparkSession, table_path: str) -> DataFrame:
 
     cols = [c for c in orders.REFUND_COLUMNS if c != "id"]
     return keyed.read_latest(spark, table_path, ["id"], "corder", cols).select(*orders.REFUND_COLUMNS)
+
+
+def refund_successes(source: DataFrame, dictionary: DataFrame) -> DataFrame:
+    """Paid refunds with their request and order update, each as soon as all three have arrived.
+
+    The three may come in any order and days apart, so all of them stay in state.  A
+    request or update that comes again gives a further version of the row.
+    """
+    from shoptide.operators import orders
+
+    ch = _shop_stream(source, ["refund_payment", "order_refund_info", "order_info"])
+    return orders.refund_success_versions(
+        orders.paid_refunds(ch), orders.refund_requests(ch), orders.all_order_updates_to(ch, "1006"), dictionary)
+
+
+def start_refund_successes(source: DataFrame, dictionary: DataFrame, table_path: str, checkpoint_path: str,
+                           available_now: bool = True, processing_time: str | None = None) -> StreamingQuery:
+    """Upsert refund successes by payment id (one folder per micro-batch)."""
+    configure(source.sparkSession)
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        keyed.write_batch(batch, table_path, batch_id)
+
+    writer = refund_successes(source, dictionary).writeStream.foreachBatch(write).option(
+        "checkpointLocation", checkpoint_path)
+    return _trigger(writer, available_now, processing_time).start()
+
+
+def refund_success_table_at(spark: SparkSession, table_path: str) -> DataFrame:
+    """The refund-success table: the last version per payment id."""
+    from shoptide.operators import orders
+
+    return orders.latest_refund_successes(spark.read.parquet(table_path))

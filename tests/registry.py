@@ -1,6 +1,6 @@
 """Job name -> job function, for tests."""
 
-from shoptide.plans import conversions, dimensions, promotions, reviews, sales, search, streams, trade, traffic, visits
+from shoptide.plans import audits, conversions, dimensions, promotions, reviews, sales, search, streams, trade, traffic, visits
 
 JOBS = {
     "change_landing": dimensions.change_landing,
@@ -64,6 +64,10 @@ JOBS = {
     "visitor_repair_stream": streams.visitor_repair_stream,
     "order_line_revisions_stream": streams.order_line_revisions_stream,
     "log_cleaning_stream": streams.log_cleaning_stream,
+    "refund_success_stream": streams.refund_success_stream,
+    "review_moderation_stream": streams.review_moderation_stream,
+    "order_reconciliation": audits.order_reconciliation,
+    "order_price_check": audits.order_price_check,
     "dimension_history": dimensions.dimension_history,
     "order_attribution": visits.order_attribution,
     "session_page_paths": visits.session_page_paths,

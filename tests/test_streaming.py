@@ -7,7 +7,7 @@ from shoptide.plans import streams
 from shoptide.session import configure
 from shoptide.sinks import dimension_store
 from shoptide.sources import envelope
-from shoptide.streaming import cleaning, jobs, sources
+from shoptide.streaming import cleaning, jobs, moderation, sources
 from tests.helpers import change, page_line, topic
 
 BASE = 1_772_409_600_000
@@ -537,3 +537,81 @@ def test_log_cleaning_writes_each_line_once_after_a_redone_batch(spark, tmp_path
     for name in (cleaning.CLEAN, cleaning.PAGES):
         assert sorted((r.log_offset, r.mid, r.is_new) for r in rows if r.output == name) == clean
     assert sorted((r.log_offset, r.value) for r in rows if r.output == cleaning.BAD) == [(2, None), (5, "not json")]
+
+
+def redo_last_batch(ckpt):
+    """As if the job had died after it wrote its last batch and before it noted that."""
+    last = max((p for p in (ckpt / "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
+    last.unlink()
+    (ckpt / "commits" / f".{last.name}.crc").unlink(missing_ok=True)
+
+
+def test_refund_success_waits_for_its_parts_and_resumes(spark, tmp_path):
+    configure(spark)
+    src, table, ckpt = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    dic = spark.createDataFrame([("1101", "card")], "dic_code string, dic_name string")
+
+    def paid(payment, order, amount, ts):
+        return change("refund_payment", "u", {"id": payment, "refund_status": "1601"}, {
+            "id": payment, "order_id": order, "sku_id": 7, "payment_type": "1101", "refund_status": "1602",
+            "callback_time": BASE, "total_amount": amount}, ts=ts)
+
+    def completed(order, province, ts):
+        return change("order_info", "u", {"id": order, "order_status": "1005"},
+                      {"id": order, "user_id": 3, "order_status": "1006", "province_id": province}, ts=ts)
+
+    def request(order, num, ts):
+        return change("order_refund_info", "c", None, {"id": 50 + order, "order_id": order, "sku_id": 7, "refund_num": num}, ts=ts)
+
+    first = [[paid(1, 1, 9.5, BASE), request(2, 4, BASE)], [request(1, 2, BASE + DAY), paid(2, 2, 5, BASE + DAY)],
+             [completed(1, 10, BASE + 3 * DAY)]]
+    # Order 1 is completed again, and payment 3 never gets a request.
+    later = [completed(2, 11, BASE + 9 * DAY), completed(1, 12, BASE + 9 * DAY), paid(3, 3, 1, BASE + 9 * DAY)]
+    stage(spark, src, first)
+    jobs.start_refund_successes(sources.topic_files_stream(spark, src, 1), dic, table, ckpt).awaitTermination()
+
+    def held():
+        return sorted((r.id, r.order_id, r.province_id, r.refund_num, str(r.refund_amount), r.payment_type_name)
+                      for r in jobs.refund_success_table_at(spark, table).collect())
+
+    assert held() == [("1", "1", "10", 2, "9.50", "card")]
+    redo_last_batch(tmp_path / "ckpt")
+    topic(spark, later, 5).coalesce(1).write.mode("append").parquet(src)
+    jobs.start_refund_successes(sources.topic_files_stream(spark, src, 1), dic, table, ckpt).awaitTermination()
+    assert held() == [("1", "1", "12", 2, "9.50", "card"), ("2", "2", "11", 4, "5.00", "card")]
+
+
+def test_reviews_are_published_then_graded_once(spark, tmp_path):
+    configure(spark)
+    src, pairs, graded = str(tmp_path / "src"), str(tmp_path / "pairs"), str(tmp_path / "graded")
+
+    def order(ms, consignee):
+        return change("order_info", "u", {"id": 5}, {"id": 5, "consignee": consignee}, ts=BASE + ms, env_ts=BASE + ms)
+
+    def review(ms, text):
+        return change("comment_info", "c", None, {"id": 1, "order_id": 5, "user_id": 3, "comment_txt": text},
+                      ts=BASE + ms, env_ts=BASE + ms)
+
+    dic = spark.createDataFrame([], "dic_code string, dic_name string")
+    blocked = spark.createDataFrame([("scam",)], "term string")
+
+    def run():
+        jobs_of = moderation.start_order_reviews(sources.topic_files_stream(spark, src, 1), dic, pairs, str(tmp_path / "c1"))
+        jobs_of.awaitTermination()
+        moderation.start_review_moderation(
+            moderation.order_review_stream(spark, pairs), blocked, ["fake"], graded, str(tmp_path / "c2")).awaitTermination()
+
+    # Made-up reviews.  The first one meets two changes of its order, the later of which comes first.
+    stage(spark, src, [[order(1_000, "late"), review(500, "bad,scam")], [order(0, "early")]])
+    run()
+    assert spark.read.parquet(pairs).count() == 2
+    redo_last_batch(tmp_path / "c1")
+    redo_last_batch(tmp_path / "c2")
+    far = 3_600_000
+    later = [[order(far, "x"), review(far + 1, "a Fake one")], [order(2 * far, "y"), review(2 * far, None)], [review(2 * far + 1, "open")]]
+    for i, values in enumerate(later):
+        topic(spark, values, 3 + 2 * i).coalesce(1).write.mode("append").parquet(src)
+        run()
+    got = sorted((r.ts_ms - BASE, r.consignee, r.violation_grade, r.violation_msg) for r in spark.read.parquet(graded).collect())
+    assert got == [(500, "early", "P0", "scam"), (far + 1, "x", "P1", "fake")]
+    assert spark.read.parquet(pairs).count() == 5
