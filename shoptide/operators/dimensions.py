@@ -53,7 +53,28 @@ def route_changes(changes: DataFrame, rules: DataFrame) -> DataFrame:
     of the image field the rule names (from ``before`` on a delete).
     """
     r = bounded_broadcast(rules.withColumnRenamed("source_table", "_rule_table"), MAX_BROADCAST_RULES)
-    joined = changes.join(r, changes["tbl"] == r["_rule_table"], "left")
+    return _tagged(changes, changes.join(r, changes["tbl"] == r["_rule_table"], "left"))
+
+
+def rule_intervals(rule_changes: DataFrame) -> DataFrame:
+    """When each source table's rules were in force: ``[valid_from, valid_to)`` in envelope time.
+
+    Rule messages come before shop changes of the same instant.  The rule topic is
+    configuration, small by nature.
+    """
+    order = Window.partitionBy("source_table").orderBy("ts_ms", "log_offset")
+    events = rule_events(rule_changes).withColumn("valid_to", F.lead("ts_ms").over(order))
+    return events.filter(F.col("op") != "d").select(*RULE_FIELDS, F.col("ts_ms").alias("valid_from"), "valid_to")
+
+
+def route_as_of_arrival(changes: DataFrame, rule_changes: DataFrame) -> DataFrame:
+    """``route_changes`` by the rule that each table had when the change arrived."""
+    r = bounded_broadcast(rule_intervals(rule_changes).withColumnRenamed("source_table", "_rule_table"), MAX_BROADCAST_RULES)
+    in_force = (changes["ts_ms"] >= r["valid_from"]) & (r["valid_to"].isNull() | (changes["ts_ms"] < r["valid_to"]))
+    return _tagged(changes, changes.join(r, (changes["tbl"] == r["_rule_table"]) & in_force, "left"))
+
+
+def _tagged(changes: DataFrame, joined: DataFrame) -> DataFrame:
     is_dim = F.col("_rule_table").isNotNull()
     key_image = F.when(F.col("op") == "d", F.col("before")).otherwise(F.col("after"))
     row_key = V.as_text(key_image[F.col("sink_row_key")])

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.functions import values as V
@@ -104,42 +104,10 @@ def lexicon_terms(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lexicons.read_lexicon_terms(spark, tables_dir)
 
 
-def rule_intervals(rule_changes: DataFrame) -> DataFrame:
-    """When each source table's rules were in force, by envelope time.
-
-    One row per rule message: ``[valid_from, valid_to)`` with the sink table
-    (null after a delete).  Rule messages sort before shop changes of the same
-    instant.  The rule topic is configuration, small by nature.
-    """
-    events = D.rule_events(rule_changes)
-    w = Window.partitionBy("source_table").orderBy("ts_ms", "log_offset")
-    return events.select(
-        "source_table",
-        F.col("ts_ms").alias("valid_from"),
-        F.lead("ts_ms").over(w).alias("valid_to"),
-        F.when(F.col("op") != "d", F.col("sink_table")).alias("rule_sink"),
-    )
-
-
-def route_as_of_arrival(changes: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Route each change by the rule its table had when the change arrived."""
-    iv = D.bounded_broadcast(intervals, D.MAX_BROADCAST_RULES)
-    cond = (
-        (changes["tbl"] == iv["source_table"])
-        & (changes["ts_ms"] >= iv["valid_from"])
-        & (iv["valid_to"].isNull() | (changes["ts_ms"] < iv["valid_to"]))
-    )
-    joined = changes.join(iv, cond, "left")
-    sink = F.col("rule_sink")
-    return joined.select(
-        "log_offset", "tbl", F.when(sink.isNotNull(), "dim").otherwise("fact").alias("route"),
-        sink.alias("sink_table"),
-    )
-
-
 def dimension_routing_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Routing as a stream sees it: a rule applies from its arrival on, so
     changes that arrive before their table's rule stay fact changes."""
     common.start(spark)
     ch = common.shop_changes(spark, tables_dir, include_snapshot=True, images=envelope.TEXT)
-    return route_as_of_arrival(ch, rule_intervals(envelope.read_rule_changes(spark, tables_dir)))
+    routed = D.route_as_of_arrival(ch, envelope.read_rule_changes(spark, tables_dir))
+    return routed.select("log_offset", "tbl", "route", "sink_table")

@@ -127,10 +127,10 @@ def start_visitor_repair(source: DataFrame, out_path: str, checkpoint_path: str,
 def start_dimension_routing(source: DataFrame, read_rules: Callable[[], DataFrame], store_root: str,
                             facts_path: str, checkpoint_path: str, available_now: bool = True,
                             processing_time: str | None = None) -> StreamingQuery:
-    """Route shop changes by the rules as they stand at each micro-batch.
+    """Route each shop change by the rule that its table had when the change arrived.
 
-    The rules are re-read for every batch (a new rule applies from the next
-    batch on) and folded before the data.  Dimension changes are merged into
+    ``read_rules`` gives all rule changes so far and is called for every batch, so
+    a batch that is redone after a failure is routed as before.  Dimension changes are merged into
     the store as version ``v=<batch id>``; other changes are appended to the
     fact-change table.  A replayed batch rewrites the same version and fact
     folder.
@@ -141,7 +141,7 @@ def start_dimension_routing(source: DataFrame, read_rules: Callable[[], DataFram
     changes = envelope.parse_changes(source).filter(F.col("db") == envelope.SHOP_DB)
 
     def route_batch(batch: DataFrame, batch_id: int) -> None:
-        routed = D.route_changes(batch, D.current_rules(read_rules()))
+        routed = D.route_as_of_arrival(batch, read_rules())
         previous = f"{store_root}/v={batch_id - 1}" if batch_id > 0 else None
         dimension_store.merge_into(spark, previous, routed, f"{store_root}/v={batch_id}")
         facts = routed.filter(F.col("route") == "fact")

@@ -69,7 +69,8 @@ def test_dimension_routing_stream_rereads_rules(spark, tmp_path):
     rule = change("table_process", "c", None, {"source_table": "t", "sink_table": "dim_t", "sink_family": "info",
                                                 "sink_columns": "id,a", "sink_row_key": "id"},
                   db="retail_config", ts=1, pos=1)
-    topic(spark, [rule]).write.parquet(rules_path)
+    dropped = change("table_process", "d", {"source_table": "t"}, None, db="retail_config", ts=40, pos=2)
+    topic(spark, [rule, dropped]).write.parquet(rules_path)
 
     def read_rules():
         return envelope.parse_changes(spark.read.parquet(rules_path))
@@ -78,15 +79,16 @@ def test_dimension_routing_stream_rereads_rules(spark, tmp_path):
         [change("t", "c", None, {"id": 1, "a": "x"}, ts=10, pos=10), change("u", "c", None, {"id": 9}, ts=11, pos=11)],
         [change("t", "u", {"id": 1, "a": "x"}, {"id": 1, "a": ""}, ts=20, pos=20),
          change("t", "c", None, {"id": 2, "a": "y"}, ts=21, pos=21)],
-        [change("t", "d", {"id": 2, "a": "y"}, None, ts=30, pos=30)],
+        # The first came before its table's rule, the last after that was dropped.
+        [change("t", "c", None, {"id": 3}, ts=0, pos=1), change("t", "d", {"id": 2, "a": "y"}, None, ts=30, pos=30),
+         change("t", "c", None, {"id": 4}, ts=40, pos=40)],
     ])
     q = jobs.start_dimension_routing(sources.topic_files_stream(spark, src, 1), read_rules, store, facts, ckpt)
     q.awaitTermination()
     last = sorted(int(p.name.split("=")[1]) for p in (tmp_path / "store").iterdir() if p.name.startswith("v="))[-1]
     live = {(r["row_key"], r["col"]): r["val"] for r in dimension_store.live(spark, f"{store}/v={last}").collect()}
     assert live == {("1", "id"): "1", ("1", "a"): "x"}
-    fact_tables = {r["tbl"] for r in spark.read.parquet(facts).collect()}
-    assert fact_tables == {"u"}
+    assert {(r["tbl"], r["src_ts_ms"]) for r in spark.read.parquet(facts).collect()} == {("u", 11), ("t", 0), ("t", 40)}
 
 
 def test_dimension_store_replay_and_late_change(spark, tmp_path):
