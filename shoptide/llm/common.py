@@ -31,6 +31,15 @@ def stage(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def set_apart(df: DataFrame, *names: str) -> tuple:
+    """``df`` with its columns renamed to c0, c1, ..., clear of those that an operator adds, and the new ``names``.
+
+    ``toDF(*df.columns)`` gives the rows their own names back.
+    """
+    inner = [f"c{i}" for i in range(len(df.columns))]
+    return df.toDF(*inner), *(inner[df.columns.index(n)] for n in names)
+
+
 def numbered(df: DataFrame) -> DataFrame:
     """A staged copy of the rows with a number of its own for each, in the column ``ROW``."""
     return stage(df.withColumn(ROW, F.monotonically_increasing_id()), "numbered")

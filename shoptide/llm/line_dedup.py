@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.llm.common import ROW, WORD, numbered, stage
+from shoptide.llm.common import ROW, WORD, numbered, set_apart, stage
 from shoptide.llm.components import connected_components
 
 SIMILARITY = 0.8
@@ -48,9 +48,8 @@ def _bands(line: Column) -> Column:
     return F.transform(F.transform(F.array(marked), lambda s: F.concat(s, F.slice(s, 1, reach))), keys)[0]
 
 
-def _lines(df: DataFrame, doc_id: str, text: str) -> DataFrame:
+def _lines(df: DataFrame, doc_id: str, text: str, row: Column) -> DataFrame:
     """Lines with a word: ``row``, ``doc_id``, ``line_no`` from 0, ``line`` and its hash ``id``."""
-    row = F.col(ROW) if ROW in df.columns else F.monotonically_increasing_id()
     return (df.select(row.alias("row"), F.col(f"`{doc_id}`").alias("doc_id"), F.posexplode(F.split(F.col(f"`{text}`"), "\n")).alias("line_no", "line"))
             .where(F.col("line").rlike(WORD)).withColumn("id", F.xxhash64("line")))
 
@@ -101,12 +100,12 @@ def line_groups(df: DataFrame, similarity: float = SIMILARITY, doc_id: str = "do
     comes before all others.  Null, empty and blank texts have no such lines.  Rows that
     share a doc_id are documents of their own, in any order.
     """
-    return _grouped(df, similarity, doc_id, text).drop("row")
+    return _grouped(df, similarity, doc_id, text, F.monotonically_increasing_id()).drop("row")
 
 
-def _grouped(df: DataFrame, similarity: float, doc_id: str, text: str) -> DataFrame:
+def _grouped(df: DataFrame, similarity: float, doc_id: str, text: str, row: Column) -> DataFrame:
     """``line_groups`` with each line's ``row``."""
-    lines = stage(_lines(df, doc_id, text).select("row", "doc_id", "line_no", "id", _bands(F.col("line")).alias("bands")), "lines")
+    lines = stage(_lines(df, doc_id, text, row).select("row", "doc_id", "line_no", "id", _bands(F.col("line")).alias("bands")), "lines")
     keys = lines.select("id", F.explode("bands").alias("band")).distinct()
     orders = [F.col("id"), -F.shiftright("id", 1), F.xxhash64("id"), F.xxhash64("id", F.lit(1))]
     leaders = keys.groupBy("band").agg(F.count("*").alias("n"), F.array_distinct(F.array(
@@ -117,7 +116,7 @@ def _grouped(df: DataFrame, similarity: float, doc_id: str, text: str) -> DataFr
     place = F.struct("doc_id", "line_no")
     one = lines.join(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id").groupBy("id").agg(F.min(place).alias("p")).select("id", "p.*")
     same = lambda c: F.col(f"l.{c}").eqNullSafe(F.col(f"o.{c}"))
-    sets = stage(_lines(df, doc_id, text).alias("l").join(one.alias("o"), [F.expr("l.id = o.id"), same("doc_id"), same("line_no")])
+    sets = stage(_lines(df, doc_id, text, row).alias("l").join(one.alias("o"), [F.expr("l.id = o.id"), same("doc_id"), same("line_no")])
                  .select("l.id", "l.line").dropDuplicates(["id"]).select("id", shingles(F.col("line")).alias("s")), "line-sets")
 
     groups = connected_components(_verified(pairs, sets, similarity))
@@ -138,15 +137,16 @@ def drop_repeated_lines(df: DataFrame, similarity: float = SIMILARITY, doc_id: s
 
     Blank lines stay.  Every row and all other columns are kept, also where no line is left.
     """
-    rows = numbered(df)
-    gone = (_grouped(rows, similarity, doc_id, text).where("not kept").groupBy("row")
+    named, doc_id, text = set_apart(df, doc_id, text)
+    rows = numbered(named)
+    gone = (_grouped(rows, similarity, doc_id, text, F.col(ROW)).where("not kept").groupBy("row")
             .agg(F.collect_set("line_no").alias("_gone")))
-    lines = F.split(F.col(f"`{text}`"), "\n")
+    lines = F.split(text, "\n")
 
     def left(x):
         places = F.array_except(F.sequence(F.lit(0), F.size(x) - 1), F.col("_gone"))
         return F.array_join(F.transform(places, lambda i: F.get(x, i)), "\n")
 
-    cut = F.when(F.col("_gone").isNull(), F.col(f"`{text}`")).otherwise(F.transform(F.array(lines), left)[0])
+    cut = F.when(F.col("_gone").isNull(), F.col(text)).otherwise(F.transform(F.array(lines), left)[0])
     return rows.join(gone, F.col(ROW) == F.col("row"), "left").select(
-        *[cut.alias(c) if c == text else F.col(f"`{c}`") for c in df.columns])
+        *[cut.alias(c) if c == text else c for c in named.columns]).toDF(*df.columns)

@@ -117,7 +117,8 @@ def mix(df: DataFrame, levels: list[str], tokens: str, weights: dict[str, dict[s
               .select("p.*", F.coalesce(F.col("e._last"), F.shiftleft("c._slice", 51) - 1, F.lit((1 << 63) - 1)).alias("_last")))
     limits = bounded_broadcast(stage(limits, "mix-limits"), MAX_BROADCAST_LEAVES)
     times = F.col("_whole") + F.when(F.col("_place") <= F.col("_last"), 1).otherwise(0)
-    return (df.select(*[F.col(f"`{c}`") for c in df.columns], *named, place.alias("_place")).alias("d")
+    inner = [f"c{i}" for i in range(len(df.columns))]  # clear of the names used here
+    return (df.select(*[F.col(f"`{c}`").alias(i) for c, i in zip(df.columns, inner)], *named, place.alias("_place")).alias("d")
             .join(limits.alias("p"), same("d", "p")).where(times > 0)
-            .select(*[F.col(f"d.`{c}`") for c in df.columns],
+            .select(*[F.col(i).alias(c) for c, i in zip(df.columns, inner)],
                     F.explode(F.sequence(F.lit(0), (times - 1).cast("int"))).alias(epoch)))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptide.llm.common import set_apart
+
 ROUNDS = 8  # even, so that the halves end where they began
 # Digits after the country code, where all numbers of a country have as many.
 NATIONAL_DIGITS = {"1": 10, "7": 10, "31": 9, "33": 9, "34": 9, "41": 9, "44": 10, "48": 9, "61": 9, "91": 10}
@@ -160,7 +162,8 @@ def pseudonymise(df: DataFrame, key: str, text: str = "text", count: str = "n_ps
     if count in df.columns:
         raise ValueError(f"column {count} exists already; name another one")
     secret = F.lit(key)
-    value = F.col(f"`{text}`")
+    rows, inner = set_apart(df, text)
+    value = F.col(inner)
 
     def replaced(found):
         new = F.transform(found, lambda v: pseudonym(v, secret))
@@ -172,6 +175,6 @@ def pseudonymise(df: DataFrame, key: str, text: str = "text", count: str = "n_ps
     # Every kind of value has a digit or an @, and most texts have neither.
     found = F.when(value.rlike("[0-9@]"), F.regexp_extract_all(value, F.lit(ANY), F.lit(0)))
     done = F.when(F.size(found) > 0, _let(found, replaced))
-    staged = df.withColumn("_done", done)
-    return staged.select(*[F.coalesce("_done.t", value).alias(c) if c == text else F.col(f"`{c}`") for c in df.columns],
-                         F.coalesce("_done.n", F.lit(0)).alias(count))
+    staged = rows.withColumn("done", done)
+    return staged.select(*[F.coalesce("done.t", value) if c == inner else F.col(c) for c in rows.columns],
+                         F.coalesce("done.n", F.lit(0))).toDF(*df.columns, count)

@@ -89,17 +89,18 @@ def judge(df: DataFrame, text: str = "text", threshold: float = 0.5, carry: list
 
     ``base_failed`` marks texts under 50 words or with over half of their words in
     repeated three-word windows; these are never kept.  Null and empty texts fail so.
-    ``carry`` names the columns to return (default: all).  Every row is judged on its
+    ``carry`` names the columns to return (default: all); added columns take the place of those of the same name.  Every row is judged on its
     own text, repeated rows alike; an empty table gives an empty result.
     """
-    names = df.columns if carry is None else carry
+    added = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "quality", "kept"]
+    names = [n for n in (df.columns if carry is None else carry) if n not in added]
     inner = [f"c{i}" for i in range(len(names))]  # clear of the names used here
     votes = [F.expr(f"case when n_words = 0 then 0 when {what} {good} then 1 when {what} {bad} then -1 else 0 end")
              .cast("int").alias(f"v{i}") for i, (what, good, bad) in enumerate(RULES.values())]
     counted = (df.select(*[F.col(f"`{n}`").alias(i) for n, i in zip(names, inner)], measures(F.col(f"`{text}`")).alias("m"))
                .select(*inner, "m.*").withColumns({"n_lines": F.greatest(F.col("lines.n"), F.lit(1)),
                                                    "n_dup_lines": F.col("lines.d").cast("long")}).drop("lines"))
-    kept = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    kept = added[:5]
     voted = stage(counted.select(*inner, *kept, *votes), "votes")
     log_odds = fit(voted)
     failed = F.expr(f"n_words < {MIN_WORDS} or 100 * n_repeat_words > {MAX_REPEAT_PERCENT} * n_words")

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptide.llm.common import ROW, numbered, stage
+from shoptide.llm.common import ROW, numbered, set_apart, stage
 from shoptide.llm.components import connected_components
 
 SEED = 42
@@ -108,13 +108,14 @@ def drop_near_duplicates(df: DataFrame, shingle: int = 3, distance: int = 3,
 
     A null doc_id comes after all others; of rows that share a doc_id any one may stay.
     """
-    rows = numbered(df)
+    named, doc_id, text = set_apart(df, doc_id, text)
+    rows = numbered(named)
     marks = fingerprints(rows, shingle, ROW, text).select(F.col("doc_id").alias(ROW), "bits")
-    named = marks.join(rows.select(ROW, F.col(f"`{doc_id}`").alias("doc_id")), ROW)
+    placed = marks.join(rows.select(ROW, F.col(doc_id).alias("doc_id")), ROW)
     place = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", ROW)
-    distinct = stage(named.groupBy("bits").agg(F.min(place).alias("first")), "fingerprints")
+    distinct = stage(placed.groupBy("bits").agg(F.min(place).alias("first")), "fingerprints")
     kept = _classes(distinct, distance).groupBy("class").agg(F.min("first").alias("first")).select(f"first.{ROW}")
-    return rows.join(kept, ROW, "left_semi").select(*[F.col(f"`{c}`") for c in df.columns])
+    return rows.join(kept, ROW, "left_semi").select(*named.columns).toDF(*df.columns)
 
 
 def near_duplicates(df: DataFrame, shingle: int = 3, distance: int = 3,
