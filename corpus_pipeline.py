@@ -10,13 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptide.llm import byte_bpe, line_dedup, mixing, quality, simhash
-from shoptide.llm.common import stage, tokenizer_file, word_count
+from shoptide.llm.common import set_apart, stage, tokenizer_file, word_count
 from shoptide.llm.jobs import MIX_LEVELS, MIX_WEIGHTS, with_domain
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the weighed quality rules keep."""
-    return quality.judge(docs).where("kept").select(*docs.columns)
+    named, text = set_apart(docs, "text")
+    return quality.judge(named, text).where("kept").select(*named.columns).toDF(*docs.columns)
 
 
 def distinct_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -31,9 +32,11 @@ def distinct_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def weighted_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents mixed towards the target weights: each at least once, some more often."""
-    counted = with_domain(docs).withColumn("n_words", word_count(F.col("text")))
+    named, doc_id, text, lang, source = set_apart(docs, "doc_id", "text", "lang", "source")
+    counted = with_domain(named.select("*", F.col(lang).alias("lang"), F.col(source).alias("source"),
+                                       word_count(F.col(text)).alias("n_words")))
     return mixing.mix(counted, MIX_LEVELS, "n_words", MIX_WEIGHTS, total=F.col("tokens") * 1.25, min_epochs=1,
-                      max_epochs=4, seed=7).select(*docs.columns)
+                      max_epochs=4, seed=7, key=doc_id).select(*named.columns).toDF(*docs.columns)
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
