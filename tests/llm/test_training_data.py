@@ -265,6 +265,23 @@ def test_near_copies_among_many_lines_with_one_opening_are_all_found(spark):
     assert all(found[i] == found[i + 1] == i for i in range(0, 300, 2))
 
 
+def test_lines_are_compared_only_if_their_rare_shingles_leave_it_open(spark, monkeypatch):
+    # Made-up letters: one opening, then ten of forty signs; most pairs share a few rare shingles, but none is similar.
+    rng = np.random.default_rng(3)
+    opening = "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 120))
+    lines = [opening + "".join(f"....{chr(0x4e00 + c)}" for c in rng.choice(40, 10, replace=False)) + "...." for _ in range(150)]
+    compared, verified = [], line_dedup._verified
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    found = line_dedup.line_groups(spark.createDataFrame([(i, x, None, 1) for i, x in enumerate([*lines, lines[0] + "."])], DOCS)).collect()
+    assert {(r.doc_id, r.first_doc_id) for r in found if not r.kept} >= {(150, 0)}
+    assert len(compared) == 2 and compared[1] < 1000, compared
+
+
 def test_mix_redistributes_among_siblings_first(spark):
     leaves = [("a", "x", 100), ("a", "y", 1000), ("b", "z", 1000), ("b", None, 1000)]
     found = {(r.d, r.s): r.budget for r in mixing.leaf_budgets(
