@@ -13,6 +13,7 @@ from shoptide.sources import app_log
 
 CLEAN, PAGES, BAD = "clean_log", "page_log", "bad_log"
 ANCHORS = "visitor_anchors"
+TASK_LINES = 50_000  # lines that one task parses and keeps, about
 
 
 def start_log_cleaning(source: DataFrame, folder: str, checkpoint_path: str, available_now: bool = True,
@@ -23,13 +24,14 @@ def start_log_cleaning(source: DataFrame, folder: str, checkpoint_path: str, ava
     is kept in a table of its own beside the outputs, one row per device.  A busy device
     is thereby a join key that can be split, not a group in one task.  Every micro-batch
     has its folder in each table, so a batch redone after a failure writes the same rows
-    once.
+    once.  Lines are dealt out before they are parsed and kept, as a large file may
+    otherwise be the work of one task.
     """
     spark = configure(source.sparkSession)
-    lines = app_log.parse_log_lines(source)
 
-    def clean(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
+    def clean(lines: DataFrame, batch_id: int) -> None:
+        dealt = lines.repartition(lines.count() // TASK_LINES + 1, "log_offset")
+        batch = app_log.parse_log_lines(dealt).persist()
         found = traffic.visitor_anchors(batch.filter("good"), ["log_offset"])
         if batch_id:
             known = _anchors(spark, folder).filter(F.col("batch") < batch_id)
@@ -45,7 +47,7 @@ def start_log_cleaning(source: DataFrame, folder: str, checkpoint_path: str, ava
         good.unpersist()
         batch.unpersist()
 
-    writer = lines.writeStream.foreachBatch(clean).option("checkpointLocation", checkpoint_path)
+    writer = source.writeStream.foreachBatch(clean).option("checkpointLocation", checkpoint_path)
     return (writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=processing_time)).start()
 
 

@@ -541,6 +541,17 @@ def test_log_cleaning_writes_each_line_once_after_a_redone_batch(spark, tmp_path
     assert sorted((r.log_offset, r.value) for r in rows if r.output == cleaning.BAD) == [(2, None), (5, "not json")]
 
 
+def test_log_cleaning_deals_a_large_file_to_several_tasks(spark, tmp_path, monkeypatch):
+    configure(spark)
+    monkeypatch.setattr(cleaning, "TASK_LINES", 10, raising=False)
+    src, out, ckpt = str(tmp_path / "src"), str(tmp_path / "out"), str(tmp_path / "ckpt")
+    stage(spark, src, [[page_line(f"D{i % 7}", BASE + i, is_new="0") for i in range(60)]])
+    cleaning.start_log_cleaning(sources.topic_files_stream(spark, src), out, ckpt).awaitTermination()
+    sizes = [spark.read.parquet(str(p)).count() for p in (tmp_path / "out" / cleaning.CLEAN).rglob("*.parquet")]
+    assert sum(sizes) == 60
+    assert max(sizes) <= 30
+
+
 def redo_last_batch(ckpt):
     """As if the job had died after it wrote its last batch and before it noted that."""
     last = max((p for p in (ckpt / "commits").iterdir() if p.name.isdigit()), key=lambda p: int(p.name))
