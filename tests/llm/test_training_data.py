@@ -382,3 +382,16 @@ def test_words_encoded_in_lines_equal_single_words():
              "<|endoftext|>", "</w>", "각", "z" * 3000] * 30
     assert token_files._encode(tokenizer, words) == [
         np.array(tokenizer.encode(w, add_special_tokens=False).ids, "<u4").tobytes() for w in words]
+
+
+def test_two_byte_ids_equal_whole_texts(spark, tmp_path):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    # Made-up text: marks after letters, digits, accents and other marks.
+    text = "It's a (test). End!! x' café. é! don't... 5, a.b! ,, 7% <|endoftext|> z'."
+    docs = spark.createDataFrame([(1, text, None, 1), (2, None, None, 0)], DOCS)
+    tokens = token_files.encode_words(docs, path, 1, id_bytes=2)
+    ids = [*token_files._tokenizer(path)[0].encode(text, add_special_tokens=False).ids, 1]
+    assert {r.doc_id: bytes(r.ids) for r in tokens.collect()} == {1: np.array(ids, "<u2").tobytes(), 2: b"\1\0"}
+    token_files.write(tokens, str(tmp_path / "store"), id_bytes=2)
+    assert {r.doc_id: bytes(r.ids) for r in token_files.read(spark, str(tmp_path / "store")).collect()} == {
+        1: np.array(ids, "<u4").tobytes(), 2: b"\1\0\0\0"}
