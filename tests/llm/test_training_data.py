@@ -395,3 +395,9 @@ def test_two_byte_ids_equal_whole_texts(spark, tmp_path):
     token_files.write(tokens, str(tmp_path / "store"), id_bytes=2)
     assert {r.doc_id: bytes(r.ids) for r in token_files.read(spark, str(tmp_path / "store")).collect()} == {
         1: np.array(ids, "<u4").tobytes(), 2: b"\1\0\0\0"}
+
+
+def test_blocks_of_words_are_kept_small(spark):
+    # A made-up text of few different words.
+    docs = spark.createDataFrame([(1, "one two three " * 5000, None, 1)], DOCS)
+    assert sum(len(r.ids) for r in ngram_lm._streams(docs, "doc_id", "text").collect()) < 15_000
