@@ -401,3 +401,10 @@ def test_blocks_of_words_are_kept_small(spark):
     # A made-up text of few different words.
     docs = spark.createDataFrame([(1, "one two three " * 5000, None, 1)], DOCS)
     assert sum(len(r.ids) for r in ngram_lm._streams(docs, "doc_id", "text").collect()) < 15_000
+
+
+def test_line_groups_are_the_same_in_small_tasks(docs, monkeypatch):
+    rows = lambda: sorted(map(tuple, line_dedup.line_groups(docs).collect()))
+    expected = rows()
+    monkeypatch.setattr(line_dedup, "TASK_LINES", 3)
+    assert rows() == expected
