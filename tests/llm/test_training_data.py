@@ -282,6 +282,24 @@ def test_lines_are_compared_only_if_their_rare_shingles_leave_it_open(spark, mon
     assert len(compared) == 2 and compared[1] < 1000, compared
 
 
+def test_texts_are_compared_only_if_their_sketches_leave_it_open(spark, monkeypatch):
+    # Made-up letters: one opening for all lines, and 60 pairs of near copies.
+    rng = np.random.default_rng(9)
+    letters = lambda n: "".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), n))
+    opening = letters(200)
+    lines = [opening + middle + letters(12) for middle in [letters(40) for _ in range(60)] for _ in range(2)]
+    compared, verified = [], line_dedup._verified
+
+    def counting(pairs, *rest):
+        compared.append(pairs.count())
+        return verified(pairs, *rest)
+
+    monkeypatch.setattr(line_dedup, "_verified", counting)
+    found = line_dedup.line_groups(spark.createDataFrame([(i, x, None, 1) for i, x in enumerate(lines)], DOCS)).collect()
+    assert {r.doc_id: r.first_doc_id for r in found} == {i: i - i % 2 for i in range(120)}
+    assert sum(compared) < 120, compared
+
+
 def test_mix_redistributes_among_siblings_first(spark):
     leaves = [("a", "x", 100), ("a", "y", 1000), ("b", "z", 1000), ("b", None, 1000)]
     found = {(r.d, r.s): r.budget for r in mixing.leaf_budgets(
