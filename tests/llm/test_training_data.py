@@ -426,3 +426,21 @@ def test_line_groups_are_the_same_in_small_tasks(docs, monkeypatch):
     expected = rows()
     monkeypatch.setattr(line_dedup, "TASK_LINES", 3)
     assert rows() == expected
+
+
+def test_repeated_words_are_not_held_one_by_one(spark):
+    import tracemalloc
+    from types import SimpleNamespace
+
+    import pyarrow as pa
+
+    rows = SimpleNamespace(select=lambda *columns: SimpleNamespace(mapInArrow=lambda batches, schema: batches))
+    batches = token_files.encode_words(rows, tokenizer("word_bpe_49k.json"), 1, id_bytes=2)
+    batch = lambda text: pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})
+    list(batches(iter([batch("one two")])))  # loads the vocabulary
+    many = batch("one two " * 500_000)
+    tracemalloc.start()
+    ids = next(batches(iter([many]))).column(1)[0].as_py()
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(ids) == 2 * 1_000_001 and peak < 20_000_000  # a million words as objects take over 40 MB
