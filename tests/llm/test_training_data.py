@@ -428,6 +428,16 @@ def test_line_groups_are_the_same_in_small_tasks(docs, monkeypatch):
     assert rows() == expected
 
 
+def test_shingles_are_all_windows_and_found_without_a_search(spark):
+    # Made-up lines: short ones, repeats, other scripts, characters of one to four bytes and some that grow in lower case.
+    lines = ["a", "Abcd", "abcde", "aaaaaaaaaa", "Über 漢字かな 漢字", "x\U0001f600y\U0001f600zz\r", "İstanbul İ", sentence(3, 40)]
+    found = spark.createDataFrame([(x,) for x in lines], "line string").select(
+        "line", F.lower("line").alias("low"), F.size(line_dedup.shingles(F.col("line"))).alias("n"))
+    for r in found.collect():
+        assert r.n == len({r.low[i:i + 5] for i in range(max(1, len(r.low) - 4))})
+    assert "regexp" not in found._jdf.queryExecution().toString()
+
+
 def test_repeated_words_are_not_held_one_by_one(spark):
     import tracemalloc
     from types import SimpleNamespace
